@@ -170,7 +170,7 @@ class Ops:
             F.col("r_class_id").alias("scheduled_class_id"),
             F.col("slot_class_section_id").alias("scheduled_class_uid"),
             F.col("volunteer_id").alias("volunteer_uid"),
-            "is_active", "is_removed", "created_date", "modified_date")
+            "is_active", "is_removed", "created_date", "modified_date", "_airbyte_extracted_at")
 
     # -- people -----------------------------------------------------------------
     @cached_property
