@@ -2,8 +2,10 @@
 
 Each ``<query>.sql`` file computes the same result as the Spark job of the
 same name, written independently over the raw tables registered as views
-under their own names, with the jobs' default parameters. Tests compare the
-two.
+under their own names, with the jobs' default parameters. ``_prelude.sql``
+holds the shared CTEs (latest versions, key maps, the delivery chain); a
+query's full text is the prelude followed by its own file. Tests compare
+the two.
 """
 
 from __future__ import annotations
@@ -11,15 +13,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+def prelude() -> str:
+    """Shared CTEs prepended to every reference query."""
+    return resources.files(__package__).joinpath("_prelude.sql").read_text()
+
+
 def oracle_queries() -> dict[str, str]:
-    """Every reference SQL text, keyed by query name."""
+    """Every full reference SQL text, keyed by query name."""
+    head = prelude()
     out = {}
-    for entry in resources.files(__package__).iterdir():
+    for entry in sorted(resources.files(__package__).iterdir(), key=lambda e: e.name):
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[:-4]] = entry.read_text()
+            out[entry.name[:-4]] = head + "\n" + entry.read_text()
     return out
-
-
-def prelude() -> str:
-    """Shared view definitions (latest versions, key maps) prepended to every reference query."""
-    return resources.files(__package__).joinpath("_prelude.sql").read_text()
