@@ -46,11 +46,19 @@ class Ops:
             self._latest[(name, key)] = dedup_latest(self.raw(name), [key])
         return self._latest[(name, key)]
 
-    def uid_map(self, name: str, by: str | None = None) -> DataFrame:
-        """Opaque ``_id`` of each latest version and its business id."""
-        key = by or BUSINESS_KEYS[name]
+    def uid_map(self, name: str) -> DataFrame:
+        """Opaque ``_id`` of each latest version and its business id, one row per ``_id``.
+
+        Should one opaque id be the latest version of two business ids, it
+        resolves to the one modified (then loaded) last, then the greater id,
+        so resolving a reference never multiplies rows.
+        """
         bk = BUSINESS_KEYS[name]
-        return self.latest(name, key).select(F.col("_id").alias("uid"), F.col(bk).alias("id"))
+        versions = self.latest(name).select(
+            F.col("_id").alias("uid"), F.col(bk).alias("id"), "modified_date",
+            "_airbyte_extracted_at")
+        return dedup_latest(versions, ["uid"], ["modified_date", "_airbyte_extracted_at", "id"]) \
+            .select("uid", "id")
 
     def resolve(self, df: DataFrame, column: str, parent: str, out: str,
                 how: str = "left") -> DataFrame:
@@ -113,15 +121,19 @@ class Ops:
             "school_id", "academic_year_id", "year_label", "is_active")
 
     # -- schedule ---------------------------------------------------------------
+    def _attach_school_year(self, df: DataFrame) -> DataFrame:
+        """Resolve ``school_academic_year_id`` to the school-year id and its academic year."""
+        df = self.resolve(df, "school_academic_year_id", "school_years", "r_sy_id")
+        sy = self.school_years.select(F.col("school_year_id").alias("_sy_id"),
+                                      F.col("academic_year_id").alias("r_year_id"))
+        return df.join(sy, df["r_sy_id"] == sy["_sy_id"], "left").drop("_sy_id")
+
     @cached_property
     def sections(self) -> DataFrame:
         """Latest section per business id with school, school-year and year resolved."""
         s = self.latest("sections")
         s = self.resolve(s, "school_id", "schools", "r_school_id")
-        sy = self.school_years.select(
-            F.col("school_year_uid").alias("_sy_uid"), F.col("school_year_id").alias("r_sy_id"),
-            F.col("academic_year_id").alias("r_year_id"))
-        s = s.join(sy, s["school_academic_year_id"] == sy["_sy_uid"], "left")
+        s = self._attach_school_year(s)
         return s.select(
             F.col("class_section_id").alias("section_id"), F.col("_id").alias("section_uid"),
             F.col("r_school_id").alias("school_id"), F.col("r_sy_id").alias("school_year_id"),
@@ -135,10 +147,7 @@ class Ops:
         """Latest slot per business id with school, school-year and year resolved."""
         s = self.latest("slots")
         s = self.resolve(s, "school_id", "schools", "r_school_id")
-        sy = self.school_years.select(
-            F.col("school_year_uid").alias("_sy_uid"), F.col("school_year_id").alias("r_sy_id"),
-            F.col("academic_year_id").alias("r_year_id"))
-        s = s.join(sy, s["school_academic_year_id"] == sy["_sy_uid"], "left")
+        s = self._attach_school_year(s)
         return s.select(
             "slot_id", F.col("_id").alias("slot_uid"), "slot_name",
             F.col("r_school_id").alias("school_id"), F.col("r_sy_id").alias("school_year_id"),

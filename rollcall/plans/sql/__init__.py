@@ -4,18 +4,35 @@ Each ``<query>.sql`` file computes the same result as the Spark job of the
 same name, written independently over the raw tables registered as views
 under their own names, with the jobs' default parameters. ``_prelude.sql``
 holds the shared CTEs (latest versions, key maps, the delivery chain); a
-query's full text is the prelude followed by its own file. Tests compare
-the two.
+query's full text is the prelude followed by its own file.
+
+Where two versions of a record tie on every ordering column, both engines
+break the tie by the whole row, column by column in the declared schema
+order, greatest first with NULL lowest. ``{{ties:table}}`` (or
+``{{ties:table:alias}}``) in a file expands to that column list.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+from rollcall.sources import OPS_SCHEMAS
+
+
+def _ties(match: re.Match) -> str:
+    table, alias = match.group(1), match.group(2)
+    prefix = f"{alias}." if alias else ""
+    return ", ".join(f"{prefix}{name} DESC NULLS LAST" for name in OPS_SCHEMAS[table].names)
+
+
+def _expand(text: str) -> str:
+    return re.sub(r"\{\{ties:(\w+)(?::(\w+))?\}\}", _ties, text)
+
 
 def prelude() -> str:
     """Shared CTEs prepended to every reference query."""
-    return resources.files(__package__).joinpath("_prelude.sql").read_text()
+    return _expand(resources.files(__package__).joinpath("_prelude.sql").read_text())
 
 
 def oracle_queries() -> dict[str, str]:
@@ -24,5 +41,5 @@ def oracle_queries() -> dict[str, str]:
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda e: e.name):
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[:-4]] = head + "\n" + entry.read_text()
+            out[entry.name[:-4]] = head + "\n" + _expand(entry.read_text())
     return out

@@ -3,4 +3,4 @@ SELECT c.child_id, s.partner_id AS school_id, c.first_name, c.last_name,
        WHEN coalesce(lower(trim(c.gender)), '') <> '' THEN 'other' END AS gender,
   CAST(timezone('Asia/Kolkata', c.dob) AS DATE) AS birth_date,
   CAST(timezone('Asia/Kolkata', c.date_of_enrollment) AS DATE) AS enrolment_date
-FROM children c LEFT JOIN sch_l s ON c.school_id = s._id
+FROM children c LEFT JOIN sch_m s ON c.school_id = s._id

@@ -1,7 +1,7 @@
 , s AS (
   SELECT l.slot_id, l.day_of_week, l.start_time, l.end_time, y.school_academic_year_id AS sy_id,
          count(*) OVER (PARTITION BY l.school_academic_year_id, l.slot_name) AS same_name
-  FROM slot_l l LEFT JOIN sy_l y ON l.school_academic_year_id = y._id),
+  FROM slot_l l LEFT JOIN sy_m y ON l.school_academic_year_id = y._id),
 m AS (
   SELECT slot_id, list_sort(list_filter([
       CASE WHEN trim(day_of_week) IS NULL OR trim(day_of_week) NOT IN ('Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday') THEN 'bad weekday' END,
