@@ -240,16 +240,18 @@ def people_feeds(spark, root):
 def dashboard_summary(spark, root, as_of=AS_OF, out_dir: str | None = None):
     """Build the flagship dashboard: overwrite its table, export it as CSV, return the table."""
     out_dir = out_dir or work_dir(spark, "dashboard")
-    df = dashboards.dashboard_summary(dashboards.Facts(_ops(spark, root), as_of))
+    facts = dashboards.Facts(_ops(spark, root), as_of, os.path.join(out_dir, "facts"))
+    df = dashboards.dashboard_summary(facts)
     path = write_snapshot(df, os.path.join(out_dir, "dashboard_summary"))
     table = scan_source(spark, path)
     export_csv(table, os.path.join(out_dir, "dashboard_summary_csv"))
     return table
 
 
-def dashboard_status_mix(spark, root, as_of=AS_OF):
+def dashboard_status_mix(spark, root, as_of=AS_OF, work: str | None = None):
     """Long-form breakdown of session outcomes and bands per school-year."""
-    summary = dashboards.dashboard_summary(dashboards.Facts(_ops(spark, root), as_of))
+    work = work or work_dir(spark, "status-mix")
+    summary = dashboards.dashboard_summary(dashboards.Facts(_ops(spark, root), as_of, work))
     return dashboards.dashboard_status_mix(summary)
 
 

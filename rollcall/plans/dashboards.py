@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from rollcall.plans import delivery as d
 from rollcall.plans import forms
 from rollcall.plans.coverage import school_coverage
 from rollcall.plans.entities import Ops
+from rollcall.sources import scan_source, write_snapshot
 
 # Report weeks of the pilot scorecard: (week number, first day, last day), inclusive.
 # Weeks 1 and 2 share 28 February, which then counts in both.
@@ -31,25 +33,54 @@ _BAND_COLUMNS = {"Healthy": "healthy", "At Risk": "at_risk", "Unhealthy": "unhea
 
 
 class Facts:
-    """The shared facts of one dashboard build, each planned once."""
+    """The shared facts of one dashboard build, each built once.
+
+    Stint allocations, the class base, cancellations, child placements and
+    the submissions placed on their session dates feed several reports. Each
+    is planned once here and handed to every report that needs it. With a
+    ``work`` folder (on the cluster's shared storage) each is also written
+    there as Parquet and read back, so the attendance forms are parsed once
+    per build, later stages read compact columnar tables instead of
+    re-deriving them, and a lost executor costs a re-read, not a replay of
+    the whole lineage.
+    """
 
-    def __init__(self, ops: Ops, as_of):
+    def __init__(self, ops: Ops, as_of, work: str | None = None,
+                 cap: int = d.CANCELLATION_CAP):
         self.ops = ops
         self.as_of = as_of
+        self.cap = cap
+        self.work = work
         raw = ops.raw("attendance_forms")
         self.volunteer_subs = forms.volunteer_submissions(raw)
         self.child_subs = forms.child_submissions(raw)
-        self.vol_by_date = d.volunteer_attendance_by_date(ops, self.volunteer_subs)
-        self.child_by_date = d.child_attendance_by_date(ops, self.child_subs)
+        self.allocations = self._keep("allocations", d.volunteer_allocations(ops))
+        self.class_base = self._keep("class_base", d.class_base(ops, self.allocations))
+        self.cancelled = self._keep(
+            "cancellations", d.cancellations(ops, as_of, cap, self.class_base))
+        self.placements = self._keep("child_allocations", d.child_allocations(ops))
+        self.vol_by_date = self._keep(
+            "volunteer_attendance_by_date", d.volunteer_attendance_by_date(ops, self.volunteer_subs))
+        self.child_by_date = self._keep(
+            "child_attendance_by_date", d.child_attendance_by_date(ops, self.child_subs))
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.work is None:
+            return df
+        path = write_snapshot(df, os.path.join(self.work, name))
+        return scan_source(self.ops.spark, path)
 
     def sessions_summary(self) -> DataFrame:
-        return d.sessions_summary(self.ops, self.vol_by_date, self.as_of)
+        return d.sessions_summary(self.ops, self.vol_by_date, self.as_of, self.cap,
+                                  self.class_base, self.cancelled)
 
     def volunteer_consistency(self) -> DataFrame:
-        return d.volunteer_consistency(self.ops, self.vol_by_date, self.as_of)
+        return d.volunteer_consistency(self.ops, self.vol_by_date, self.as_of, self.cap,
+                                       self.allocations, self.cancelled)
 
     def child_consistency(self) -> DataFrame:
-        return d.child_consistency(self.ops, self.vol_by_date, self.child_by_date)
+        return d.child_consistency(self.ops, self.vol_by_date, self.child_by_date,
+                                   self.placements)
 
 
 def _band_counts(df: DataFrame, prefix: str) -> DataFrame:

@@ -117,8 +117,9 @@ def _effective_end(as_of) -> F.Column:
     return F.least(as_date(as_of), F.col("year_end"))
 
 
-def _session_dates(ops: Ops, as_of, cap: int | None) -> DataFrame:
-    base = class_base(ops).withColumn(
+def _session_dates(ops: Ops, as_of, cap: int | None,
+                   base: DataFrame | None = None) -> DataFrame:
+    base = (class_base(ops) if base is None else base).withColumn(
         "_last", F.least(F.col("class_end_day"), _effective_end(as_of)))
     return expand_recurrences(base, "sessions_start", "_last", "dow", "session_day", cap)
 
@@ -135,13 +136,17 @@ def _cancelled_dates(ops: Ops, dates: DataFrame) -> DataFrame:
                           ["scheduled_class_id", "academic_year_id", "school_id"])
 
 
-def cancellations(ops: Ops, as_of, cap: int = CANCELLATION_CAP) -> DataFrame:
-    """Per staffed scheduled class and year: session dates lost to holidays, with reasons."""
-    dates = _session_dates(ops, as_of, cap)
+def cancellations(ops: Ops, as_of, cap: int = CANCELLATION_CAP,
+                  base: DataFrame | None = None) -> DataFrame:
+    """Per staffed scheduled class and year: session dates lost to holidays, with reasons.
+
+    ``base`` is the class base when the caller has already built it.
+    """
+    base = class_base(ops) if base is None else base
+    dates = _session_dates(ops, as_of, cap, base)
     hit = _cancelled_dates(ops, dates)
     per_class = hit.groupBy("scheduled_class_id", "academic_year_id").agg(
         F.count("*").alias("_n"), agg_string("reason").alias("reasons"))
-    base = class_base(ops)
     out = base.join(per_class, ["scheduled_class_id", "academic_year_id"], "left")
     return out.select("scheduled_class_id", "academic_year_id", "school_id",
                       F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("cancelled"),
@@ -213,21 +218,24 @@ def _held_per_class(vol_by_date: DataFrame) -> DataFrame:
 
 
 def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
-                     cap: int = CANCELLATION_CAP) -> DataFrame:
+                     cap: int = CANCELLATION_CAP, base: DataFrame | None = None,
+                     cancelled: DataFrame | None = None) -> DataFrame:
     """Per school-year: planned, happened, original, substitute, cancelled and absent sessions.
 
     Planned sessions are counted arithmetically (no row expansion) from
     sessions start to the class end, or to the effective end when the class
     has none. Every school-year of ``school_year_status`` appears; counts
     are 0 when nothing matches and percentages NULL when their base is 0.
+    ``base`` and ``cancelled`` are the class base and the cancellations
+    when the caller has already built them.
     """
-    base = class_base(ops)
+    base = class_base(ops) if base is None else base
+    cancelled = cancellations(ops, as_of, cap, base) if cancelled is None else cancelled
     class_end = F.coalesce(F.col("class_end_day"), _effective_end(as_of))
     base = base.withColumn("planned", count_recurrences(F.col("sessions_start"), class_end,
                                                         F.col("dow")))
     held = _held_per_class(vol_by_date)
-    canc = cancellations(ops, as_of, cap).select("scheduled_class_id", "academic_year_id",
-                                                 "cancelled")
+    canc = cancelled.select("scheduled_class_id", "academic_year_id", "cancelled")
     per_class = (base.join(held, "scheduled_class_id", "left")
                  .join(canc, ["scheduled_class_id", "academic_year_id"], "left"))
     sums = per_class.groupBy("school_id", "academic_year_id").agg(
@@ -248,22 +256,26 @@ def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
 
 
 def volunteer_consistency(ops: Ops, vol_by_date: DataFrame, as_of,
-                          cap: int = CANCELLATION_CAP) -> DataFrame:
+                          cap: int = CANCELLATION_CAP, allocations: DataFrame | None = None,
+                          cancelled: DataFrame | None = None) -> DataFrame:
     """Per volunteer, school and year: original sessions over expected-less-cancelled.
 
     Each stint's window runs from the later of its start and sessions start
     to its end day when inactive, else to the effective end. Each stint is
     charged all of its class's cancellations and credited all of the
     volunteer's original sessions on that class, so rates may pass 100.
+    ``allocations`` and ``cancelled`` are the stint allocations and the
+    cancellations when the caller has already built them.
     """
-    alloc = volunteer_allocations(ops)
+    alloc = volunteer_allocations(ops) if allocations is None else allocations
+    cancelled = cancellations(ops, as_of, cap) if cancelled is None else cancelled
     alloc = alloc.join(_slot_weekdays(ops), alloc["slot_id"] == F.col("w_slot_id"), "left")
     alloc = alloc.join(_years(ops).withColumnRenamed("academic_year_id", "y_id"),
                        alloc["academic_year_id"].eqNullSafe(F.col("y_id")), "left")
     w_start = F.greatest(F.col("start_day"), F.col("sessions_start"))
     w_end = F.when(is_false("is_active"), F.col("end_day")).otherwise(_effective_end(as_of))
     alloc = alloc.withColumn("expected", count_recurrences(w_start, w_end, F.col("dow")))
-    canc = cancellations(ops, as_of, cap).select(
+    canc = cancelled.select(
         F.col("scheduled_class_id").alias("x_class"), F.col("academic_year_id").alias("x_year"),
         "cancelled")
     alloc = alloc.join(canc, (alloc["scheduled_class_id"] == canc["x_class"])
@@ -307,14 +319,16 @@ def child_allocations(ops: Ops) -> DataFrame:
                       "weekday").distinct()
 
 
-def child_consistency(ops: Ops, vol_by_date: DataFrame, child_by_date: DataFrame) -> DataFrame:
+def child_consistency(ops: Ops, vol_by_date: DataFrame, child_by_date: DataFrame,
+                      placements: DataFrame | None = None) -> DataFrame:
     """Per child, school and year: sessions attended over sessions held, hours and band.
 
     Held sessions are the distinct (class, date) pairs with a volunteer
     submission over the child's classes; attended ones count any child
-    submission, even one marked absent.
+    submission, even one marked absent. ``placements`` are the child
+    allocations when the caller has already built them.
     """
-    ca = child_allocations(ops)
+    ca = child_allocations(ops) if placements is None else placements
     held = vol_by_date.groupBy("scheduled_class_id").agg(
         F.count_distinct("session_day").alias("happened"))
     att = child_by_date.groupBy("child_id", "scheduled_class_id").agg(
