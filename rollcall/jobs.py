@@ -230,6 +230,16 @@ def partner_child_feed(spark, root):
     return coverage.partner_child_feed(_ops(spark, root))
 
 
+def organiser_mapping(spark, root):
+    """Converted schools with their current organiser's name and login."""
+    return coverage.organiser_mapping(_ops(spark, root))
+
+
+def partner_lifecycle(spark, root):
+    """Per school lifecycle, contracted and actual children, fulfilment rate."""
+    return coverage.partner_lifecycle(_ops(spark, root))
+
+
 def people_feeds(spark, root):
     """Active ops users in programme roles."""
     return coverage.people_feeds(_ops(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import safe_pct, utc_day
+from rollcall.functions import safe_pct, strip_ws, utc_day
 from rollcall.functions.dates import as_date
 from rollcall.operators import dedup_latest
 from rollcall.plans.delivery import is_true
@@ -254,3 +254,57 @@ def people_feeds(ops: Ops) -> DataFrame:
     """Active ops users in programme roles, for the partner application."""
     v = ops.latest_volunteers.where(is_true("is_active") & F.col("role").isin(*PROGRAMME_ROLES))
     return v.select("volunteer_id", "display_name", "role", "user_login", "phone")
+
+
+def organiser_mapping(ops: Ops) -> DataFrame:
+    """Converted, live schools with their current organiser's id, name and login.
+
+    The organiser is the ops user named by the school's latest version
+    (``co_id``). A school without one, or whose organiser does not resolve,
+    keeps NULL organiser columns. Users are unique per opaque id, so the
+    join never multiplies schools.
+    """
+    s = ops.latest("schools").where(is_true("converted") & live())
+    users = ops.latest_volunteers.select(
+        F.col("volunteer_uid").alias("u_uid"), F.col("volunteer_id").alias("organiser_id"),
+        F.col("display_name").alias("organiser_name"), F.col("user_login").alias("organiser_login"))
+    out = s.join(users, s["co_id"] == users["u_uid"], "left")
+    return out.select(F.col("partner_id").alias("school_id"),
+                      strip_ws("partner_name").alias("school_name"),
+                      "organiser_id", "organiser_name", "organiser_login")
+
+
+# Partner lifecycle labels.
+LIFECYCLE_ACTIVE = "ACTIVE"
+LIFECYCLE_DROPPED = "DROPPED_AFTER_CONVERSION"
+LIFECYCLE_NOT_CONVERTED = "NOT_CONVERTED"
+
+
+def partner_lifecycle(ops: Ops) -> DataFrame:
+    """Per school: lifecycle from its version history, with contracted and actual children.
+
+    ``ACTIVE`` when the latest version is converted and live;
+    ``DROPPED_AFTER_CONVERSION`` when some version was converted but the
+    latest is not, or is removed; otherwise ``NOT_CONVERTED``. Actual
+    children are the school's active, live children; the fulfilment rate is
+    actual over contracted (one place, NULL when nothing is contracted).
+    The history is reduced with one grouped aggregate, combined map-side.
+    """
+    ever = ops.raw("schools").groupBy(F.col("partner_id").alias("e_id")).agg(
+        F.bool_or(is_true("converted")).alias("ever_converted"))
+    latest = ops.latest_schools.select("school_id", F.col("name").alias("school_name"),
+                                       "converted", "is_removed",
+                                       F.col("confirmed_child_count").alias("contracted"))
+    kids = school_child_counts(ops).withColumnRenamed("school_id", "k_id")
+    out = (latest.join(ever, latest["school_id"] == ever["e_id"], "left")
+           .join(kids, latest["school_id"] == kids["k_id"], "left"))
+    stage = (F.when(is_true("converted") & live(), F.lit(LIFECYCLE_ACTIVE))
+             .when(F.col("ever_converted"), F.lit(LIFECYCLE_DROPPED))
+             .otherwise(F.lit(LIFECYCLE_NOT_CONVERTED)))
+    actual = F.coalesce(F.col("active_children"), F.lit(0)).cast("long")
+    dropped = F.coalesce(F.col("dropped_children"), F.lit(0)).cast("long")
+    return out.select(
+        "school_id", "school_name", stage.alias("lifecycle"), "ever_converted",
+        F.col("contracted").cast("long").alias("contracted_children"),
+        actual.alias("active_children"), dropped.alias("dropped_children"),
+        safe_pct(actual, F.col("contracted"), 1).alias("fulfilment_pct"))
