@@ -9,6 +9,8 @@ from rollcall.functions.dates import (count_recurrences, local_date,
                                       weekday_number, year_bounds)
 from rollcall.functions.numbers import consistency_band, safe_pct
 from rollcall.functions.keys import surrogate_key
+from rollcall.functions.values import (array_from_text, bucketize, cast_guarded,
+                                       first_available, full_name, to_flag, ts_epoch_or_iso)
 
 __all__ = [
     "blank_to_null", "clean_text", "recode_prefix", "strip_prefix", "strip_ws", "text_flag",
@@ -16,4 +18,6 @@ __all__ = [
     "local_wall_clock", "snap_to_weekday", "utc_day", "utc_wall_clock",
     "week_start", "weekday_number", "year_bounds",
     "consistency_band", "safe_pct", "surrogate_key",
+    "array_from_text", "bucketize", "cast_guarded", "first_available", "full_name", "to_flag",
+    "ts_epoch_or_iso",
 ]

@@ -240,6 +240,11 @@ def partner_lifecycle(spark, root):
     return coverage.partner_lifecycle(_ops(spark, root))
 
 
+def school_locations(spark, root):
+    """Per school stored, volunteer-inferred and resolved city and state."""
+    return coverage.school_locations(_ops(spark, root))
+
+
 def people_feeds(spark, root):
     """Active ops users in programme roles."""
     return coverage.people_feeds(_ops(spark, root))

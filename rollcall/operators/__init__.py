@@ -1,9 +1,11 @@
 """Domain-free DataFrame operators."""
 
-from rollcall.operators.aggregates import agg_string, count_distinct_if
+from rollcall.operators.aggregates import (agg_string, count_distinct_if, majority_vote,
+                                           pivot_values, with_group_size)
 from rollcall.operators.calendar import blackout_dates, expand_recurrences, range_days
 from rollcall.operators.dedup import VERSION_ORDER, dedup_latest, flag_single_latest
-from rollcall.operators.joins import join_latest, join_onto_spine, resolve_key
+from rollcall.operators.joins import (join_latest, join_nearest_date, join_onto_spine,
+                                      resolve_key)
 from rollcall.operators.quality import (check_accepted_values, check_freshness,
                                         check_has_child, check_key_collisions,
                                         check_not_null, check_range, check_relationships,
@@ -11,7 +13,8 @@ from rollcall.operators.quality import (check_accepted_values, check_freshness,
 from rollcall.operators.reshape import rank_top_k, unpivot_metrics
 
 __all__ = [
-    "agg_string", "count_distinct_if", "blackout_dates", "expand_recurrences", "range_days",
+    "agg_string", "count_distinct_if", "majority_vote", "pivot_values", "with_group_size",
+    "join_nearest_date", "blackout_dates", "expand_recurrences", "range_days",
     "VERSION_ORDER", "dedup_latest", "flag_single_latest", "join_latest", "join_onto_spine",
     "resolve_key", "check_accepted_values", "check_freshness", "check_has_child",
     "check_key_collisions", "check_not_null", "check_range", "check_relationships",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,51 @@ def agg_string(c, sep: str = "; ") -> Column:
 def count_distinct_if(cond: Column, c) -> Column:
     """Exact distinct count of ``c`` over rows meeting ``cond``."""
     return F.count_distinct(F.when(cond, F.col(c) if isinstance(c, str) else c))
+
+
+def majority_vote(entities: DataFrame, evidence: DataFrame, key: str, value: str,
+                  out: str, count: str | None = None) -> DataFrame:
+    """Attach to each entity the most common non-NULL ``value`` of its evidence rows.
+
+    ``evidence`` holds (``key``, ``value``) rows, one per observation. Votes are counted per
+    (key, value) with a grouped count, combined map-side, so an entity with a huge share of the
+    evidence is reduced per partition before the shuffle; the winner per key (most votes,
+    ties to the alphabetically first value) is then a second grouped ``max``. Entities
+    without evidence get NULL. ``count``, when given, receives the winner's votes.
+    """
+    votes = (evidence.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+             .groupBy(key, value).agg(F.count("*").alias("_votes")))
+    win = votes.groupBy(F.col(key).alias("_mv_key")).agg(
+        F.min(F.struct((-F.col("_votes")).alias("_neg"), F.col(value))).alias("_w"))
+    cols = [F.col("_w")[value].alias(out)]
+    if count:
+        cols.append((-F.col("_w._neg")).alias(count))
+    win = win.select("_mv_key", *cols)
+    return entities.join(win, entities[key] == win["_mv_key"], "left").drop("_mv_key")
+
+
+def with_group_size(df: DataFrame, keys: list[str], out: str = "group_size") -> DataFrame:
+    """Every row with the number of rows sharing its ``keys`` (NULL keys form one group).
+
+    A grouped count joined back on the keys rather than a window, so a large group is
+    counted map-side and its rows stay spread over many tasks.
+    """
+    sizes = df.groupBy(*[F.col(k).alias(f"_gs_{k}") for k in keys]).agg(
+        F.count("*").alias(out))
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(sizes[f"_gs_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(sizes, cond, "left").drop(*[f"_gs_{k}" for k in keys])
+
+
+def pivot_values(df: DataFrame, keys: list[str], category: str, measure: str,
+                 values: list, prefix: str = "") -> DataFrame:
+    """Long to wide: one row per ``keys`` and one column per listed category, holding the
+    greatest ``measure`` of that category (NULL when absent).
+
+    The categories are listed up front, so Spark makes one aggregation pass and never scans
+    the data to discover them.
+    """
+    wide = df.groupBy(*keys).pivot(category, values).agg(F.max(measure))
+    return wide.select(*keys, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])

@@ -35,3 +35,31 @@ def join_latest(parent: DataFrame, child: DataFrame, parent_key: str, child_key:
     top = top.select(F.col(child_key).alias("_jl_key"),
                      *[F.col(c).alias(prefix + c) for c in columns])
     return parent.join(top, parent[parent_key] == top["_jl_key"], "left").drop("_jl_key")
+
+
+def join_nearest_date(left: DataFrame, right: DataFrame, keys: list[str], left_date: str,
+                      right_date: str, columns: list[str], tolerance: int = 1,
+                      offset: str = "days_after") -> DataFrame:
+    """Forward as-of join: each left row takes the right row of the same keys dated on its own
+    date or up to ``tolerance`` days later, the nearest winning; unmatched left rows stay.
+
+    The right side is widened to one row per (keys, left date it could serve, offset), at most
+    ``tolerance + 1`` rows per right row, and reduced to the nearest candidate per (keys, date)
+    with a grouped ``max`` (combined map-side). The left side then meets a table with one row
+    per (keys, date) in a plain equi-join, so no left row is duplicated and no key group is
+    gathered whole. Ties on one date go to the greatest ``columns``. ``offset`` receives the
+    number of days from the left date to the matched right date.
+    """
+    k = F.explode(F.sequence(F.lit(0), F.lit(tolerance)))
+    cand = right.select(*keys, right_date, *columns).withColumn("_off", k)
+    cand = cand.withColumn("_serves", F.date_sub(F.col(right_date), F.col("_off")))
+    best = cand.groupBy(*[F.col(c).alias(f"_nk_{c}") for c in keys], "_serves").agg(
+        F.max(F.struct((-F.col("_off")).alias("_neg"), *[F.col(c) for c in columns]))
+        .alias("_b"))
+    best = best.select(*[f"_nk_{c}" for c in keys], "_serves",
+                       (-F.col("_b._neg")).alias(offset),
+                       *[F.col(f"_b.{c}").alias(c) for c in columns])
+    cond = F.col(left_date) == F.col("_serves")
+    for c in keys:
+        cond = cond & (left[c] == F.col(f"_nk_{c}"))
+    return left.join(best, cond, "left").drop("_serves", *[f"_nk_{c}" for c in keys])

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import safe_pct, strip_ws, utc_day
+from rollcall.functions import clean_text, first_available, safe_pct, strip_ws, utc_day
 from rollcall.functions.dates import as_date
-from rollcall.operators import dedup_latest
+from rollcall.operators import dedup_latest, majority_vote
 from rollcall.plans.delivery import is_true
 from rollcall.plans.entities import Ops, live
 
@@ -308,3 +308,36 @@ def partner_lifecycle(ops: Ops) -> DataFrame:
         F.col("contracted").cast("long").alias("contracted_children"),
         actual.alias("active_children"), dropped.alias("dropped_children"),
         safe_pct(actual, F.col("contracted"), 1).alias("fulfilment_pct"))
+
+
+def school_locations(ops: Ops) -> DataFrame:
+    """Per school: stored city and state, the most common city and state of its volunteers,
+    and the resolved location, preferring the school's own record.
+
+    A school's volunteers are those with a live stint on a scheduled class of one of its
+    sections; each volunteer votes once per school with the city and state of their latest
+    record (blank is no vote). The winner has the most votes, ties going to the
+    alphabetically first name. ``city_source`` says where the resolved city came from.
+    """
+    st = ops.stints.where(live()).select("scheduled_class_id", "volunteer_uid")
+    cls = ops.scheduled_classes.select(F.col("scheduled_class_id").alias("c_id"), "section_id")
+    sec = ops.sections.select(F.col("section_id").alias("s_id"), "school_id")
+    vols = ops.latest("volunteers", "_id").select(
+        F.col("_id").alias("v_uid"), clean_text("city").alias("v_city"),
+        clean_text("state").alias("v_state"))
+    staff = (st.join(cls, st["scheduled_class_id"] == cls["c_id"], "inner")
+             .join(sec, F.col("section_id") == sec["s_id"], "inner")
+             .join(vols, F.col("volunteer_uid") == vols["v_uid"], "inner")
+             .select("school_id", "volunteer_uid", "v_city", "v_state").distinct())
+    schools = ops.latest_schools.select("school_id", F.col("name").alias("school_name"),
+                                        "city", "state")
+    out = majority_vote(schools, staff, "school_id", "v_city", "staff_city", "staff_city_votes")
+    out = majority_vote(out, staff, "school_id", "v_state", "staff_state")
+    source = (F.when(F.col("city").isNotNull(), F.lit("school"))
+              .when(F.col("staff_city").isNotNull(), F.lit("volunteers")))
+    return out.select("school_id", "school_name", "city", "state", "staff_city",
+                      F.col("staff_city_votes").cast("long").alias("staff_city_votes"),
+                      "staff_state",
+                      first_available("city", "staff_city").alias("resolved_city"),
+                      first_available("state", "staff_state").alias("resolved_state"),
+                      source.alias("city_source"))
