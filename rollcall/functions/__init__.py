@@ -10,7 +10,8 @@ from rollcall.functions.dates import (count_recurrences, local_date,
 from rollcall.functions.numbers import consistency_band, safe_pct
 from rollcall.functions.keys import surrogate_key
 from rollcall.functions.values import (array_from_text, bucketize, cast_guarded,
-                                       first_available, full_name, to_flag, ts_epoch_or_iso)
+                                       first_available, full_name, to_flag, ts_epoch_or_iso,
+                                       ts_multi_format)
 
 __all__ = [
     "blank_to_null", "clean_text", "recode_prefix", "strip_prefix", "strip_ws", "text_flag",
@@ -19,5 +20,5 @@ __all__ = [
     "week_start", "weekday_number", "year_bounds",
     "consistency_band", "safe_pct", "surrogate_key",
     "array_from_text", "bucketize", "cast_guarded", "first_available", "full_name", "to_flag",
-    "ts_epoch_or_iso",
+    "ts_epoch_or_iso", "ts_multi_format",
 ]

@@ -77,3 +77,28 @@ def ts_epoch_or_iso(c, zone: str = "Asia/Kolkata") -> Column:
     v = F.trim(_col(c))
     wall = local_wall_clock(F.timestamp_millis(v.try_cast("long")), zone)
     return F.when(v.rlike(r"^[0-9]{10,}$"), wall).otherwise(v.try_cast("timestamp_ntz"))
+
+
+# Timestamp text forms, tried in order: ISO date-time, ISO date, day-first date-time, day-first date.
+TIMESTAMP_FORMATS = [
+    (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}", "yyyy-MM-dd'T'HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}(:\d{2})?$", "dd/MM/yyyy HH:mm[:ss]"),
+    (r"^\d{2}/\d{2}/\d{4}$", "dd/MM/yyyy"),
+]
+
+
+def ts_multi_format(c, formats=TIMESTAMP_FORMATS) -> Column:
+    """Read text as a wall-clock timestamp using the first format whose pattern it matches.
+
+    ISO text may use a space or ``T`` and may carry fractions or a zone suffix, which are
+    dropped. Text matching no pattern, or naming an impossible date, gives NULL.
+    """
+    v = F.trim(_col(c))
+    iso = F.regexp_replace(F.substring(v, 1, 19), " ", "T")
+    expr = None
+    for pattern, fmt in formats:
+        text = iso if fmt.startswith("yyyy-MM-dd'T'") else v
+        parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+        expr = F.when(v.rlike(pattern), parsed) if expr is None else expr.when(v.rlike(pattern), parsed)
+    return expr

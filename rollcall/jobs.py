@@ -245,6 +245,11 @@ def school_locations(spark, root):
     return coverage.school_locations(_ops(spark, root))
 
 
+def user_managers(spark, root):
+    """Every ops user with their reporting manager's name, role and status."""
+    return coverage.user_managers(_ops(spark, root))
+
+
 def people_feeds(spark, root):
     """Active ops users in programme roles."""
     return coverage.people_feeds(_ops(spark, root))

@@ -4,8 +4,11 @@ from rollcall.operators.aggregates import (agg_string, count_distinct_if, majori
                                            pivot_values, with_group_size)
 from rollcall.operators.calendar import blackout_dates, expand_recurrences, range_days
 from rollcall.operators.dedup import VERSION_ORDER, dedup_latest, flag_single_latest
-from rollcall.operators.joins import (join_latest, join_nearest_date, join_onto_spine,
-                                      resolve_key)
+from rollcall.operators.joins import (join_latest, join_nearest_date, join_normalized,
+                                      join_onto_spine, join_parent, join_with_fallback,
+                                      normalized_key, resolve_key)
+from rollcall.operators.shape import (inline_values, project_contract, recode, require_fields,
+                                      split_rows, union_all)
 from rollcall.operators.quality import (check_accepted_values, check_freshness,
                                         check_has_child, check_key_collisions,
                                         check_not_null, check_range, check_relationships,
@@ -14,7 +17,8 @@ from rollcall.operators.reshape import rank_top_k, unpivot_metrics
 
 __all__ = [
     "agg_string", "count_distinct_if", "majority_vote", "pivot_values", "with_group_size",
-    "join_nearest_date", "blackout_dates", "expand_recurrences", "range_days",
+    "join_nearest_date", "join_normalized", "join_parent", "join_with_fallback", "normalized_key",
+    "inline_values", "project_contract", "recode", "require_fields", "split_rows", "union_all", "blackout_dates", "expand_recurrences", "range_days",
     "VERSION_ORDER", "dedup_latest", "flag_single_latest", "join_latest", "join_onto_spine",
     "resolve_key", "check_accepted_values", "check_freshness", "check_has_child",
     "check_key_collisions", "check_not_null", "check_range", "check_relationships",

@@ -1,8 +1,8 @@
-"""Join building blocks: key resolution, spines and newest-child lookups."""
+"""Join building blocks: key resolution, spines, newest-child, as-of, fallback, normalized and parent joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.dedup import dedup_latest
@@ -63,3 +63,53 @@ def join_nearest_date(left: DataFrame, right: DataFrame, keys: list[str], left_d
     for c in keys:
         cond = cond & (left[c] == F.col(f"_nk_{c}"))
     return left.join(best, cond, "left").drop("_serves", *[f"_nk_{c}" for c in keys])
+
+
+def join_with_fallback(df: DataFrame, lookup: DataFrame, direct: str, fallback: list[str],
+                       lookup_key: str, lookup_fallback: list[str], columns: list[str],
+                       out: str = "resolved_id") -> DataFrame:
+    """Resolve a reference by its id, or, only where that id is NULL, by fallback attributes;
+    then attach ``columns`` of the resolved ``lookup`` row.
+
+    ``fallback`` columns of ``df`` are matched to ``lookup_fallback`` columns of ``lookup``
+    (for example batch and weekday). Should several lookup rows share a fallback, the
+    greatest id is taken, so no row is multiplied. Both steps are equi-joins.
+    """
+    fb = lookup.groupBy(*[F.col(c).alias(f"_fb{i}") for i, c in enumerate(lookup_fallback)]).agg(
+        F.max(lookup_key).alias("_fb_id"))
+    cond = F.col(direct).isNull()
+    for i, c in enumerate(fallback):
+        cond = cond & (df[c] == fb[f"_fb{i}"])
+    step = df.join(fb, cond, "left").drop(*[f"_fb{i}" for i in range(len(fallback))])
+    step = step.withColumn(out, F.coalesce(F.col(direct), F.col("_fb_id"))).drop("_fb_id")
+    attrs = dedup_latest(lookup.select(lookup_key, *columns), [lookup_key], [lookup_key])
+    attrs = attrs.select(F.col(lookup_key).alias("_lk"), *columns)
+    return step.join(attrs, step[out] == attrs["_lk"], "left").drop("_lk")
+
+
+def normalized_key(c) -> Column:
+    """A join key compared trimmed and lower-cased; numbers and other types as text."""
+    return F.lower(F.trim(F.col(c).cast("string")))
+
+
+def join_normalized(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    how: str = "left") -> DataFrame:
+    """Equi-join on keys compared trimmed and lower-cased (ids compared as text). The keys are
+    projected first, so the join stays a hash or sort-merge equi-join."""
+    lk = left.withColumn("_jn_l", normalized_key(left_key))
+    rk = right.withColumn("_jn_r", normalized_key(right_key))
+    return lk.join(rk, lk["_jn_l"] == rk["_jn_r"], how).drop("_jn_l", "_jn_r")
+
+
+def join_parent(nodes: DataFrame, key: str, parent_key: str, columns: list[str],
+                prefix: str = "parent_", order: list | None = None) -> DataFrame:
+    """Attach to each row the ``columns`` of its parent row in the same table (user to
+    manager, centre to city): a one-hop self-join on ``parent_key`` = ``key``.
+
+    The parent side is reduced to one row per ``key`` (greatest ``order``, by default the key
+    row itself), so a duplicated parent never multiplies children.
+    """
+    parents = dedup_latest(nodes.where(F.col(key).isNotNull()), [key], order or [key])
+    parents = parents.select(F.col(key).alias("_jp_key"),
+                             *[F.col(c).alias(prefix + c) for c in columns])
+    return nodes.join(parents, nodes[parent_key] == parents["_jp_key"], "left").drop("_jp_key")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import clean_text, first_available, safe_pct, strip_ws, utc_day
+from rollcall.functions import (clean_text, first_available, safe_pct, strip_prefix, strip_ws,
+                                utc_day)
 from rollcall.functions.dates import as_date
-from rollcall.operators import dedup_latest, majority_vote
+from rollcall.operators import dedup_latest, join_parent, majority_vote
 from rollcall.plans.delivery import is_true
 from rollcall.plans.entities import Ops, live
 
@@ -341,3 +342,27 @@ def school_locations(ops: Ops) -> DataFrame:
                       first_available("city", "staff_city").alias("resolved_city"),
                       first_available("state", "staff_state").alias("resolved_state"),
                       source.alias("city_source"))
+
+
+def user_managers(ops: Ops) -> DataFrame:
+    """Every ops user (latest record per opaque id) with their reporting manager.
+
+    The manager is the current user record (latest per opaque id) carrying the business id the
+    record names; an id held only by superseded versions finds no manager. When several
+    current records carry that id, the most recently modified one speaks for the manager. ``manager_found`` is false
+    when a manager id is given but matches no user, NULL when none is given.
+    """
+    users = ops.latest("volunteers", "_id").select(
+        F.col("_id").alias("volunteer_uid"), F.col("user_id_number").alias("volunteer_id"),
+        strip_ws("user_display_name").alias("display_name"),
+        strip_prefix("user_role").alias("role"), "is_active",
+        F.col("reporting_manager_user_id").alias("manager_id"),
+        "modified_date", "_airbyte_extracted_at")
+    out = join_parent(users, "volunteer_id", "manager_id",
+                      ["volunteer_uid", "display_name", "role", "is_active"], "manager_",
+                      ["modified_date", "_airbyte_extracted_at", "volunteer_uid"])
+    found = F.when(F.col("manager_id").isNotNull(), F.col("manager_volunteer_uid").isNotNull())
+    return out.select("volunteer_uid", "volunteer_id", "display_name", "role", "is_active",
+                      "manager_id", F.col("manager_display_name").alias("manager_name"),
+                      "manager_role", F.col("manager_is_active").alias("manager_is_active"),
+                      found.alias("manager_found"))
