@@ -29,7 +29,6 @@ def dedup_latest(df: DataFrame, keys: list, order: list | None = None,
     Remaining ties are broken by the whole row, so the result is deterministic.
     """
     order = VERSION_ORDER if order is None else order
-    cols = df.columns
     sort_fields = []
     for i, o in enumerate(order):
         e = _expr(o)
@@ -37,12 +36,15 @@ def dedup_latest(df: DataFrame, keys: list, order: list | None = None,
             sort_fields.append(e.isNull().alias(f"_n{i}"))
         sort_fields.append(e.alias(f"_o{i}"))
     # Remaining ties are broken by every orderable column (maps cannot be compared).
-    ties = [F.col(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    fields = df.schema.fields
+    if any("map<" in f.dataType.simpleString() for f in fields):
+        ties = F.struct(*[F.col(f.name) for f in fields
+                          if "map<" not in f.dataType.simpleString()])
+    else:
+        ties = F.expr("struct(*)")
     key_cols = [_expr(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                    F.struct(*sort_fields, F.struct(*ties).alias("_tie")))
-    return (df.groupBy(*key_cols).agg(best.alias("_best"))
-            .select(*[F.col("_best")[c].alias(c) for c in cols]))
+    best = F.max_by(F.expr("struct(*)"), F.struct(*sort_fields, ties.alias("_tie")))
+    return df.groupBy(*key_cols).agg(best.alias("_best")).select("_best.*")
 
 
 def flag_single_latest(df: DataFrame, order: list, flag: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ class Facts:
 
     Stint allocations, the class base, cancellations, child placements and
     the submissions placed on their session dates feed several reports. Each
-    is planned once here and handed to every report that needs it. With a
+    is planned once, when a report first needs it, and handed to every report
+    that needs it. With a
     ``work`` folder (on the cluster's shared storage) each is also written
     there as Parquet and read back, so the attendance forms are parsed once
     per build, later stages read compact columnar tables instead of
@@ -51,18 +53,34 @@ class Facts:
         self.as_of = as_of
         self.cap = cap
         self.work = work
-        raw = ops.raw("attendance_forms")
-        self.volunteer_subs = forms.volunteer_submissions(raw)
-        self.child_subs = forms.child_submissions(raw)
-        self.allocations = self._keep("allocations", d.volunteer_allocations(ops))
-        self.class_base = self._keep("class_base", d.class_base(ops, self.allocations))
-        self.cancelled = self._keep(
-            "cancellations", d.cancellations(ops, as_of, cap, self.class_base))
-        self.placements = self._keep("child_allocations", d.child_allocations(ops))
-        self.vol_by_date = self._keep(
-            "volunteer_attendance_by_date", d.volunteer_attendance_by_date(ops, self.volunteer_subs))
-        self.child_by_date = self._keep(
-            "child_attendance_by_date", d.child_attendance_by_date(ops, self.child_subs))
+
+    @cached_property
+    def allocations(self) -> DataFrame:
+        return self._keep("allocations", d.volunteer_allocations(self.ops))
+
+    @cached_property
+    def class_base(self) -> DataFrame:
+        return self._keep("class_base", d.class_base(self.ops, self.allocations))
+
+    @cached_property
+    def cancelled(self) -> DataFrame:
+        return self._keep("cancellations",
+                          d.cancellations(self.ops, self.as_of, self.cap, self.class_base))
+
+    @cached_property
+    def placements(self) -> DataFrame:
+        return self._keep("child_allocations", d.child_allocations(self.ops))
+
+    @cached_property
+    def vol_by_date(self) -> DataFrame:
+        subs = forms.volunteer_submissions(self.ops.raw("attendance_forms"))
+        return self._keep("volunteer_attendance_by_date",
+                          d.volunteer_attendance_by_date(self.ops, subs))
+
+    @cached_property
+    def child_by_date(self) -> DataFrame:
+        subs = forms.child_submissions(self.ops.raw("attendance_forms"))
+        return self._keep("child_attendance_by_date", d.child_attendance_by_date(self.ops, subs))
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.work is None:
