@@ -32,6 +32,7 @@ class Ops:
         self.root = root
         self._raw: dict[str, DataFrame] = {}
         self._latest: dict[tuple[str, str], DataFrame] = {}
+        self._uid_maps: dict[str, DataFrame] = {}
 
     # -- raw feeds and versions -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -53,12 +54,14 @@ class Ops:
         resolves to the one modified (then loaded) last, then the greater id,
         so resolving a reference never multiplies rows.
         """
-        bk = BUSINESS_KEYS[name]
-        versions = self.latest(name).select(
-            F.col("_id").alias("uid"), F.col(bk).alias("id"), "modified_date",
-            "_airbyte_extracted_at")
-        return dedup_latest(versions, ["uid"], ["modified_date", "_airbyte_extracted_at", "id"]) \
-            .select("uid", "id")
+        if name not in self._uid_maps:
+            bk = BUSINESS_KEYS[name]
+            versions = self.latest(name).select(
+                F.col("_id").alias("uid"), F.col(bk).alias("id"), "modified_date",
+                "_airbyte_extracted_at")
+            self._uid_maps[name] = dedup_latest(
+                versions, ["uid"], ["modified_date", "_airbyte_extracted_at", "id"]).select("uid", "id")
+        return self._uid_maps[name]
 
     def resolve(self, df: DataFrame, column: str, parent: str, out: str,
                 how: str = "left") -> DataFrame:
