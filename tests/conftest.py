@@ -21,8 +21,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tests run without a cluster, so they name their own checkpoint folder.
-    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
     session = (SparkSession.builder.master("local[*]")
                .appName("rollcall-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -30,9 +28,12 @@ def spark(tmp_path_factory):
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", ckpt)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext.getCheckpointDir():
+        # Without a cluster setting, the tests name their own checkpoint folder.
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
