@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import count_recurrences, first_on_or_after
@@ -34,16 +34,26 @@ def range_days(df: DataFrame, start: str, end: str, out: str = "day") -> DataFra
 
 
 def blackout_dates(dates: DataFrame, ranges: DataFrame, keys: list[str], date: str,
-                   start: str, end: str, reason: str, date_keys: list[str]) -> DataFrame:
+                   start: str, end: str, reason: str, date_keys: list[str],
+                   within: tuple[Column, Column] | None = None) -> DataFrame:
     """Dates falling inside a range of the same key, once each, with the alphabetically first reason.
 
     ``dates`` carries ``keys`` and ``date``; ``ranges`` carries ``keys``,
     ``start``, ``end`` and ``reason``. Ranges are expanded to days and joined
     on (keys, day), an equi-join whose key includes the date, so a key with
-    many dates (a large school) does not concentrate in one task. Returns
+    many dates (a large school) does not concentrate in one task. ``within``
+    (first, last), when given, bounds every date that can occur; ranges are
+    clipped to it before expansion, so a range with a far-off end expands to
+    at most that span. A NULL start or end still expands to nothing. Returns
     ``date_keys`` + ``date`` + ``reason`` for each blacked-out date.
     """
-    days = range_days(ranges.select(*keys, start, end, reason), start, end, "_bd_day")
+    r = ranges.select(*keys, start, end, reason)
+    if within is not None:
+        lo, hi = within
+        r = r.select(*keys, F.when(F.col(start).isNotNull(), F.greatest(F.col(start), lo))
+                     .alias(start),
+                     F.when(F.col(end).isNotNull(), F.least(F.col(end), hi)).alias(end), reason)
+    days = range_days(r, start, end, "_bd_day")
     days = days.select(*keys, F.col("_bd_day").alias(date), reason)
     hit = dates.select(*set(date_keys) | set(keys), date).join(days, keys + [date], "inner")
     return hit.groupBy(*date_keys, date).agg(F.min(reason).alias(reason))

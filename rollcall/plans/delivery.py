@@ -129,11 +129,24 @@ def _live_holidays(ops: Ops) -> DataFrame:
                                      & F.col("school_id").isNotNull())
 
 
+def _session_span(ops: Ops) -> tuple[F.Column, F.Column]:
+    """First and last day any session can fall on: the earliest sessions start and the latest
+    year end, as scalar subqueries over the academic years (evaluated inside the plan)."""
+    years = _years(ops)
+    return (years.select(F.min("sessions_start")).scalar(),
+            years.select(F.max("year_end")).scalar())
+
+
 def _cancelled_dates(ops: Ops, dates: DataFrame) -> DataFrame:
-    """(class, year, school, date, reason) for each session date inside a live, active holiday."""
+    """(class, year, school, date, reason) for each session date inside a live, active holiday.
+
+    Holidays are clipped to the span of the programme years before expansion, so a mistyped
+    end date decades away expands to at most that span.
+    """
     return blackout_dates(dates, _live_holidays(ops), ["school_id"], "session_day",
                           "start_day", "end_day", "reason",
-                          ["scheduled_class_id", "academic_year_id", "school_id"])
+                          ["scheduled_class_id", "academic_year_id", "school_id"],
+                          within=_session_span(ops))
 
 
 def cancellations(ops: Ops, as_of, cap: int = CANCELLATION_CAP,

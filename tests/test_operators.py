@@ -180,3 +180,21 @@ def test_key_collisions_count_distinct_records(spark):
                                 ("u5", None)], "_id string, bid long")
     rows = [(r.business_id, r.records) for r in check_key_collisions(df, "t", "bid").collect()]
     assert rows == [(7, 2)]
+
+
+def test_blackout_dates_clipped_window_gives_same_hits(spark):
+    dates = spark.createDataFrame(
+        [(1, 10, dt.date(2024, 8, 7)), (1, 10, dt.date(2025, 4, 30)), (2, 20, dt.date(2024, 8, 7))],
+        "school int, cls int, day date")
+    ranges = spark.createDataFrame(
+        [(1, dt.date(2024, 8, 1), dt.date(2199, 12, 31), "Typo end"),   # decades of days unclipped
+         (1, dt.date(2000, 1, 1), dt.date(2024, 8, 7), "Early start"),
+         (2, dt.date(2024, 8, 1), None, "Open ended"),                  # NULL end: never expands
+         (2, dt.date(2030, 1, 1), dt.date(2030, 2, 1), "Outside")],
+        "school int, s date, e date, reason string")
+    within = (F.lit(dt.date(2024, 7, 15)), F.lit(dt.date(2025, 4, 30)))
+    args = (dates, ranges, ["school"], "day", "s", "e", "reason", ["school", "cls"])
+    plain = sorted(tuple(r) for r in blackout_dates(*args).collect())
+    clipped = sorted(tuple(r) for r in blackout_dates(*args, within=within).collect())
+    assert clipped == plain == [(1, 10, dt.date(2024, 8, 7), "Early start"),
+                                (1, 10, dt.date(2025, 4, 30), "Typo end")]
