@@ -19,6 +19,7 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.plans import audits, coverage, dashboards, delivery, forms, migration, staging
 from rollcall.plans.entities import Ops
@@ -36,8 +37,9 @@ RANK_START, RANK_END = dt.date(2025, 7, 15), dt.date(2026, 4, 30)
 YEAR_LABEL = "2025-2026"
 
 
-def _ops(spark, root) -> Ops:
-    return Ops(spark, root)
+def _ops(spark, root, ops: Ops | None = None) -> Ops:
+    """The entities of a shared build when given, else a fresh set over ``root``."""
+    return ops if ops is not None else Ops(spark, root)
 
 
 # -- cleaned entities --------------------------------------------------------------
@@ -48,66 +50,66 @@ def stage_ops_entities(spark: SparkSession, root: str, out_dir: str | None = Non
     return staging.stage_ops_entities(spark, root, out_dir)
 
 
-def latest_schools(spark, root):
+def latest_schools(spark, root, ops: Ops | None = None):
     """One current record per school with cleaned name and flags."""
-    return _ops(spark, root).latest_schools
+    return _ops(spark, root, ops).latest_schools
 
 
-def latest_children(spark, root):
+def latest_children(spark, root, ops: Ops | None = None):
     """One current record per child, school resolved."""
-    return _ops(spark, root).latest_children.drop("child_uid")
+    return _ops(spark, root, ops).latest_children.drop("child_uid")
 
 
-def latest_volunteers(spark, root):
+def latest_volunteers(spark, root, ops: Ops | None = None):
     """One current record per ops user with role label and contact."""
-    return _ops(spark, root).latest_volunteers.drop("user_login")
+    return _ops(spark, root, ops).latest_volunteers.drop("user_login")
 
 
-def latest_enrolments(spark, root):
+def latest_enrolments(spark, root, ops: Ops | None = None):
     """Current child-to-section links, one per opaque id."""
-    return _ops(spark, root).latest_enrolments.drop("created_date")
+    return _ops(spark, root, ops).latest_enrolments.drop("created_date")
 
 
-def latest_holidays(spark, root):
+def latest_holidays(spark, root, ops: Ops | None = None):
     """Current school holidays, one per opaque id, dates as UTC days."""
-    return _ops(spark, root).latest_holidays
+    return _ops(spark, root, ops).latest_holidays
 
 
-def school_year_status(spark, root):
+def school_year_status(spark, root, ops: Ops | None = None):
     """Per school and academic year, the latest status record."""
-    return _ops(spark, root).school_year_status
+    return _ops(spark, root, ops).school_year_status
 
 
-def school_current_status(spark, root):
+def school_current_status(spark, root, ops: Ops | None = None):
     """Per school, the status of its highest academic year."""
-    return _ops(spark, root).school_current_status
+    return _ops(spark, root, ops).school_current_status
 
 
-def dim_slot(spark, root):
+def dim_slot(spark, root, ops: Ops | None = None):
     """Live slots with weekday and duration in minutes."""
-    return _ops(spark, root).dim_slot
+    return _ops(spark, root, ops).dim_slot
 
 
-def dim_section(spark, root):
+def dim_section(spark, root, ops: Ops | None = None):
     """Live sections with class name and school."""
-    return _ops(spark, root).dim_section
+    return _ops(spark, root, ops).dim_section
 
 
 # -- forms ---------------------------------------------------------------------------
 
-def child_submissions(spark, root):
+def child_submissions(spark, root, ops: Ops | None = None):
     """Typed child attendance submissions."""
-    return forms.child_submissions(_ops(spark, root).raw("attendance_forms"))
+    return forms.child_submissions(_ops(spark, root, ops).raw("attendance_forms"))
 
 
-def volunteer_submissions(spark, root):
+def volunteer_submissions(spark, root, ops: Ops | None = None):
     """Typed volunteer attendance submissions with feedback and survey answers."""
-    return forms.volunteer_submissions(_ops(spark, root).raw("attendance_forms"))
+    return forms.volunteer_submissions(_ops(spark, root, ops).raw("attendance_forms"))
 
 
-def form_quarantine(spark, root, out_dir: str | None = None):
+def form_quarantine(spark, root, out_dir: str | None = None, ops: Ops | None = None):
     """Write clean submissions and the quarantine side by side; return the quarantine."""
-    raw = _ops(spark, root).raw("attendance_forms")
+    raw = _ops(spark, root, ops).raw("attendance_forms")
     out_dir = out_dir or work_dir(spark, "forms")
     write_snapshot(forms.all_submissions(raw), os.path.join(out_dir, "submissions"))
     path = write_snapshot(forms.form_quarantine(raw), os.path.join(out_dir, "quarantine"))
@@ -124,143 +126,146 @@ def forms_stream_ingest(spark, root, work: str | None = None,
 
 # -- delivery facts ----------------------------------------------------------------
 
-def volunteer_allocations(spark, root):
+def volunteer_allocations(spark, root, ops: Ops | None = None):
     """Volunteer stints with validity intervals, school and year."""
-    return delivery.volunteer_allocations(_ops(spark, root)).select(*delivery.ALLOCATION_COLUMNS)
+    alloc = delivery.volunteer_allocations(_ops(spark, root, ops))
+    return alloc.select(*delivery.ALLOCATION_COLUMNS)
 
 
-def child_allocations(spark, root):
+def child_allocations(spark, root, ops: Ops | None = None):
     """Children placed on scheduled classes through live section links."""
-    return delivery.child_allocations(_ops(spark, root))
+    return delivery.child_allocations(_ops(spark, root, ops))
 
 
-def volunteer_attendance_by_date(spark, root):
+def volunteer_attendance_by_date(spark, root, ops: Ops | None = None):
     """Volunteer submissions snapped to their session dates."""
-    ops = _ops(spark, root)
+    ops = _ops(spark, root, ops)
     subs = forms.volunteer_submissions(ops.raw("attendance_forms"))
     return delivery.volunteer_attendance_by_date(ops, subs)
 
 
-def child_attendance_by_date(spark, root):
+def child_attendance_by_date(spark, root, ops: Ops | None = None):
     """Child submissions snapped to their session dates."""
-    ops = _ops(spark, root)
+    ops = _ops(spark, root, ops)
     subs = forms.child_submissions(ops.raw("attendance_forms"))
     return delivery.child_attendance_by_date(ops, subs)
 
 
-def cancellations(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP):
+def cancellations(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP,
+                  ops: Ops | None = None):
     """Per scheduled class and year, session dates lost to holidays."""
-    return delivery.cancellations(_ops(spark, root), as_of, cap)
+    return delivery.cancellations(_ops(spark, root, ops), as_of, cap)
 
 
-def cancellation_reasons(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP):
+def cancellation_reasons(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP,
+                         ops: Ops | None = None):
     """Cancelled session dates per school, year and reason."""
-    return delivery.cancellation_reasons(_ops(spark, root), as_of, cap)
+    return delivery.cancellation_reasons(_ops(spark, root, ops), as_of, cap)
 
 
-def session_calendar(spark, root, as_of=AS_OF):
+def session_calendar(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Every weekly session date of every staffed class, marking holidays."""
-    return delivery.session_calendar(_ops(spark, root), as_of)
+    return delivery.session_calendar(_ops(spark, root, ops), as_of)
 
 
-def sessions_summary(spark, root, as_of=AS_OF):
+def sessions_summary(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Per school-year planned, held, cancelled and absent sessions."""
-    return dashboards.Facts(_ops(spark, root), as_of).sessions_summary()
+    return dashboards.Facts(_ops(spark, root, ops), as_of).sessions_summary()
 
 
-def volunteer_consistency(spark, root, as_of=AS_OF):
+def volunteer_consistency(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Per volunteer, school and year: consistency rate, hours and band."""
-    return dashboards.Facts(_ops(spark, root), as_of).volunteer_consistency()
+    return dashboards.Facts(_ops(spark, root, ops), as_of).volunteer_consistency()
 
 
-def child_consistency(spark, root, as_of=AS_OF):
+def child_consistency(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Per child, school and year: consistency rate, hours and band."""
-    return dashboards.Facts(_ops(spark, root), as_of).child_consistency()
+    return dashboards.Facts(_ops(spark, root, ops), as_of).child_consistency()
 
 
 # -- coverage and staffing ---------------------------------------------------------
 
-def school_child_counts(spark, root):
+def school_child_counts(spark, root, ops: Ops | None = None):
     """Active and dropped children per school."""
-    return coverage.school_child_counts(_ops(spark, root))
+    return coverage.school_child_counts(_ops(spark, root, ops))
 
 
-def school_coverage(spark, root):
+def school_coverage(spark, root, ops: Ops | None = None):
     """Per school-year sections, slots, classes, volunteers and children."""
-    return coverage.school_coverage(_ops(spark, root))
+    return coverage.school_coverage(_ops(spark, root, ops))
 
 
-def class_operations(spark, root):
+def class_operations(spark, root, ops: Ops | None = None):
     """Per converted school: section scheduling and class staffing mix."""
-    return coverage.class_operations(_ops(spark, root))
+    return coverage.class_operations(_ops(spark, root, ops))
 
 
-def school_staffing(spark, root):
+def school_staffing(spark, root, ops: Ops | None = None):
     """Per converted school: staffed and unstaffed classes, contracted and actual children."""
-    return coverage.school_staffing(_ops(spark, root))
+    return coverage.school_staffing(_ops(spark, root, ops))
 
 
-def recruitment_targets(spark, root):
+def recruitment_targets(spark, root, ops: Ops | None = None):
     """Per converted school: recruitment target, ideal children and rates."""
-    return coverage.recruitment_targets(_ops(spark, root))
+    return coverage.recruitment_targets(_ops(spark, root, ops))
 
 
-def volunteers_in_school(spark, root, year_label: str = YEAR_LABEL):
+def volunteers_in_school(spark, root, year_label: str = YEAR_LABEL, ops: Ops | None = None):
     """Distinct active volunteers per school under a year label."""
-    return coverage.volunteers_in_school(_ops(spark, root), year_label)
+    return coverage.volunteers_in_school(_ops(spark, root, ops), year_label)
 
 
-def assignment_tenure(spark, root, as_of=AS_OF):
+def assignment_tenure(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Live stint assignments with days since creation."""
-    return coverage.assignment_tenure(_ops(spark, root), as_of)
+    return coverage.assignment_tenure(_ops(spark, root, ops), as_of)
 
 
-def mou_terms(spark, root, as_of=AS_OF):
+def mou_terms(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Per school MOU duration, days to expiry and in-force flag."""
-    return coverage.mou_terms(_ops(spark, root), as_of)
+    return coverage.mou_terms(_ops(spark, root, ops), as_of)
 
 
-def child_section_bridge(spark, root):
+def child_section_bridge(spark, root, ops: Ops | None = None):
     """Current child-to-section links of live children and sections."""
-    return coverage.child_section_bridge(_ops(spark, root))
+    return coverage.child_section_bridge(_ops(spark, root, ops))
 
 
-def partner_child_feed(spark, root):
+def partner_child_feed(spark, root, ops: Ops | None = None):
     """Active children with school and newest section, for the partner application."""
-    return coverage.partner_child_feed(_ops(spark, root))
+    return coverage.partner_child_feed(_ops(spark, root, ops))
 
 
-def organiser_mapping(spark, root):
+def organiser_mapping(spark, root, ops: Ops | None = None):
     """Converted schools with their current organiser's name and login."""
-    return coverage.organiser_mapping(_ops(spark, root))
+    return coverage.organiser_mapping(_ops(spark, root, ops))
 
 
-def partner_lifecycle(spark, root):
+def partner_lifecycle(spark, root, ops: Ops | None = None):
     """Per school lifecycle, contracted and actual children, fulfilment rate."""
-    return coverage.partner_lifecycle(_ops(spark, root))
+    return coverage.partner_lifecycle(_ops(spark, root, ops))
 
 
-def school_locations(spark, root):
+def school_locations(spark, root, ops: Ops | None = None):
     """Per school stored, volunteer-inferred and resolved city and state."""
-    return coverage.school_locations(_ops(spark, root))
+    return coverage.school_locations(_ops(spark, root, ops))
 
 
-def user_managers(spark, root):
+def user_managers(spark, root, ops: Ops | None = None):
     """Every ops user with their reporting manager's name, role and status."""
-    return coverage.user_managers(_ops(spark, root))
+    return coverage.user_managers(_ops(spark, root, ops))
 
 
-def people_feeds(spark, root):
+def people_feeds(spark, root, ops: Ops | None = None):
     """Active ops users in programme roles."""
-    return coverage.people_feeds(_ops(spark, root))
+    return coverage.people_feeds(_ops(spark, root, ops))
 
 
 # -- dashboards and reports ---------------------------------------------------------
 
-def dashboard_summary(spark, root, as_of=AS_OF, out_dir: str | None = None):
+def dashboard_summary(spark, root, as_of=AS_OF, out_dir: str | None = None, ops: Ops | None = None):
     """Build the flagship dashboard: overwrite its table, export it as CSV, return the table."""
     out_dir = out_dir or work_dir(spark, "dashboard")
-    facts = dashboards.Facts(_ops(spark, root), as_of, os.path.join(out_dir, "facts"))
+    facts = dashboards.Facts(_ops(spark, root, ops), as_of, os.path.join(out_dir, "facts"))
     df = dashboards.dashboard_summary(facts)
     path = write_snapshot(df, os.path.join(out_dir, "dashboard_summary"))
     table = scan_source(spark, path)
@@ -268,60 +273,61 @@ def dashboard_summary(spark, root, as_of=AS_OF, out_dir: str | None = None):
     return table
 
 
-def dashboard_status_mix(spark, root, as_of=AS_OF, work: str | None = None):
+def dashboard_status_mix(spark, root, as_of=AS_OF, work: str | None = None, ops: Ops | None = None):
     """Long-form breakdown of session outcomes and bands per school-year."""
     work = work or work_dir(spark, "status-mix")
-    summary = dashboards.dashboard_summary(dashboards.Facts(_ops(spark, root), as_of, work))
+    summary = dashboards.dashboard_summary(dashboards.Facts(_ops(spark, root, ops), as_of, work))
     return dashboards.dashboard_status_mix(summary)
 
 
-def volunteer_consistency_report(spark, root, as_of=AS_OF):
+def volunteer_consistency_report(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Volunteer consistency with school name, year status and display name."""
-    ops = _ops(spark, root)
+    ops = _ops(spark, root, ops)
     return dashboards.consistency_report(
         dashboards.Facts(ops, as_of).volunteer_consistency(), ops, "volunteer_id")
 
 
-def child_consistency_report(spark, root, as_of=AS_OF):
+def child_consistency_report(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Child consistency with school name and year status."""
-    ops = _ops(spark, root)
+    ops = _ops(spark, root, ops)
     return dashboards.consistency_report(
         dashboards.Facts(ops, as_of).child_consistency(), ops, "child_id")
 
 
-def sessions_distribution(spark, root, as_of=AS_OF):
+def sessions_distribution(spark, root, as_of=AS_OF, ops: Ops | None = None):
     """Conducted, cancelled and absent sessions as three rows per school-year."""
-    return dashboards.sessions_distribution(sessions_summary(spark, root, as_of))
+    return dashboards.sessions_distribution(sessions_summary(spark, root, as_of, ops))
 
 
-def top_schools_by_attendance(spark, root, start=RANK_START, end=RANK_END):
+def top_schools_by_attendance(spark, root, start=RANK_START, end=RANK_END, ops: Ops | None = None):
     """Schools with the three highest counts of present child marks, ties included."""
-    ops = _ops(spark, root)
+    ops = _ops(spark, root, ops)
     return dashboards.top_schools_by_attendance(
         ops, forms.child_submissions(ops.raw("attendance_forms")), start, end)
 
 
-def weekly_attendance_counts(spark, root):
+def weekly_attendance_counts(spark, root, ops: Ops | None = None):
     """Per school and session week: children present, volunteers attended, forms."""
     return dashboards.weekly_attendance_counts(
-        forms.all_submissions(_ops(spark, root).raw("attendance_forms")))
+        forms.all_submissions(_ops(spark, root, ops).raw("attendance_forms")))
 
 
-def late_submissions(spark, root):
+def late_submissions(spark, root, ops: Ops | None = None):
     """Submissions entered seven or more days after the session."""
     return dashboards.late_submissions(
-        forms.all_submissions(_ops(spark, root).raw("attendance_forms")))
+        forms.all_submissions(_ops(spark, root, ops).raw("attendance_forms")))
 
 
-def resubmitted_entries(spark, root):
+def resubmitted_entries(spark, root, ops: Ops | None = None):
     """Child attendance entries submitted more than once."""
     return dashboards.resubmitted_entries(
-        forms.child_submissions(_ops(spark, root).raw("attendance_forms")))
+        forms.child_submissions(_ops(spark, root, ops).raw("attendance_forms")))
 
 
-def pilot_scorecard(spark, root, weeks=dashboards.PILOT_WEEKS, out_dir: str | None = None):
+def pilot_scorecard(spark, root, weeks=dashboards.PILOT_WEEKS, out_dir: str | None = None,
+                    ops: Ops | None = None):
     """Per school pilot scorecard over report weeks; also exported as CSV."""
-    ops = _ops(spark, root)
+    ops = _ops(spark, root, ops)
     df = dashboards.pilot_scorecard(ops, forms.child_submissions(ops.raw("attendance_forms")),
                                     weeks)
     out_dir = out_dir or work_dir(spark, "pilot")
@@ -333,81 +339,81 @@ def pilot_scorecard(spark, root, weeks=dashboards.PILOT_WEEKS, out_dir: str | No
 
 # -- audits ------------------------------------------------------------------------
 
-def check_has_volunteer(spark, root):
+def check_has_volunteer(spark, root, ops: Ops | None = None):
     """Live scheduled classes with no stint row at all."""
-    return audits.check_has_volunteer(_ops(spark, root))
+    return audits.check_has_volunteer(_ops(spark, root, ops))
 
 
-def key_collisions(spark, root):
+def key_collisions(spark, root, ops: Ops | None = None):
     """Business ids shared by different records."""
-    return audits.key_collisions(_ops(spark, root))
+    return audits.key_collisions(_ops(spark, root, ops))
 
 
-def duplicate_contacts(spark, root):
+def duplicate_contacts(spark, root, ops: Ops | None = None):
     """Ops users sharing a phone number (last ten digits)."""
-    return audits.duplicate_contacts(_ops(spark, root))
+    return audits.duplicate_contacts(_ops(spark, root, ops))
 
 
-def orphan_references(spark, root):
+def orphan_references(spark, root, ops: Ops | None = None):
     """Parent references that match no record."""
-    return audits.orphan_references(_ops(spark, root))
+    return audits.orphan_references(_ops(spark, root, ops))
 
 
-def check_freshness(spark, root, as_of=FRESHNESS_AS_OF):
+def check_freshness(spark, root, as_of=FRESHNESS_AS_OF, ops: Ops | None = None):
     """Age of the newest load of each raw table against warn and fail limits."""
-    return audits.check_freshness(_ops(spark, root), as_of)
+    return audits.check_freshness(_ops(spark, root, ops), as_of)
 
 
-def validate_slots(spark, root):
+def validate_slots(spark, root, ops: Ops | None = None):
     """Every latest slot annotated with data-quality messages."""
-    return audits.validate_slots(_ops(spark, root))
+    return audits.validate_slots(_ops(spark, root, ops))
 
 
 # -- migration feeds -----------------------------------------------------------------
 
-def migrate_academic_years(spark, root):
+def migrate_academic_years(spark, root, ops: Ops | None = None):
     """Academic-year feed with exactly one current year."""
-    return migration.migrate_academic_years(_ops(spark, root))
+    return migration.migrate_academic_years(_ops(spark, root, ops))
 
 
-def migrate_children(spark, root):
+def migrate_children(spark, root, ops: Ops | None = None):
     """Child feed with recoded gender and local dates."""
-    return migration.migrate_children(_ops(spark, root))
+    return migration.migrate_children(_ops(spark, root, ops))
 
 
-def migrate_holidays(spark, root):
+def migrate_holidays(spark, root, ops: Ops | None = None):
     """Holiday feed with local dates and reasons by prefix."""
-    return migration.migrate_holidays(_ops(spark, root))
+    return migration.migrate_holidays(_ops(spark, root, ops))
 
 
-def migrate_slots(spark, root):
+def migrate_slots(spark, root, ops: Ops | None = None):
     """Slot feed with local times of day and weekday."""
-    return migration.migrate_slots(_ops(spark, root))
+    return migration.migrate_slots(_ops(spark, root, ops))
 
 
-def migrate_sections(spark, root):
+def migrate_sections(spark, root, ops: Ops | None = None):
     """Section feed inheriting its year from the school-year."""
-    return migration.migrate_sections(_ops(spark, root))
+    return migration.migrate_sections(_ops(spark, root, ops))
 
 
-def migrate_scheduled_classes(spark, root):
+def migrate_scheduled_classes(spark, root, ops: Ops | None = None):
     """Scheduled-class feed requiring slot, section and school-year."""
-    return migration.migrate_scheduled_classes(_ops(spark, root))
+    return migration.migrate_scheduled_classes(_ops(spark, root, ops))
 
 
-def migrate_stints(spark, root):
+def migrate_stints(spark, root, ops: Ops | None = None):
     """Stint feed of published classes with derived deletion time."""
-    return migration.migrate_stints(_ops(spark, root))
+    return migration.migrate_stints(_ops(spark, root, ops))
 
 
-def migrate_child_section_links(spark, root):
+def migrate_child_section_links(spark, root, ops: Ops | None = None):
     """Child-section link feed requiring a section."""
-    return migration.migrate_child_section_links(_ops(spark, root))
+    return migration.migrate_child_section_links(_ops(spark, root, ops))
 
 
-def migrate_school_years(spark, root):
+def migrate_school_years(spark, root, ops: Ops | None = None):
     """School-year feed with keys resolved."""
-    return migration.migrate_school_years(_ops(spark, root))
+    return migration.migrate_school_years(_ops(spark, root, ops))
 
 
 JOBS = {name: fn for name, fn in list(globals().items())
@@ -415,14 +421,48 @@ JOBS = {name: fn for name, fn in list(globals().items())
         and not name.startswith("_") and name != "main"}
 
 
+# Jobs a warehouse build leaves out: staging writes its own tables, the ingest runs as a stream.
+BUILD_EXCLUDED = {"stage_ops_entities", "forms_stream_ingest"}
+
+
+def build_warehouse(spark: SparkSession, root: str, out_root: str,
+                    names: list[str] | None = None) -> DataFrame:
+    """Run many jobs over one folder of raw feeds, sharing their cleaned entities.
+
+    Each feed's latest versions and id maps are written once, on first use, under
+    ``out_root/_entities`` and read back by every later job, so a feed is deduplicated
+    once per build rather than once per report. Each job's result is written to
+    ``out_root/<job>`` with overwrite, so a rerun after a failure rewrites the same
+    tables. Returns one row per written table (name, rows), counted from the files.
+    """
+    ops = Ops(spark, root, os.path.join(out_root, "_entities"))
+    names = names or [n for n in JOBS if n not in BUILD_EXCLUDED]
+    counts = []
+    for name in names:
+        path = write_snapshot(JOBS[name](spark, root, ops=ops), os.path.join(out_root, name))
+        counts.append(scan_source(spark, path).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+USAGE = ("usage: python -m rollcall.jobs NAME RAW_ROOT OUT_PATH\n"
+         "       python -m rollcall.jobs --all RAW_ROOT OUT_ROOT\njobs: ")
+
+
 def main(argv: list[str]) -> int:
-    """``python -m rollcall.jobs NAME RAW_ROOT OUT_PATH``: run one job and write its result."""
-    if len(argv) != 3 or argv[0] not in JOBS:
-        print("usage: python -m rollcall.jobs NAME RAW_ROOT OUT_PATH\njobs: " + ", ".join(sorted(JOBS)))
+    """Run one job and write its result, or with ``--all`` build every report into a folder."""
+    if len(argv) != 3 or (argv[0] not in JOBS and argv[0] != "--all"):
+        print(USAGE + ", ".join(sorted(JOBS)))
         return 2
     name, root, out = argv
     spark = create_session()
-    write_snapshot(JOBS[name](spark, root), out)
+    if name == "--all":
+        build_warehouse(spark, root, out).show(len(JOBS), truncate=False)
+    else:
+        write_snapshot(JOBS[name](spark, root), out)
     return 0
 
 

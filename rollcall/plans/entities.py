@@ -5,10 +5,17 @@ with its declared schema and exposes the latest version of each record,
 the maps from opaque ``_id`` to business id, and the dimensions built on
 them. DataFrames are built lazily and reused within a session, so a job
 that needs the same entity twice shares one plan fragment.
+
+When many jobs run over the same feeds (a full warehouse build), ``Ops``
+can be given a ``work`` folder on the cluster's shared storage: each
+latest-version table and id map is then written there the first time a job
+needs it and read back by every later job, so each raw feed is deduplicated
+once per build instead of once per report.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import strip_prefix, strip_ws, utc_day
 from rollcall.operators import dedup_latest, resolve_key
-from rollcall.sources import BUSINESS_KEYS, read_raw
+from rollcall.sources import BUSINESS_KEYS, read_raw, scan_source, write_snapshot
 
 
 def live(c: str = "is_removed"):
@@ -27,13 +34,20 @@ def live(c: str = "is_removed"):
 class Ops:
     """Lazily built entities over one folder of raw ops feeds."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, work: str | None = None):
         self.spark = spark
         self.root = root
+        self.work = work
         self._raw: dict[str, DataFrame] = {}
         self._latest: dict[tuple[str, str], DataFrame] = {}
         self._uid_maps: dict[str, DataFrame] = {}
 
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` itself, or with a work folder, ``df`` written there and read back."""
+        if self.work is None:
+            return df
+        return scan_source(self.spark, write_snapshot(df, os.path.join(self.work, name)))
+
     # -- raw feeds and versions -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -44,7 +58,8 @@ class Ops:
         """Latest version per business id (or per ``by``); a NULL id is one group."""
         key = by or BUSINESS_KEYS[name]
         if (name, key) not in self._latest:
-            self._latest[(name, key)] = dedup_latest(self.raw(name), [key])
+            self._latest[(name, key)] = self._keep(f"latest_{name}_by_{key}",
+                                                   dedup_latest(self.raw(name), [key]))
         return self._latest[(name, key)]
 
     def uid_map(self, name: str) -> DataFrame:
@@ -59,8 +74,8 @@ class Ops:
             versions = self.latest(name).select(
                 F.col("_id").alias("uid"), F.col(bk).alias("id"), "modified_date",
                 "_airbyte_extracted_at")
-            self._uid_maps[name] = dedup_latest(
-                versions, ["uid"], ["modified_date", "_airbyte_extracted_at", "id"]).select("uid", "id")
+            top = dedup_latest(versions, ["uid"], ["modified_date", "_airbyte_extracted_at", "id"])
+            self._uid_maps[name] = self._keep(f"uid_map_{name}", top.select("uid", "id"))
         return self._uid_maps[name]
 
     def resolve(self, df: DataFrame, column: str, parent: str, out: str,
