@@ -424,6 +424,15 @@ JOBS = {name: fn for name, fn in list(globals().items())
 # Jobs a warehouse build leaves out: staging writes its own tables, the ingest runs as a stream.
 BUILD_EXCLUDED = {"stage_ops_entities", "forms_stream_ingest"}
 
+# Outputs that grow with the submissions or the weekly calendar are written partitioned by
+# academic year, so a report on one year reads only that year's files.
+BUILD_PARTITIONS = {
+    "volunteer_attendance_by_date": ["academic_year_id"],
+    "child_attendance_by_date": ["academic_year_id"],
+    "session_calendar": ["academic_year_id"],
+    "child_allocations": ["academic_year_id"],
+}
+
 
 def build_warehouse(spark: SparkSession, root: str, out_root: str,
                     names: list[str] | None = None) -> DataFrame:
@@ -432,14 +441,16 @@ def build_warehouse(spark: SparkSession, root: str, out_root: str,
     Each feed's latest versions and id maps are written once, on first use, under
     ``out_root/_entities`` and read back by every later job, so a feed is deduplicated
     once per build rather than once per report. Each job's result is written to
-    ``out_root/<job>`` with overwrite, so a rerun after a failure rewrites the same
-    tables. Returns one row per written table (name, rows), counted from the files.
+    ``out_root/<job>`` with overwrite (the large facts partitioned by academic year), so a
+    rerun after a failure rewrites the same tables. Returns one row per written table
+    (name, rows), counted from the files.
     """
     ops = Ops(spark, root, os.path.join(out_root, "_entities"))
     names = names or [n for n in JOBS if n not in BUILD_EXCLUDED]
     counts = []
     for name in names:
-        path = write_snapshot(JOBS[name](spark, root, ops=ops), os.path.join(out_root, name))
+        path = write_snapshot(JOBS[name](spark, root, ops=ops), os.path.join(out_root, name),
+                              BUILD_PARTITIONS.get(name))
         counts.append(scan_source(spark, path).groupBy().count().select(
             F.lit(name).alias("table_name"), F.col("count").alias("rows")))
     out = counts[0]

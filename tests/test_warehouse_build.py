@@ -9,7 +9,8 @@ from oracle import _norm
 from rollcall import jobs
 
 SAMPLE = ["latest_children", "school_coverage", "sessions_summary", "child_consistency",
-          "migrate_stints", "key_collisions", "school_locations", "cancellations"]
+          "migrate_stints", "key_collisions", "school_locations", "cancellations",
+          "child_attendance_by_date"]
 
 
 def _rows(df):
@@ -23,9 +24,12 @@ def test_build_matches_standalone_jobs(spark, small_dir, tmp_path):
                jobs.build_warehouse(spark, small_dir, out, SAMPLE).collect()}
     assert set(summary) == set(SAMPLE)
     assert os.path.isdir(os.path.join(out, "_entities", "latest_schools_by_partner_id"))
+    parts = os.listdir(os.path.join(out, "child_attendance_by_date"))
+    assert any(p.startswith("academic_year_id=") for p in parts)
     for name in SAMPLE:
         built = spark.read.parquet(os.path.join(out, name))
         alone = jobs.JOBS[name](spark, small_dir)
+        built = built.select(*alone.columns)
         assert built.count() == summary[name]
         assert _rows(built) == _rows(alone), name
 
