@@ -18,7 +18,7 @@ from rollcall.plans import delivery as d
 from rollcall.plans import forms
 from rollcall.plans.coverage import school_coverage
 from rollcall.plans.entities import Ops
-from rollcall.sources import scan_source, write_snapshot
+from rollcall.sources import keep_as_table
 
 # Report weeks of the pilot scorecard: (week number, first day, last day), inclusive.
 # Weeks 1 and 2 share 28 February, which then counts in both.
@@ -85,8 +85,7 @@ class Facts:
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.work is None:
             return df
-        path = write_snapshot(df, os.path.join(self.work, name))
-        return scan_source(self.ops.spark, path)
+        return keep_as_table(self.ops.spark, df, os.path.join(self.work, name))
 
     def sessions_summary(self) -> DataFrame:
         return d.sessions_summary(self.ops, self.vol_by_date, self.as_of, self.cap,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import strip_prefix, strip_ws, utc_day
 from rollcall.operators import dedup_latest, resolve_key
-from rollcall.sources import BUSINESS_KEYS, read_raw, scan_source, write_snapshot
+from rollcall.sources import BUSINESS_KEYS, keep_as_table, read_raw
 
 
 def live(c: str = "is_removed"):
@@ -46,7 +46,7 @@ class Ops:
         """``df`` itself, or with a work folder, ``df`` written there and read back."""
         if self.work is None:
             return df
-        return scan_source(self.spark, write_snapshot(df, os.path.join(self.work, name)))
+        return keep_as_table(self.spark, df, os.path.join(self.work, name))
 
     # -- raw feeds and versions -------------------------------------------------
     def raw(self, name: str) -> DataFrame:

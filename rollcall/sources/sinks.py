@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -17,6 +17,15 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
+def keep_as_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a full snapshot at ``path`` and return it read back.
+
+    Later steps then read compact Parquet instead of recomputing ``df``, and the
+    lineage is cut at this point: a lost executor means re-reading the table.
+    """
+    return spark.read.parquet(write_snapshot(df, path))
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Deliver a report as CSV files with a header row (overwrite)."""
     df.write.mode("overwrite").option("header", True).csv(path)
