@@ -131,10 +131,10 @@ def _live_holidays(ops: Ops) -> DataFrame:
 
 def _session_span(ops: Ops) -> tuple[F.Column, F.Column]:
     """First and last day any session can fall on: the earliest sessions start and the latest
-    year end, as scalar subqueries over the academic years (evaluated inside the plan)."""
-    years = _years(ops)
-    return (years.select(F.min("sessions_start")).scalar(),
-            years.select(F.max("year_end")).scalar())
+    year end, from one scalar subquery over the academic years (evaluated once, in the plan)."""
+    span = _years(ops).select(F.struct(F.min("sessions_start").alias("first"),
+                                       F.max("year_end").alias("last"))).scalar()
+    return span["first"], span["last"]
 
 
 def _cancelled_dates(ops: Ops, dates: DataFrame) -> DataFrame:
