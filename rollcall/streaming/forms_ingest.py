@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,10 +37,18 @@ SUBMISSION_COLUMNS = ["form_id", "collection", "child_id", "volunteer_id", "scho
 BATCH = "batch_id"
 
 
-def clean_batch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean submissions and quarantined documents of one batch of raw documents."""
+def parse_batch(raw: DataFrame) -> DataFrame:
+    """The documents of one batch, parsed once (survey answers and feedback left out)."""
     parsed = forms.parse_forms(raw.where(F.col("collection").isin(*forms.COLLECTIONS)))
-    parsed = parsed.drop("answers", "feedback")
+    return parsed.drop("answers", "feedback")
+
+
+def clean_batch(raw: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clean submissions and quarantined documents of one batch of raw documents.
+
+    ``parsed`` is the batch already parsed by ``parse_batch``, when the caller holds it.
+    """
+    parsed = parse_batch(raw) if parsed is None else parsed
     child = forms.child_rows(parsed)
     vol = forms.volunteer_rows(parsed).withColumn("child_id", F.lit(None).cast("long"))
     clean = child.unionByName(vol).select(*SUBMISSION_COLUMNS, "_airbyte_extracted_at")
@@ -50,9 +59,15 @@ def clean_batch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _writer(target: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        clean, bad = clean_batch(batch)
-        write_snapshot(clean, os.path.join(target, f"{BATCH}={batch_id}"))
-        write_snapshot(bad, os.path.join(quarantine, f"{BATCH}={batch_id}"))
+        # Both outputs come from the same parsed documents: keep them for the two writes so
+        # the JSON of a batch is parsed once (a lost block is recomputed from the batch files).
+        parsed = parse_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean, bad = clean_batch(batch, parsed)
+            write_snapshot(clean, os.path.join(target, f"{BATCH}={batch_id}"))
+            write_snapshot(bad, os.path.join(quarantine, f"{BATCH}={batch_id}"))
+        finally:
+            parsed.unpersist()
     return write
 
 
