@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rollcall.plans import audits, coverage, dashboards, delivery, forms, migration, staging
 from rollcall.plans.entities import Ops
 from rollcall.session import create_session, work_dir
-from rollcall.sources import export_csv, scan_source, write_snapshot
+from rollcall.sources import export_csv, keep_as_table, scan_source, write_snapshot
 from rollcall.streaming import forms_ingest
 
 # Default run date of the reports (no job reads the clock).
@@ -108,11 +108,16 @@ def volunteer_submissions(spark, root, ops: Ops | None = None):
 
 
 def form_quarantine(spark, root, out_dir: str | None = None, ops: Ops | None = None):
-    """Write clean submissions and the quarantine side by side; return the quarantine."""
+    """Write clean submissions and the quarantine side by side; return the quarantine.
+
+    The documents are parsed once into a table in ``out_dir`` and both outputs read it, so
+    the JSON of each document is parsed once for the two tables.
+    """
     raw = _ops(spark, root, ops).raw("attendance_forms")
     out_dir = out_dir or work_dir(spark, "forms")
-    write_snapshot(forms.all_submissions(raw), os.path.join(out_dir, "submissions"))
-    path = write_snapshot(forms.form_quarantine(raw), os.path.join(out_dir, "quarantine"))
+    parsed = keep_as_table(spark, forms.parse_documents(raw), os.path.join(out_dir, "parsed"))
+    write_snapshot(forms.submissions_from_parsed(parsed), os.path.join(out_dir, "submissions"))
+    path = write_snapshot(forms.quarantine_from_parsed(parsed), os.path.join(out_dir, "quarantine"))
     return scan_source(spark, path)
 
 

@@ -135,20 +135,26 @@ def volunteer_rows(parsed: DataFrame) -> DataFrame:
         & F.col("attendance_text").isNotNull() & F.col("session_start").isNotNull())
 
 
+def child_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One typed row per distinct child document id of parsed documents; incomplete ones dropped."""
+    return _one_per_id(child_rows(parsed).select(*CHILD_COLUMNS, "_airbyte_extracted_at"))
+
+
+def volunteer_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One typed row per distinct volunteer document id of parsed documents, with feedback and
+    survey answers. The form has no substitute field, so ``substitute_id`` is always NULL."""
+    rows = volunteer_rows(parsed).withColumn("substitute_id", F.lit(None).cast("long"))
+    return _one_per_id(rows.select(*VOLUNTEER_COLUMNS, "_airbyte_extracted_at"))
+
+
 def child_submissions(raw: DataFrame) -> DataFrame:
     """One typed row per distinct child document id; incomplete documents are dropped."""
-    rows = child_rows(parse_forms(raw.where(F.col("collection") == CHILD)))
-    return _one_per_id(rows.select(*CHILD_COLUMNS, "_airbyte_extracted_at"))
+    return child_from_parsed(parse_forms(raw.where(F.col("collection") == CHILD)))
 
 
 def volunteer_submissions(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct volunteer document id, with feedback and survey answers.
-
-    The form has no substitute field, so ``substitute_id`` is always NULL.
-    """
-    rows = volunteer_rows(parse_forms(raw.where(F.col("collection") == VOLUNTEER)))
-    rows = rows.withColumn("substitute_id", F.lit(None).cast("long"))
-    return _one_per_id(rows.select(*VOLUNTEER_COLUMNS, "_airbyte_extracted_at"))
+    """One typed row per distinct volunteer document id, with feedback and survey answers."""
+    return volunteer_from_parsed(parse_forms(raw.where(F.col("collection") == VOLUNTEER)))
 
 
 def quarantine_rules() -> list[tuple[str, Column]]:
@@ -173,16 +179,38 @@ def quarantine(parsed: DataFrame) -> DataFrame:
                     F.size("_r").cast("int").alias("n_reasons")))
 
 
+def parse_documents(raw: DataFrame) -> DataFrame:
+    """Every child and volunteer document, parsed (other collections left out)."""
+    return parse_forms(raw.where(F.col("collection").isin(*COLLECTIONS)))
+
+
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per distinct document id of parsed documents that fails a check."""
+    return quarantine(_one_per_id(parsed.drop("answers")))
+
+
 def form_quarantine(raw: DataFrame) -> DataFrame:
     """One row per distinct document id that fails a check, instead of dropping it silently."""
-    parsed = parse_forms(raw.where(F.col("collection").isin(*COLLECTIONS))).drop("answers")
-    return quarantine(_one_per_id(parsed))
+    return quarantine_from_parsed(parse_documents(raw))
 
 
 def all_submissions(raw: DataFrame) -> DataFrame:
     """Child and volunteer submissions together, tagged by collection."""
-    c = child_submissions(raw).withColumn("collection", F.lit(CHILD))
-    v = volunteer_submissions(raw).withColumn("collection", F.lit(VOLUNTEER))
+    return submissions_from_parsed(
+        parse_forms(raw.where(F.col("collection") == CHILD)),
+        parse_forms(raw.where(F.col("collection") == VOLUNTEER)))
+
+
+def submissions_from_parsed(child_parsed: DataFrame,
+                            volunteer_parsed: DataFrame | None = None) -> DataFrame:
+    """Child and volunteer submissions together from parsed documents, tagged by collection.
+
+    Duplicates are resolved within each collection, as in the per-collection tables.
+    ``volunteer_parsed`` defaults to ``child_parsed`` when one table holds both collections.
+    """
+    volunteer_parsed = child_parsed if volunteer_parsed is None else volunteer_parsed
+    c = child_from_parsed(child_parsed).withColumn("collection", F.lit(CHILD))
+    v = volunteer_from_parsed(volunteer_parsed).withColumn("collection", F.lit(VOLUNTEER))
     cols = ["form_id", "collection", "child_id", "volunteer_id", "school_id",
             "scheduled_class_id", "attended", "week", "session_start", "entry_updated"]
     return c.select(*cols).unionByName(v.withColumn("child_id", F.lit(None).cast("long"))

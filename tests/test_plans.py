@@ -93,3 +93,13 @@ def test_quarantine_and_clean_rows_partition_the_documents(spark, small_dir):
     assert clean.join(bad, "form_id").count() == 0
     docs = raw.where(F.col("collection").isin(*forms.COLLECTIONS)).select("id").distinct().count()
     assert clean.count() + bad.count() == docs
+
+
+def test_parsing_once_gives_the_same_submissions(spark, small_dir, odd_dir):
+    for root in (small_dir, odd_dir):
+        raw = spark.read.parquet(os.path.join(root, "attendance_forms.parquet"))
+        once = forms.submissions_from_parsed(forms.parse_documents(raw))
+        apart = forms.all_submissions(raw)
+        assert sorted(once.collect()) == sorted(apart.collect())
+        q_once = forms.quarantine_from_parsed(forms.parse_documents(raw))
+        assert sorted(q_once.collect()) == sorted(forms.form_quarantine(raw).collect())
