@@ -4,10 +4,11 @@ Every job takes a SparkSession and the folder of raw feeds
 (``<root>/<table>.parquet``), plus keyword parameters with documented
 defaults, and returns a DataFrame. The ``ops`` keyword hands a job an
 existing set of cleaned entities, so several jobs can share them
-(``build_warehouse`` does this for a whole build). Jobs that must persist (the staging job,
-the dashboard, the quarantine, the stream) write under a fresh folder of the
-session's shared checkpoint directory (``spark.checkpoint.dir``) and return
-what they wrote, read back.
+(``build_warehouse`` does this for a whole build).
+
+Jobs that must persist (the staging job, the dashboard, the quarantine, the
+stream) write under a fresh folder of the session's shared checkpoint
+directory (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 Run one from the command line::
 
