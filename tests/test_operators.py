@@ -198,3 +198,13 @@ def test_blackout_dates_clipped_window_gives_same_hits(spark):
     clipped = sorted(tuple(r) for r in blackout_dates(*args, within=within).collect())
     assert clipped == plain == [(1, 10, dt.date(2024, 8, 7), "Early start"),
                                 (1, 10, dt.date(2025, 4, 30), "Typo end")]
+
+
+def test_spread_only_splits_under_partitioned_input(spark):
+    from rollcall.sources import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
