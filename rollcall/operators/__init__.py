@@ -18,7 +18,8 @@ from rollcall.operators.reshape import rank_top_k, unpivot_metrics
 __all__ = [
     "agg_string", "count_distinct_if", "majority_vote", "pivot_values", "with_group_size",
     "join_nearest_date", "join_normalized", "join_parent", "join_with_fallback", "normalized_key",
-    "inline_values", "project_contract", "recode", "require_fields", "split_rows", "union_all", "blackout_dates", "expand_recurrences", "range_days",
+    "inline_values", "project_contract", "recode", "require_fields", "split_rows", "union_all",
+    "blackout_dates", "expand_recurrences", "range_days",
     "VERSION_ORDER", "dedup_latest", "flag_single_latest", "join_latest", "join_onto_spine",
     "resolve_key", "check_accepted_values", "check_freshness", "check_has_child",
     "check_key_collisions", "check_not_null", "check_range", "check_relationships",

@@ -349,8 +349,9 @@ def user_managers(ops: Ops) -> DataFrame:
 
     The manager is the current user record (latest per opaque id) carrying the business id the
     record names; an id held only by superseded versions finds no manager. When several
-    current records carry that id, the most recently modified one speaks for the manager. ``manager_found`` is false
-    when a manager id is given but matches no user, NULL when none is given.
+    current records carry that id, the most recently modified one speaks for the manager.
+    ``manager_found`` is false when a manager id is given but matches no user, NULL when none
+    is given.
     """
     users = ops.latest("volunteers", "_id").select(
         F.col("_id").alias("volunteer_uid"), F.col("user_id_number").alias("volunteer_id"),
