@@ -160,6 +160,13 @@ def child_attendance_by_date(spark, root, ops: Ops | None = None):
     return delivery.child_attendance_by_date(ops, subs)
 
 
+def volunteer_session_marks(spark, root, as_of=AS_OF, ops: Ops | None = None):
+    """Volunteer marks matched to their class's session on the same or the next day."""
+    ops = _ops(spark, root, ops)
+    subs = forms.volunteer_submissions(ops.raw("attendance_forms"))
+    return delivery.volunteer_session_marks(ops, subs, as_of)
+
+
 def cancellations(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP,
                   ops: Ops | None = None):
     """Per scheduled class and year, session dates lost to holidays."""

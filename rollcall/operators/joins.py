@@ -51,7 +51,8 @@ def join_nearest_date(left: DataFrame, right: DataFrame, keys: list[str], left_d
     number of days from the left date to the matched right date.
     """
     k = F.explode(F.sequence(F.lit(0), F.lit(tolerance)))
-    cand = right.select(*keys, right_date, *columns).withColumn("_off", k)
+    picked = list(dict.fromkeys([*keys, right_date, *columns]))
+    cand = right.select(*picked).withColumn("_off", k)
     cand = cand.withColumn("_serves", F.date_sub(F.col(right_date), F.col("_off")))
     best = cand.groupBy(*[F.col(c).alias(f"_nk_{c}") for c in keys], "_serves").agg(
         F.max(F.struct((-F.col("_off")).alias("_neg"), *[F.col(c) for c in columns]))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from rollcall.functions import (consistency_band, count_recurrences, safe_pct,
                                 snap_to_weekday, utc_day, weekday_number, year_bounds)
 from rollcall.functions.dates import as_date
-from rollcall.operators import agg_string, blackout_dates, dedup_latest, expand_recurrences
+from rollcall.operators import (agg_string, blackout_dates, dedup_latest, expand_recurrences,
+                                join_nearest_date)
 from rollcall.plans.entities import Ops, live
 
 # Cancellations look at most this many weekly dates per class and year.
@@ -355,3 +356,25 @@ def child_consistency(ops: Ops, vol_by_date: DataFrame, child_by_date: DataFrame
     return g.select("child_id", "school_id", "academic_year_id", "happened", "attended",
                     rate.alias("rate"), (F.col("attended") * 2).alias("hours"),
                     consistency_band(F.col("happened"), rate).alias("band"))
+
+
+def volunteer_session_marks(ops: Ops, volunteer_subs: DataFrame, as_of,
+                            tolerance: int = 1) -> DataFrame:
+    """Each present or absent volunteer mark with the scheduled session it belongs to.
+
+    A mark is dated by the session date entered on the form. It is matched to its class's
+    weekly session (``session_calendar``) on that day or up to ``tolerance`` days later,
+    nearest first: an entry made around local midnight is stored a day early. Marks
+    matching no session keep NULL session columns and ``matched`` false; documents without
+    a readable mark are left out.
+    """
+    marks = volunteer_subs.where(F.col("attended").isNotNull()).select(
+        "form_id", "volunteer_id", "school_id", "scheduled_class_id",
+        F.to_date("session_start").alias("mark_day"),
+        F.when(F.col("attended"), F.lit("PRESENT")).otherwise(F.lit("ABSENT")).alias("status"))
+    cal = session_calendar(ops, as_of).select("scheduled_class_id", "session_day", "is_cancelled")
+    out = join_nearest_date(marks, cal, ["scheduled_class_id"], "mark_day", "session_day",
+                            ["session_day", "is_cancelled"], tolerance, "days_to_session")
+    return out.select("form_id", "volunteer_id", "school_id", "scheduled_class_id", "mark_day",
+                      "status", "session_day", "days_to_session", "is_cancelled",
+                      F.col("session_day").isNotNull().alias("matched"))
