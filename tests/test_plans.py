@@ -103,3 +103,49 @@ def test_parsing_once_gives_the_same_submissions(spark, small_dir, odd_dir):
         assert sorted(once.collect()) == sorted(apart.collect())
         q_once = forms.quarantine_from_parsed(forms.parse_documents(raw))
         assert sorted(q_once.collect()) == sorted(forms.form_quarantine(raw).collect())
+
+
+def _top_level_groups(text: str) -> int:
+    """Number of top-level ``[...]`` groups in a plan node's argument text."""
+    depth, groups = 0, 0
+    for ch in text:
+        if ch in "[(":
+            if depth == 0 and ch == "[":
+                groups += 1
+            depth += 1
+        elif ch in "])":
+            depth -= 1
+    return groups
+
+
+def _nodes(plan: str) -> list[tuple[str, str]]:
+    """(operator name, argument text) of each node in the plan's detail section."""
+    out = []
+    for block in plan.split("\n\n"):
+        lines = block.strip().splitlines()
+        if lines and lines[0].startswith("(") and ") " in lines[0]:
+            name = lines[0].split(") ", 1)[1].strip()
+            args = next((ln[len("Arguments: "):] for ln in lines if ln.startswith("Arguments: ")), "")
+            out.append((name, args))
+    return out
+
+
+@pytest.mark.parametrize("name", PLAN_JOBS)
+def test_no_unpartitioned_window_over_a_table(spark, small_dir, name):
+    nodes = _nodes(_plan(jobs.JOBS[name](spark, small_dir)))
+    for i, (op, args) in enumerate(nodes):
+        if op == "Window" and _top_level_groups(args) < 3:
+            before = nodes[i - 1][0] if i else ""
+            assert before in ("TakeOrderedAndProject", "GlobalLimit", "CollectLimit"), \
+                f"{name}: a window without partitions runs over {before}"
+
+
+def test_window_check_sees_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    df = spark.range(50).withColumn("g", F.col("id") % 3)
+    bad = df.withColumn("r", F.row_number().over(Window.orderBy("id")))
+    good = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))
+    bad_windows = [a for op, a in _nodes(_plan(bad)) if op == "Window"]
+    good_windows = [a for op, a in _nodes(_plan(good)) if op == "Window"]
+    assert bad_windows and all(_top_level_groups(a) < 3 for a in bad_windows)
+    assert good_windows and all(_top_level_groups(a) == 3 for a in good_windows)
