@@ -149,3 +149,13 @@ def test_window_check_sees_an_unpartitioned_window(spark):
     good_windows = [a for op, a in _nodes(_plan(good)) if op == "Window"]
     assert bad_windows and all(_top_level_groups(a) < 3 for a in bad_windows)
     assert good_windows and all(_top_level_groups(a) == 3 for a in good_windows)
+
+
+def test_latest_version_pick_combines_before_the_shuffle(spark):
+    from rollcall.operators import dedup_latest
+    df = spark.range(1000).select((F.col("id") % 2).alias("k"), F.col("id").alias("v"))
+    plan = _plan(dedup_latest(df, ["k"], ["v"]))
+    # A partial aggregate below the exchange: a key with most of the rows is reduced per
+    # partition before it is shuffled, and no window gathers it in one task.
+    assert "partial_max_by" in plan
+    assert "Window" not in plan
