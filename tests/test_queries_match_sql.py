@@ -42,3 +42,20 @@ def test_job_matches_sql(spark, small_dir, small_con, name):
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     ok, msg = compare(jobs.JOBS[name](spark, odd_dir), odd_con, SQL[name])
     assert ok, msg
+
+
+# Date-heavy jobs: local dates, UTC days, weekday snapping, holiday ranges and run-date ages.
+ZONE_SENSITIVE = ["latest_holidays", "migrate_children", "migrate_holidays", "migrate_slots",
+                  "session_calendar", "cancellations", "volunteer_attendance_by_date",
+                  "mou_terms", "check_freshness", "late_submissions"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_job_ignores_session_time_zone(spark, small_dir, small_con, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        ok, msg = compare(jobs.JOBS[name](spark, small_dir), small_con, SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ok, msg
