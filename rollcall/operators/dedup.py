@@ -53,6 +53,12 @@ def flag_single_latest(df: DataFrame, order: list, flag: str) -> DataFrame:
     The winner is found with a global aggregate (partial per partition, one
     row out) and joined back as a one-row broadcast, so no window ever runs
     over a single partition. Full ties are broken by a row id.
+
+    The row id is derived from each row's partition and position, and the
+    plan computes it twice (for the aggregate and for the join back), so
+    ``df`` must come out the same on every evaluation: a table scan, or a
+    table written and read back. Pass anything else through
+    ``keep_as_table`` first.
     """
     rid = "_flag_rid"
     with_id = df.withColumn(rid, F.monotonically_increasing_id())
