@@ -37,3 +37,10 @@ def test_build_matches_standalone_jobs(spark, small_dir, tmp_path):
 def test_build_leaves_out_stream_and_staging():
     assert jobs.BUILD_EXCLUDED <= set(jobs.JOBS)
     assert "build_warehouse" not in jobs.JOBS
+
+
+def test_command_line_rejects_unknown_jobs(capsys):
+    assert jobs.main(["no_such_job", "in", "out"]) == 2
+    assert jobs.main([]) == 2
+    text = capsys.readouterr().out
+    assert "--all" in text and "sessions_summary" in text
