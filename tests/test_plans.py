@@ -159,3 +159,15 @@ def test_latest_version_pick_combines_before_the_shuffle(spark):
     # partition before it is shuffled, and no window gathers it in one task.
     assert "partial_max_by" in plan
     assert "Window" not in plan
+
+
+def test_staging_rerun_rewrites_the_same_tables(spark, small_dir, tmp_path):
+    out = str(tmp_path / "staged")
+    first = sorted(jobs.stage_ops_entities(spark, small_dir, out).collect())
+    tables = {n: sorted(spark.read.parquet(os.path.join(out, n)).collect())
+              for n in ("schools", "sections", "stints", "children", "enrolments")}
+    # A second run into the same folder (a restart after a stop) overwrites in full.
+    again = sorted(jobs.stage_ops_entities(spark, small_dir, out).collect())
+    assert again == first
+    for n, rows in tables.items():
+        assert sorted(spark.read.parquet(os.path.join(out, n)).collect()) == rows, n
