@@ -171,3 +171,15 @@ def test_staging_rerun_rewrites_the_same_tables(spark, small_dir, tmp_path):
     assert again == first
     for n, rows in tables.items():
         assert sorted(spark.read.parquet(os.path.join(out, n)).collect()) == rows, n
+
+
+def test_stream_quarantines_what_the_batch_job_rejects(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "attendance_forms.parquet"))
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(small_dir, "attendance_forms.parquet"),
+                os.path.join(landing, "forms.parquet"))
+    forms_ingest.ingest_available(spark, landing, work, "*.parquet").count()
+    streamed = forms_ingest.read_quarantine(spark, os.path.join(work, "quarantine"))
+    batch = forms.form_quarantine(raw)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
