@@ -183,3 +183,11 @@ def test_stream_quarantines_what_the_batch_job_rejects(spark, small_dir, tmp_pat
     streamed = forms_ingest.read_quarantine(spark, os.path.join(work, "quarantine"))
     batch = forms.form_quarantine(raw)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_pilot_scorecard_exports_csv_with_header(spark, small_dir, tmp_path):
+    out = str(tmp_path / "pilot")
+    table = jobs.pilot_scorecard(spark, small_dir, out_dir=out)
+    csv = spark.read.option("header", True).csv(os.path.join(out, "pilot_scorecard_csv"))
+    assert csv.columns == table.columns
+    assert csv.count() == table.count()
