@@ -208,3 +208,11 @@ def test_spread_only_splits_under_partitioned_input(spark):
     wide = spark.range(100).repartition(cores * 2)
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_safe_pct_rounds_once_at_five_places(spark):
+    # 4 of 88 is 4.5454545..%, 90 of 98 is 91.8367346..%: rounding the quotient to six places
+    # first would give 4.54546 and 91.83674.
+    df = spark.createDataFrame([(4, 88), (90, 98), (1, 3)], "n long, d long")
+    got = [r.p for r in df.select(safe_pct("n", "d", 5).alias("p")).collect()]
+    assert got == [4.54545, 91.83673, 33.33333]
