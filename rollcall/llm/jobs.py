@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import language, lines, mixing, packing, simhash
+from rollcall.llm import (exact_search, graph_search, language, licenses, lines, mixing, packing, scoring,
+                          simhash, warc)
+from rollcall.session import work_dir
 from rollcall.sources.ops import table_path
 
 #: Weights of the sources in code-point order, repeated as often as needed.
@@ -70,3 +72,48 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     taken = mixing.with_copies(sized, plan)
     return taken.select(F.col("key").alias("doc_id"), "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases of every document and the labels of all licence statements found."""
+    return licenses.scan(spark, read(spark, root, "documents")).drop("places").select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model that never saw the held-out seventh."""
+    held_out = fold("doc_id", 7) == 2
+    scored = scoring.score_texts(spark, read(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to archives, read them back and list what each page's record holds."""
+    path = f"{work_dir(spark, 'archives')}/warc"
+    warc.write_archives(spark, read(spark, root, "pages"), path)
+    records = warc.read_archives(spark, path).where("damage is null")
+    header = F.col("headers")
+
+    def number(name: str) -> Column:
+        return F.nullif(F.regexp_extract(header[name], r"urn:page:(-?\d*)", 1), F.lit("")).cast("long")
+
+    stored = header["warc-type"] == "response"
+    return records.select(
+        number("warc-record-id").alias("page_id"),
+        F.when(stored, F.length("payload")).otherwise(header["x-payload-length"].cast("long")).cast("long").alias("payload_bytes"),
+        F.substring_index(header["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        header["warc-type"].alias("record_type"), number("warc-refers-to").alias("refers_to"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th vector, by inner product."""
+    return graph_search.search(spark, read(spark, root, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def nearest_integer_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The exact 5 nearest vectors of every 50th vector, after rounding components down to 1/256."""
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x * 256).cast("double")))
+    rows = read(spark, root, "embeddings").select("vec_id", scaled.alias("embedding"))
+    found = exact_search.search(spark, rows, F.col("id") % 50 == 0, k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
