@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +38,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
     checkpoint directory), which on a cluster names shared storage that
-    every executor can reach. Jobs never fall back to a machine-local
-    temporary folder: when nothing is configured they raise.
+    every executor can reach. When nothing is configured on a cluster, jobs
+    raise. Only a local master, where one machine does all the work, gets a
+    temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
