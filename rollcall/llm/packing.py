@@ -30,7 +30,8 @@ class WordTokenizer:
     """Ids of texts as little-endian unsigned 32-bit numbers, for tokenizers that drop white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so a word's ids are looked
-    up when it comes again.
+    up when it comes again. If it also ignores case and cuts off a last stop or comma, all such forms of
+    a word are tokenized once.
     """
 
     def __init__(self, definition: str):
@@ -39,15 +40,32 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids: dict[str, bytes] = {}
+        self._learn({"Word.", "word", ".", ","})
+        self.folds = self.ids["Word."] == self.ids["word"] + self.ids["."]
+
+    def _learn(self, words: set[str]) -> None:
+        ordered = list(words)
+        for word, code in zip(ordered, self.tokenizer.encode_batch(ordered, add_special_tokens=False)):
+            self.ids[word] = np.array(code.ids, "<u4").tobytes()
+
+    def _base(self, word: str) -> tuple[str, str]:
+        """The form that is tokenized for ``word``, and the mark that follows it."""
+        mark = word[-1] if word[-1] in ".," else ""
+        bare = word[:-1] if mark else word
+        if not (self.folds and bare.isalpha()):
+            return word, ""
+        return (bare.lower() if bare.isascii() else bare), mark
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.split() for text in texts]
         known = self.ids
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list(set().union(*words).difference(known))
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
+            self._learn({".", ","})
+        new = {word: self._base(word) for word in set().union(*words).difference(known)}
+        self._learn({base for base, _ in new.values()}.difference(known))
+        for word, (base, mark) in new.items():
+            known[word] = known[base] + known[mark] if mark else known[base]
         return [b"".join(map(known.__getitem__, text)) for text in words]
 
 

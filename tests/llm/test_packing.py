@@ -41,7 +41,7 @@ def test_documents_round_trip(spark, small_dir):
 
 def test_odd_rows_and_empty_table(spark, odd_docs):
     # Made-up texts around special tokens, contractions and white space beyond ASCII.
-    extra = [(20, "it's <|endoftext|> don't STOP ...x9"), (21, "É́ é ΣΣ İ")]
+    extra = [(19, "Stop. stop, STOP.. É. &amp;. <|ENDOFTEXT|>. ΣΑΣ. A. 7, ."), (20, "it's <|endoftext|> don't STOP ...x9"), (21, "É́ é ΣΣ İ")]
     docs = odd_docs.where("doc_id <> 6").select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
     check(packing.pack(spark, docs, jobs.tokenizer_file(), 2).collect(), {r.doc_id: r.text for r in docs.collect()}, 4096)
     pieces = packing.pack(spark, odd_docs, jobs.tokenizer_file(), 2)
