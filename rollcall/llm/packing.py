@@ -40,12 +40,23 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids: dict[str, bytes] = {}
+        self.folds = self.direct = False
         self._learn({"Word.", "word", ".", ","})
         self.folds = self.ids["Word."] == self.ids["word"] + self.ids["."]
+        self.direct = self.folds and self._code("word") == self.ids["word"]
+
+    def _code(self, word: str) -> bytes:
+        """Ids from the vocabulary's merges alone, right for a word that needs no cleaning or splitting."""
+        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        ordered = list(words)
-        for word, code in zip(ordered, self.tokenizer.encode_batch(ordered, add_special_tokens=False)):
+        others = []
+        for word in words:
+            if self.direct and word.isascii() and word.isalpha() and word.islower():
+                self.ids[word] = self._code(word)
+            else:
+                others.append(word)
+        for word, code in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
             self.ids[word] = np.array(code.ids, "<u4").tobytes()
 
     def _base(self, word: str) -> tuple[str, str]:
