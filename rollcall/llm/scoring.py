@@ -28,8 +28,8 @@ from rollcall.sources.sinks import keep_as_table
 END = b""
 #: Taken from the count of each kept sequence and left to the sequences that were not kept.
 DISCOUNT = 0.5
-#: Entries that a worker gathers before it hands them on, and resolved steps that it remembers.
-GATHERED, REMEMBERED = 1_000_000, 1_000_000
+#: Entries that a worker gathers before it hands them on.
+GATHERED = 1_000_000
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -82,29 +82,60 @@ class Sequences:
         return (place[:-1] * self.size + ids[1:])[(place[:-1] >= 0) & (place[1:] >= 0)]
 
 
-def count_longer(docs: DataFrame, kept: Sequences, least: float) -> tuple[np.ndarray, np.ndarray]:
+def encode(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
+    """Each row's tokens as ids (binary, 4 bytes each), and its rare tokens, whose id is ``len(words)``.
+
+    Takes (doc, text, train) and returns (row, doc, train, n_tokens, ids, rare, times); ``row`` numbers the rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    kinds = {"row": pa.int64(), "doc": None, "train": None, "n_tokens": pa.int64(), "ids": pa.binary(),
+             "rare": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, find, unknown = TaskContext.get().partitionId() << 40, shared.value.get, len(shared.value)
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 1000):
+                batch, out = whole.slice(begin, 1000), []
+                for text in texts(batch):
+                    found = tokens(text)
+                    ids = [find(t, unknown) for t in found]
+                    rare = Counter([t for t, i in zip(found, ids) if i == unknown])
+                    out.append((row, None, None, len(ids), np.array(ids, "i4").tobytes(), list(rare), list(rare.values())))
+                    row += 1
+                columns = dict(zip(kinds, zip(*out))) | {c: batch.column(c) for c in ("doc", "train")}
+                yield pa.RecordBatch.from_arrays(
+                    [x if kinds[c] is None else pa.array(x, kinds[c]) for c, x in columns.items()], names=list(kinds))
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.mapInArrow(look_up, f"row long, doc {kind}, train boolean, n_tokens long, ids binary, "
+                                    "rare array<binary>, times array<long>")
+
+
+def count_longer(encoded: DataFrame, kept: Sequences, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of the sequences one word longer that occur at least ``least`` times."""
-    shared = docs.sparkSession.sparkContext.broadcast(kept)
+    shared = encoded.sparkSession.sparkContext.broadcast(kept)
+    border = np.array([-1], "i4").tobytes()  # no sequence crosses from one text into the next
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        ids: list[int] = []
+        known, parts, size = shared.value, [], 0
 
         def counted() -> pa.RecordBatch:
-            keys, n = np.unique(known.longer(np.array(ids, "i8")), return_counts=True)
+            ids = np.frombuffer(b"".join(parts), "i4").astype("i8")
+            ids[ids == known.size] = -1
+            keys, n = np.unique(known.longer(ids), return_counts=True)
             return pa.RecordBatch.from_pydict({"key": keys, "n": n})
 
         for batch in batches:
-            for text in texts(batch):
-                ids += [known.words.get(t, -1) for t in tokens(text)]
-                ids.append(-1)  # no sequence crosses from one text into the next
-                if len(ids) > 4 * GATHERED:
+            for ids in batch.column("ids").to_pylist():
+                parts += ids, border
+                size += len(ids)
+                if size > 16 * GATHERED:
                     yield counted()
-                    ids.clear()
-        if ids:
+                    parts, size = [], 0
+        if parts:
             yield counted()
 
-    found = (docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = (encoded.select("ids").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= least).toPandas())
     return found["key"].to_numpy("i8"), found["n"].to_numpy("i8")
 
@@ -113,53 +144,62 @@ class Automaton:
     """States with arcs for the known continuations and one failure arc each.
 
     State 0 knows nothing of what came before. ``start`` has the log10 probability of each kept word on
-    its own; a rare word, with the id ``size``, adds only the backoff weights here.
+    its own; a rare word, with the id after the last one, adds only the backoff weights here.
     """
 
     def __init__(self, kept: Sequences, train_tokens: int, distinct: int):
         size, longest = kept.size, len(kept.counts)
-        self.words, self.size, self.span = kept.words, size, size + 1
-        self.start = np.log10((kept.counts[0] + 1) / (train_tokens + distinct + 1))
-        self.arcs = {w: (p, w + 1 if longest > 1 else 0) for w, p in enumerate(self.start.tolist())}
+        self.span = size + 1  # an arc is named by its state times the span plus its word
+        self.start = np.append(np.log10((kept.counts[0] + 1) / (train_tokens + distinct + 1)), 0.0)
+        arcs = {w: (p, w + 1 if longest > 1 else 0) for w, p in enumerate(self.start.tolist())}
+        arcs[size] = 0.0, 0
         first = np.cumsum([1, *map(len, kept.counts)]).tolist()  # state of the first sequence of each length
-        states = first[longest - 1] if longest > 1 else 1
-        self.fail, self.backoff = [0] * states, np.zeros(states)
+        states = first[longest - 1]
+        self.fail, self.weight = np.zeros(states, "i8"), np.zeros(states)
         for n, keys in enumerate(kept.keys, 1):
             begin, word = np.divmod(keys, size)
             logs = np.log10((kept.counts[n] - DISCOUNT) / kept.counts[n - 1][begin])
             given, lower = np.zeros(len(kept.counts[n - 1])), np.zeros(len(kept.counts[n - 1]))
-            for i, (b, w, p) in enumerate(zip(begin.tolist(), word.tolist(), logs.tolist())):
-                state = first[n - 1] + b
-                shorter_p, shorter = self.arcs[self.fail[state] * self.span + w]
-                target = shorter
+            back = self.fail[first[n - 1] + begin].tolist()
+            for i, (b, w, p, shorter) in enumerate(zip(begin.tolist(), word.tolist(), logs.tolist(), back)):
+                shorter_p, target = arcs[shorter * self.span + w]
                 if n + 1 < longest:
+                    self.fail[first[n] + i] = target
                     target = first[n] + i
-                    self.fail[target] = shorter
-                self.arcs[state * self.span + w] = p, target
+                arcs[(first[n - 1] + b) * self.span + w] = p, target
                 given[b] += 10**p
                 lower[b] += 10**shorter_p
-            rest = np.maximum(1 - given, 1e-12) / np.maximum(1 - lower, 1e-12)
-            self.backoff[first[n - 1]:first[n - 1] + len(rest)] = np.log10(rest)
-        self.steps: dict[int, tuple[float, int]] = {}
-
-    def _resolve(self, state: int, word: int) -> tuple[float, int]:
-        """Follow failure arcs until the word is known; remember the way."""
-        if len(self.steps) > REMEMBERED:
-            self.steps.clear()
-        here, weight = state, 0.0
-        while (arc := self.arcs.get(here * self.span + word)) is None and here:
-            weight += self.backoff[here]
-            here = self.fail[here]
-        p, target = arc or (0.0, 0)
-        self.steps[state * self.span + word] = step = float(weight + p), target
-        return step
-
-    def score(self, ids: list[int]) -> float:
-        total, state, steps, span = 0.0, 0, self.steps, self.span
-        for word in ids:
-            p, state = steps.get(state * span + word) or self._resolve(state, word)
-            total += p
-        return total
+            self.weight[first[n - 1]:first[n]] = np.log10(np.maximum(1 - given, 1e-12) / np.maximum(1 - lower, 1e-12))
+        arcs[2**62] = 0.0, 0  # so that every search in the sorted arcs finds a place
+        self.arcs = np.array(sorted(arcs), "i8")
+        self.logs, self.targets = (np.array(x) for x in zip(*map(arcs.get, self.arcs.tolist())))
+
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each text, without the rare words' own part.
+
+        All texts are read in step, one word of each at a time, the longest first so that those still
+        being read stay together.
+        """
+        sizes = np.array([len(t) for t in texts])
+        order = np.argsort(-sizes, kind="stable")
+        words, begin = np.concatenate(texts), (np.cumsum(sizes) - sizes)[order]
+        reading = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left").tolist()
+        total, state = np.zeros(len(texts)), np.zeros(len(texts), "i8")
+        for at, n in enumerate(reading):
+            word, here = words[begin[:n] + at], state[:n]
+            arc = np.searchsorted(self.arcs, here * self.span + word)
+            lost = np.flatnonzero(self.arcs[arc] != here * self.span + word)
+            while len(lost):
+                total[lost] += self.weight[here[lost]]
+                here[lost] = self.fail[here[lost]]
+                key = here[lost] * self.span + word[lost]
+                arc[lost] = np.searchsorted(self.arcs, key)
+                lost = lost[self.arcs[arc[lost]] != key]
+            total[:n] += self.logs[arc]
+            state[:n] = self.targets[arc]
+        out = np.empty(len(texts))
+        out[order] = total
+        return out
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: int = 3, share: float = 1e-6,
@@ -175,49 +215,34 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: i
     unknown token. Other columns are ignored. An empty table gives an empty one.
     """
     folder = work_dir(spark, "scoring")
-    train = docs.where(training).select(F.col(text).alias("text"))
-    counts = keep_as_table(spark, count_tokens(train), f"{folder}/counts")
+    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
+    counts = keep_as_table(spark, count_tokens(rows.where("train")), f"{folder}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(share * total, 1 + DISCOUNT)
     frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "token").toPandas()
     kept = Sequences(dict(zip(map(bytes, frequent["token"]), frequent["n"])))
+    encoded = keep_as_table(spark, encode(rows, kept.words), f"{folder}/encoded")
     for _ in range(1, order):
-        kept.add(*count_longer(train, kept, least))
+        kept.add(*count_longer(encoded.where("train"), kept, least))
     shared = spark.sparkContext.broadcast(Automaton(kept, total, distinct))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
-        find, unknown = model.words.get, model.size
-        start = np.append(model.start, 0.0)
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
-                out = []
-                for content in texts(batch):
-                    words = tokens(content)
-                    ids = [find(w, unknown) for w in words]
-                    rare = Counter([w for w, i in zip(words, ids) if i == unknown])
-                    out.append((len(ids), len(ids) - rare.total(), float(start[ids].sum()), model.score(ids), list(rare), list(rare.values())))
-                columns = list(zip(*out))
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(out)), pa.int64()), batch.column("doc"), *map(pa.array, columns, kinds)],
-                    names=["row", "doc", "n_tokens", "n_known", "base", "score", "rare", "times"])
-                row += len(out)
-
-    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    scored = rows.mapInArrow(score, f"row long, doc {rows.schema['doc'].dataType.simpleString()}, n_tokens long, n_known long, "
-                                    "base double, score double, rare array<binary>, times array<long>")
-    scored = keep_as_table(spark, scored, f"{folder}/scored")
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
+        model = shared.value
+        for batch in batches:
+            if batch.num_rows:
+                ids = [np.frombuffer(x, "i4") for x in batch.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "base": [float(model.start[x].sum()) for x in ids],
+                                                  "score": model.score(ids)})
+
+    scored = encoded.select("row", "ids").mapInArrow(score, "row long, base double, score double")
+    rare = (encoded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
             .select("row", F.col("r.rare").alias("token"), F.col("r.times").alias("times"))
             .join(counts, "token", "left"))
     alone = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
     rare = rare.groupBy("row").agg(F.sum(F.col("times") * alone).alias("more"),
-                                   F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"))
+                                   F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("new"))
     more = F.coalesce("more", F.lit(0.0))
-    return (scored.drop("rare", "times").join(rare, "row", "left")
-            .select(F.col("doc").alias(key), "n_tokens",
-                    (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+    return (encoded.select("row", "doc", "n_tokens").join(scored, "row").join(rare, "row", "left")
+            .select(F.col("doc").alias(key), "n_tokens", (F.col("n_tokens") - F.coalesce("new", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
                     (F.col("score") + more).alias("score")))
