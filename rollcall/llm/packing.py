@@ -9,9 +9,11 @@ border leaves a piece on either side; only the last sequence needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,63 +28,58 @@ from rollcall.sources.sinks import keep_as_table
 REMEMBERED_WORDS = 1_000_000
 
 
-class WordTokenizer:
-    """Ids of texts as little-endian unsigned 32-bit numbers, for tokenizers that drop white space.
+class WordIds(dict):
+    """Ids of words, four bytes each, for tokenizers that drop white space; a new word is tokenized when asked for.
 
-    Such a tokenizer gives a text the ids of its words one after another, so a word's ids are looked
-    up when it comes again. If it also ignores case and cuts off a last stop or comma, all such forms of
-    a word are tokenized once.
+    Such a tokenizer gives a text the ids of its words one after another. Most new words are letters alone,
+    perhaps before a stop or comma. If the tokenizer cleans letters one by one and cuts off the mark, as is
+    tried out at the start, such a word's ids come from the vocabulary's merges alone.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ids: dict[str, bytes] = {}
-        self.folds = self.direct = False
-        self._learn({"Word.", "word", ".", ","})
-        self.folds = self.ids["Word."] == self.ids["word"] + self.ids["."]
-        self.direct = self.folds and self._code("word") == self.ids["word"]
-
-    def _code(self, word: str) -> bytes:
-        """Ids from the vocabulary's merges alone, right for a word that needs no cleaning or splitting."""
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        others = []
-        for word in words:
-            if self.direct and word.isascii() and word.isalpha() and word.islower():
-                self.ids[word] = self._code(word)
-            else:
-                others.append(word)
-        for word, code in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.ids[word] = np.array(code.ids, "<u4").tobytes()
-
-    def _base(self, word: str) -> tuple[str, str]:
-        """The form that is tokenized for ``word``, and the mark that follows it."""
-        mark = word[-1] if word[-1] in ".," else ""
-        bare = word[:-1] if mark else word
-        if not (self.folds and bare.isalpha()):
-            return word, ""
-        return (bare.lower() if bare.isascii() else bare), mark
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.split() for text in texts]
-        known = self.ids
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            self._learn({".", ","})
-        new = {word: self._base(word) for word in set().union(*words).difference(known)}
-        self._learn({base for base, _ in new.values()}.difference(known))
-        for word, (base, mark) in new.items():
-            known[word] = known[base] + known[mark] if mark else known[base]
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+        self.letters: dict[str, str | None] = {}
+        self.direct = all(self._merged(word[:-1]) + self._whole(".") == self._whole(word) for word in ("Word.", "Élève."))
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _letter(self, letter: str) -> str | None:
+        """The letter as the vocabulary spells it; None if it is not one piece."""
+        if letter not in self.letters:
+            clean = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(clean) if self.tokenizer.pre_tokenizer else []
+            self.letters[letter] = pieces[0][0] if len(pieces) == 1 else None
+        return self.letters[letter]
+
+    def _merged(self, word: str) -> bytes:
+        letters = [self._letter(x) for x in word]
+        if None in letters:
+            return self._whole(word)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize("".join(letters))]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word[:-1] if word[-1] in ".," else word
+        if not (self.direct and bare.isalpha() and is_normalized("NFC", bare)):
+            ids = self._whole(word)
+        elif bare is not word:
+            ids = self[bare] + self[word[-1]]
+        else:
+            ids = self._merged(word)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+def _tokenizer(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int, text: str = "text") -> DataFrame:
@@ -96,12 +93,14 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, text: str = "text")
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, before = TaskContext.get().partitionId(), 0
+        task, before, known = TaskContext.get().partitionId(), 0, _tokenizer(shared.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 rows = whole.slice(start, 500)
                 texts = ["" if t is None else t for t in rows.column(text).to_pylist()]
-                ids = [x + end for x in _tokenizer(shared.value).encode(texts)]
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                ids = [known.encode(x) + end for x in texts]
                 sizes = np.array([len(x) // 4 for x in ids], "i8")
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
