@@ -25,7 +25,9 @@ BLANKS = " \t\n\x0b\f\r"
 def line_hash(line: Column, min_chars: int) -> Column:
     """128-bit hash of a line without outer white space and ASCII case; null for a short line."""
     bare = F.btrim(line, F.lit(BLANKS))
-    return F.when(F.char_length(bare) >= min_chars, F.md5(F.translate(bare, UPPER, LOWER).cast("binary")))
+    # For text in ASCII alone the quicker function does the same.
+    lower = F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+    return F.when(F.char_length(bare) >= min_chars, F.md5(lower.cast("binary")))
 
 
 class LineRuns:

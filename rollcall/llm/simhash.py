@@ -26,7 +26,7 @@ HASH_SEED = 42
 #: Fingerprints of one block; two blocks are compared in one step.
 BLOCK = 16_384
 #: Members of a group on each level of a block, upper level first.
-GROUPS = (128, 8, 1)
+GROUPS = (256, 16, 1)
 #: Pairs of groups held in memory at once.
 AT_ONCE = 2_000_000
 
@@ -78,32 +78,35 @@ def shared_bits(prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def near_pairs(a: np.ndarray, b: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places (i, j) with a[i] and b[j] at most ``distance`` bits apart, for Gray-sorted a and b."""
-    levels = [(size, *shared_bits(a, size), *shared_bits(b, size)) for size in GROUPS]
-
-    def down(level: int, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        size, mask_a, bits_a, mask_b, bits_b = levels[level]
-        apart = np.bitwise_count((bits_a[i] ^ bits_b[j]) & mask_a[i] & mask_b[j])
-        close = apart <= distance
-        i, j = i[close], j[close]
-        if level + 1 == len(levels):
-            if len(i):
-                yield i, j
-            return
-        fan = size // levels[level + 1][0]
-        step = max(1, AT_ONCE // fan**2)
-        inner_i, inner_j = (x.ravel() for x in np.divmod(np.arange(fan * fan), fan))
-        n_a, n_b = len(levels[level + 1][1]), len(levels[level + 1][3])
+    def levels(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        # Filled up to whole groups with the last fingerprint; what is found there is left out below.
+        full = np.append(prints, np.repeat(prints[-1:], -len(prints) % GROUPS[0]))
+        return [shared_bits(full, size) for size in GROUPS]
+
+    levels_a, levels_b = levels(a), levels(b)
+
+    def down(level: int, i: np.ndarray, j: np.ndarray, fan_a: int, fan_b: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Compare the members of group i with those of group j, for many pairs of groups."""
+        (mask_a, bits_a), (mask_b, bits_b) = ([x.reshape(-1, fan) for x in side[level]]
+                                              for side, fan in ((levels_a, fan_a), (levels_b, fan_b)))
+        step = max(1, AT_ONCE // (fan_a * fan_b))
         for part in range(0, len(i), step):
-            next_i = (i[part:part + step, None] * fan + inner_i).ravel()
-            next_j = (j[part:part + step, None] * fan + inner_j).ravel()
-            there = (next_i < n_a) & (next_j < n_b)
-            yield from down(level + 1, next_i[there], next_j[there])
-
-    n_a, n_b = len(levels[0][1]), len(levels[0][3])
-    rows = max(1, AT_ONCE // n_b)
-    for part in range(0, n_a, rows):
-        i, j = np.divmod(np.arange(part * n_b, min(part + rows, n_a) * n_b), n_b)
-        yield from down(0, i, j)
+            here_i, here_j = i[part:part + step], j[part:part + step]
+            apart = bits_a[here_i][:, :, None] ^ bits_b[here_j][:, None]
+            if GROUPS[level] > 1:
+                apart &= mask_a[here_i][:, :, None]
+                apart &= mask_b[here_j][:, None]
+            pair, member = np.divmod(np.flatnonzero(np.bitwise_count(apart) <= distance), fan_a * fan_b)
+            next_i, next_j = here_i[pair] * fan_a + member // fan_b, here_j[pair] * fan_b + member % fan_b
+            if level + 1 < len(GROUPS):
+                fan = GROUPS[level] // GROUPS[level + 1]
+                yield from down(level + 1, next_i, next_j, fan, fan)
+            elif len(next_i):
+                there = (next_i < len(a)) & (next_j < len(b))
+                yield next_i[there], next_j[there]
+
+    top = np.zeros(1, "i8")
+    yield from down(0, top, top, len(levels_a[0][0]), len(levels_b[0][0]))
 
 
 def joined(nodes: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -186,7 +189,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, dist
     sides = [blocks.select(F.col("block").alias(x), F.col("prints").alias(f"prints_{x}"), F.col("docs").alias(f"docs_{x}"))
              for x in "ab"]
     links = (spark.createDataFrame(pairs, "a long, b long").join(sides[0], "a").join(sides[1], "b")
-             .repartition(len(pairs) // 8 + 1).mapInArrow(_links(distance), "a long, b long"))
+             .repartition(min(len(pairs), len(pairs) // 8 + 64) or 1).mapInArrow(_links(distance), "a long, b long"))
     groups = connected_components(spark, links, folder).toDF("doc", "component")
     labels = (first.join(groups, "doc", "left")
               .select("print", F.coalesce("component", "doc").alias("component")))
