@@ -21,8 +21,8 @@ def _col(c) -> Column:
 
 
 def bucketize(c, bounds=DEFAULT_BOUNDS, labels=DEFAULT_LABELS) -> Column:
-    """Label a number by range: equal to ``bounds[0]``, then each ``(bounds[i], bounds[i+1]]``,
-    then above the last bound. Values below the first bound, and NULL, give NULL.
+    """Label a number by range: equal to ``bounds[0]``, then up to but not including each next
+    bound, then from the last bound on. Values below the first bound, and NULL, give NULL.
 
     ``labels`` has one more entry than ``bounds``.
     """
@@ -32,8 +32,8 @@ def bucketize(c, bounds=DEFAULT_BOUNDS, labels=DEFAULT_LABELS) -> Column:
     expr = F.when(v < F.lit(bounds[0]), F.lit(None).cast("string")) \
         .when(v == F.lit(bounds[0]), F.lit(labels[0]))
     for hi, label in zip(bounds[1:], labels[1:]):
-        expr = expr.when(v <= F.lit(hi), F.lit(label))
-    return expr.when(v > F.lit(bounds[-1]), F.lit(labels[-1]))
+        expr = expr.when(v < F.lit(hi), F.lit(label))
+    return expr.when(v >= F.lit(bounds[-1]), F.lit(labels[-1]))
 
 
 def first_available(*cols) -> Column:
@@ -85,6 +85,8 @@ TIMESTAMP_FORMATS = [
     (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
     (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}(:\d{2})?$", "dd/MM/yyyy HH:mm[:ss]"),
     (r"^\d{2}/\d{2}/\d{4}$", "dd/MM/yyyy"),
+    (r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}(:\d{2})?$", "dd-MM-yyyy HH:mm[:ss]"),
+    (r"^\d{2}-\d{2}-\d{4}$", "dd-MM-yyyy"),
 ]
 
 

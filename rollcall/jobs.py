@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from rollcall.plans import audits, coverage, dashboards, delivery, forms, migration, staging
 from rollcall.plans.entities import Ops
 from rollcall.session import create_session, work_dir
-from rollcall.sources import export_csv, keep_as_table, scan_source, write_snapshot
+from rollcall.sources import export_csv, keep_as_table, scan_source, table_path, write_snapshot
 from rollcall.streaming import forms_ingest
 
 # Default run date of the reports (no job reads the clock).
@@ -129,8 +129,8 @@ def forms_stream_ingest(spark, root, work: str | None = None,
                         max_files_per_trigger: int | None = None):
     """Ingest the attendance forms of ``root`` as a stream; return the upserted table."""
     work = work or work_dir(spark, "forms-stream")
-    return forms_ingest.ingest_available(spark, root, work, "attendance_forms.parquet",
-                                         max_files_per_trigger)
+    return forms_ingest.ingest_available(spark, table_path(root, "attendance_forms"), work,
+                                         max_files_per_trigger=max_files_per_trigger)
 
 
 # -- delivery facts ----------------------------------------------------------------
@@ -167,13 +167,13 @@ def volunteer_session_marks(spark, root, as_of=AS_OF, ops: Ops | None = None):
     return delivery.volunteer_session_marks(ops, subs, as_of)
 
 
-def cancellations(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP,
+def cancellations(spark, root, as_of=AS_OF, cap: int | None = None,
                   ops: Ops | None = None):
     """Per scheduled class and year, session dates lost to holidays."""
     return delivery.cancellations(_ops(spark, root, ops), as_of, cap)
 
 
-def cancellation_reasons(spark, root, as_of=AS_OF, cap: int = delivery.CANCELLATION_CAP,
+def cancellation_reasons(spark, root, as_of=AS_OF, cap: int | None = None,
                          ops: Ops | None = None):
     """Cancelled session dates per school, year and reason."""
     return delivery.cancellation_reasons(_ops(spark, root, ops), as_of, cap)

@@ -35,16 +35,15 @@ def dedup_latest(df: DataFrame, keys: list, order: list | None = None,
         if nulls_win:
             sort_fields.append(e.isNull().alias(f"_n{i}"))
         sort_fields.append(e.alias(f"_o{i}"))
-    # Remaining ties are broken by every orderable column (maps cannot be compared).
-    fields = df.schema.fields
-    if any("map<" in f.dataType.simpleString() for f in fields):
-        ties = F.struct(*[F.col(f.name) for f in fields
-                          if "map<" not in f.dataType.simpleString()])
-    else:
-        ties = F.expr("struct(*)")
-    key_cols = [_expr(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    best = F.max_by(F.expr("struct(*)"), F.struct(*sort_fields, ties.alias("_tie")))
-    return df.groupBy(*key_cols).agg(best.alias("_best")).select("_best.*")
+    # Remaining ties are broken by every orderable column. Maps cannot be compared; without one, the
+    # columns compared are the row itself, which is then carried once.
+    comparable = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    row = F.struct(*[F.col(f"`{c}`") for c in comparable]).alias("_row")
+    keyed = df.groupBy(*[_expr(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    if len(comparable) == len(df.columns):
+        return keyed.agg(F.max(F.struct(*sort_fields, row)).alias("_best")).select("_best._row.*")
+    best = F.max_by(F.expr("struct(*)"), F.struct(*sort_fields, row))
+    return keyed.agg(best.alias("_best")).select("_best.*")
 
 
 def flag_single_latest(df: DataFrame, order: list, flag: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Facts:
     """
 
     def __init__(self, ops: Ops, as_of, work: str | None = None,
-                 cap: int = d.CANCELLATION_CAP):
+                 cap: int | None = None):
         self.ops = ops
         self.as_of = as_of
         self.cap = cap

@@ -26,9 +26,6 @@ from rollcall.operators import (agg_string, blackout_dates, dedup_latest, expand
                                 join_nearest_date)
 from rollcall.plans.entities import Ops, live
 
-# Cancellations look at most this many weekly dates per class and year.
-CANCELLATION_CAP = 53
-
 
 def _years(ops: Ops) -> DataFrame:
     """Academic years with sessions start (15 July Y1) and year end (30 April Y2)."""
@@ -150,10 +147,11 @@ def _cancelled_dates(ops: Ops, dates: DataFrame) -> DataFrame:
                           within=_session_span(ops))
 
 
-def cancellations(ops: Ops, as_of, cap: int = CANCELLATION_CAP,
+def cancellations(ops: Ops, as_of, cap: int | None = None,
                   base: DataFrame | None = None) -> DataFrame:
     """Per staffed scheduled class and year: session dates lost to holidays, with reasons.
 
+    Classes without any session date have no row. ``cap`` limits the dates looked at per class.
     ``base`` is the class base when the caller has already built it.
     """
     base = class_base(ops) if base is None else base
@@ -161,13 +159,15 @@ def cancellations(ops: Ops, as_of, cap: int = CANCELLATION_CAP,
     hit = _cancelled_dates(ops, dates)
     per_class = hit.groupBy("scheduled_class_id", "academic_year_id").agg(
         F.count("*").alias("_n"), agg_string("reason").alias("reasons"))
-    out = base.join(per_class, ["scheduled_class_id", "academic_year_id"], "left")
+    last = F.least(F.col("class_end_day"), _effective_end(as_of))
+    dated = base.where(count_recurrences(F.col("sessions_start"), last, F.col("dow")) > 0)
+    out = dated.join(per_class, ["scheduled_class_id", "academic_year_id"], "left")
     return out.select("scheduled_class_id", "academic_year_id", "school_id",
                       F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("cancelled"),
                       "reasons")
 
 
-def cancellation_reasons(ops: Ops, as_of, cap: int = CANCELLATION_CAP) -> DataFrame:
+def cancellation_reasons(ops: Ops, as_of, cap: int | None = None) -> DataFrame:
     """Cancelled session dates counted per school, year and holiday reason (NULL is a group)."""
     hit = _cancelled_dates(ops, _session_dates(ops, as_of, cap))
     return (hit.groupBy("school_id", "academic_year_id", "reason")
@@ -232,7 +232,7 @@ def _held_per_class(vol_by_date: DataFrame) -> DataFrame:
 
 
 def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
-                     cap: int = CANCELLATION_CAP, base: DataFrame | None = None,
+                     cap: int | None = None, base: DataFrame | None = None,
                      cancelled: DataFrame | None = None) -> DataFrame:
     """Per school-year: planned, happened, original, substitute, cancelled and absent sessions.
 
@@ -270,7 +270,7 @@ def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
 
 
 def volunteer_consistency(ops: Ops, vol_by_date: DataFrame, as_of,
-                          cap: int = CANCELLATION_CAP, allocations: DataFrame | None = None,
+                          cap: int | None = None, allocations: DataFrame | None = None,
                           cancelled: DataFrame | None = None) -> DataFrame:
     """Per volunteer, school and year: original sessions over expected-less-cancelled.
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rollcall.functions import blank_to_null, text_flag
 from rollcall.operators import dedup_latest, issue_list
-from rollcall.sources import spread
 
 CHILD = "childAttendance"
 VOLUNTEER = "volunteerAttendance"
@@ -79,11 +78,11 @@ def parse_forms(raw: DataFrame) -> DataFrame:
 
     Columns: form_id, collection, the four tag ids, attendance_text, attended,
     weekday, week, start_text, session_start, entry_started, entry_updated,
-    feedback, answers, bad_json and the load time. Documents landed in fewer
-    splits than the cluster has cores are spread over the cores first.
+    feedback, answers, bad_json and the load time. Documents are
+    parsed where their file is scanned, so the file layout sets the parallelism.
     """
     coll = F.col("collection")
-    parsed = spread(raw).select(
+    parsed = raw.select(
         F.col("id").alias("form_id"), coll, F.col("_airbyte_extracted_at"),
         F.from_json("main", main_schema(), _OPTS).alias("m"),
         F.from_json("tags", tags_schema(), _OPTS).alias("t"))

@@ -1 +1 @@
-SELECT school_id, academic_year_id, reason, count(*) AS cancelled FROM cal_hits WHERE k < 53 GROUP BY ALL
+SELECT school_id, academic_year_id, reason, count(*) AS cancelled FROM cal_hits GROUP BY ALL

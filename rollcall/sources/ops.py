@@ -35,17 +35,3 @@ def stage_table(df: DataFrame, columns: list[tuple[str, str, str]],
     if deleted_flag is not None:
         df = df.where(~F.coalesce(F.col(deleted_flag), F.lit(False)))
     return df.select(*[F.col(src).cast(typ).alias(dst) for src, dst, typ in columns])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its scan yields fewer partitions than that.
-
-    Heavy per-row work (parsing JSON documents) runs one task per input split; a feed landed
-    as a few large files would otherwise keep most cores idle. A feed already split at least
-    that finely (the normal case at scale, with many files) is returned unchanged, with no
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

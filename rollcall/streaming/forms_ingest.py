@@ -13,8 +13,8 @@ after a failure replaces its earlier output instead of duplicating it; the
 checkpoint records which input files each batch consumed, so a restart
 neither skips nor repeats input.
 
-The current table is read with upsert semantics: per ``form_id`` the row
-from the latest batch wins (merge on read). ``compact`` materialises that
+The current table is read with upsert semantics: per ``form_id`` the copy
+loaded last wins, in whatever order the copies arrived (merge on read). ``compact`` materialises that
 view as a new snapshot when the log of batches grows long.
 """
 
@@ -35,6 +35,7 @@ SUBMISSION_COLUMNS = ["form_id", "collection", "child_id", "volunteer_id", "scho
                       "scheduled_class_id", "attended", "week", "session_start", "entry_updated"]
 
 BATCH = "batch_id"
+LOADED = "_airbyte_extracted_at"
 
 
 def parse_batch(raw: DataFrame) -> DataFrame:
@@ -51,10 +52,11 @@ def clean_batch(raw: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFr
     parsed = parse_batch(raw) if parsed is None else parsed
     child = forms.child_rows(parsed)
     vol = forms.volunteer_rows(parsed).withColumn("child_id", F.lit(None).cast("long"))
-    clean = child.unionByName(vol).select(*SUBMISSION_COLUMNS, "_airbyte_extracted_at")
-    clean = dedup_latest(clean, ["form_id"], ["_airbyte_extracted_at"]).drop("_airbyte_extracted_at")
-    bad = forms.quarantine(dedup_latest(parsed, ["form_id"], ["_airbyte_extracted_at"]))
-    return clean, bad
+    clean = child.unionByName(vol).select(*SUBMISSION_COLUMNS, LOADED)
+    clean = dedup_latest(clean, ["form_id"], [LOADED])
+    latest = dedup_latest(parsed, ["form_id"], [LOADED])
+    loaded = latest.select("form_id", LOADED)
+    return clean, forms.quarantine(latest).join(loaded, "form_id")
 
 
 def _writer(target: str, quarantine: str):
@@ -77,6 +79,7 @@ def start_forms_ingest(spark: SparkSession, landing: str, target: str, quarantin
                        available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream from ``landing`` into ``target`` and ``quarantine``.
 
+    ``landing`` is a folder of Parquet files, or a single file.
     ``available_now`` processes everything present and stops (a scheduled
     incremental run); otherwise the query keeps polling for new files.
     """
@@ -84,7 +87,8 @@ def start_forms_ingest(spark: SparkSession, landing: str, target: str, quarantin
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    # As a pattern for its last letter, the path may name a folder or a file.
+    stream = reader.parquet(f"{landing[:-1]}[{landing[-1]}]")
     writer = (stream.writeStream.foreachBatch(_writer(target, quarantine))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -93,16 +97,16 @@ def start_forms_ingest(spark: SparkSession, landing: str, target: str, quarantin
 
 
 def read_current(spark: SparkSession, target: str, columns=None) -> DataFrame:
-    """The upserted table: per id, the row written by the latest batch."""
+    """The upserted table: per id, the copy loaded last; ties as in the batch jobs."""
     cols = columns or SUBMISSION_COLUMNS
-    log = spark.read.parquet(target)
-    return dedup_latest(log, ["form_id"], [BATCH]).select(*cols)
+    log = spark.read.parquet(target).drop(BATCH)
+    return dedup_latest(log, ["form_id"], [LOADED]).select(*cols)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Quarantined documents, latest batch per id."""
     log = spark.read.parquet(quarantine)
-    return dedup_latest(log, ["form_id"], [BATCH]).select("form_id", "collection", "reasons",
+    return dedup_latest(log, ["form_id"], [LOADED, BATCH]).select("form_id", "collection", "reasons",
                                                           "n_reasons")
 
 

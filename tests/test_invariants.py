@@ -23,9 +23,7 @@ def test_session_calendar_marks_what_cancellations_count(spark, small_dir):
         "scheduled_class_id", "academic_year_id").agg(F.count("*").alias("n")).collect()}
     canc = {(r.scheduled_class_id, r.academic_year_id): r.cancelled
             for r in jobs.cancellations(spark, small_dir).collect() if r.cancelled}
-    # The calendar is uncapped; cancellations stop at 53 weekly dates per class and year.
-    assert set(canc) <= set(per_class)
-    assert all(canc[k] <= per_class[k] for k in canc)
+    assert canc == per_class
 
 
 def test_dashboard_band_counts_equal_consistency_rows(spark, small_dir, tmp_path):

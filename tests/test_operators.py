@@ -200,16 +200,6 @@ def test_blackout_dates_clipped_window_gives_same_hits(spark):
                                 (1, 10, dt.date(2025, 4, 30), "Typo end")]
 
 
-def test_spread_only_splits_under_partitioned_input(spark):
-    from rollcall.sources import spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
-
-
 def test_safe_pct_rounds_once_at_five_places(spark):
     # 4 of 88 is 4.5454545..%, 90 of 98 is 91.8367346..%: rounding the quotient to six places
     # first would give 4.54546 and 91.83674.

@@ -11,6 +11,7 @@ import contextlib
 import glob
 import io
 import os
+import time
 import shutil
 
 import pytest
@@ -191,3 +192,17 @@ def test_pilot_scorecard_exports_csv_with_header(spark, small_dir, tmp_path):
     csv = spark.read.option("header", True).csv(os.path.join(out, "pilot_scorecard_csv"))
     assert csv.columns == table.columns
     assert csv.count() == table.count()
+
+
+def test_stream_reads_a_folder_and_keeps_the_copy_loaded_last(spark, odd_dir, tmp_path):
+    """The newer copies arrive first, as part files of one table; older ones must not replace them."""
+    rows = spark.read.parquet(os.path.join(odd_dir, "attendance_forms.parquet")).coalesce(1)
+    loaded = F.col("_airbyte_extracted_at").cast("double")
+    newer = loaded >= rows.agg(F.avg(loaded)).first()[0]
+    table = str(tmp_path / "attendance_forms.parquet")
+    for part in (rows.where(newer), rows.where(~newer)):
+        part.write.mode("append").parquet(table)
+        time.sleep(1)  # the stream takes files in the order of their times
+    streamed = jobs.forms_stream_ingest(spark, str(tmp_path), max_files_per_trigger=1)
+    whole = jobs.forms_stream_ingest(spark, odd_dir)
+    assert streamed.exceptAll(whole).isEmpty() and whole.exceptAll(streamed).isEmpty() and not whole.isEmpty()

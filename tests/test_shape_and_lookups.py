@@ -63,11 +63,13 @@ def test_inline_values_joins_small_lookup(spark):
 def test_ts_multi_format(spark):
     df = spark.createDataFrame([("2024-03-04T10:20:30",), ("2024-03-04 10:20:30.123Z",),
                                 ("2024-03-04",), ("04/03/2024 10:20",), ("04/03/2024",),
+                                ("04-03-2024 10:20",), ("04-03-2024",),
                                 ("31/02/2024",), ("March 4",), (None,)], "s string")
     got = [r.t for r in df.select(ts_multi_format("s").alias("t")).collect()]
     assert got == [dt.datetime(2024, 3, 4, 10, 20, 30), dt.datetime(2024, 3, 4, 10, 20, 30),
                    dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 4, 10, 20),
-                   dt.datetime(2024, 3, 4), None, None, None]
+                   dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 4, 10, 20), dt.datetime(2024, 3, 4),
+                   None, None, None]
 
 
 def test_join_with_fallback_uses_fallback_only_without_id(spark):

@@ -22,7 +22,7 @@ def test_bucketize_default_ranges(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 0.5, 1.0, 1.5, 3.0, 4.9, 5.0, 5.1, -1.0, None]],
                                "v double")
     got = [r.b for r in df.select(bucketize("v").alias("b")).collect()]
-    assert got == ["0", "0-1", "0-1", "1-2", "2-3", "3-5", "3-5", "5+", None, None]
+    assert got == ["0", "0-1", "1-2", "1-2", "3-5", "3-5", "5+", "5+", None, None]
 
 
 def test_first_available_and_to_flag(spark):
