@@ -6,6 +6,7 @@ into character n-grams, longest first; each place falls back to shorter n-grams
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +20,11 @@ from rollcall.sources.sinks import keep_as_table
 UNKNOWN = "und"
 #: Letters of an n-gram at most.
 LONGEST = 4
-#: Weight of one step to a shorter n-gram, in log10.
-BACKOFF = np.log10(0.4)
-#: Words whose scores a worker remembers; it only saves time.
-REMEMBERED_WORDS = 500_000
-SPACES = r"[\s\p{Punct}\p{N}]+"
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams.
+    """Log frequencies per language of words and of character n-grams, as rows of one table.
 
     ``languages`` fixes the order of the scores. ``words`` and ``grams`` map a text to its counts per
     language; n-grams of a word include its borders, written as blanks.
@@ -35,45 +32,42 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
         self.languages = languages
-        self.words = self._logs(words)
-        self.grams = {}
-        for n in range(1, LONGEST + 1):
-            self.grams |= self._logs({g: c for g, c in grams.items() if len(g) == n})
-        self.nothing = np.zeros(len(languages))
-        self.seen: dict[str, np.ndarray] = {}
-
-    def _logs(self, counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not counts:
-            return {}
-        table = np.array(list(counts.values()), "f8")
-        return dict(zip(counts, np.log10((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))))
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """The word's log frequency in each language, or the mean over its n-grams."""
-        if (known := self.words.get(word)) is not None:
-            return known
-        framed, found = f" {word} ", []
+        self.words, self.grams, parts = {}, {}, [np.zeros((0, len(languages)))]
+        groups = [(self.words, words)]
+        groups += [(self.grams, {g: c for g, c in grams.items() if len(g) == n}) for n in range(1, LONGEST + 1)]
+        for place, counts in groups:
+            if counts:
+                place.update(zip(counts, range(sum(map(len, parts)), sum(map(len, parts)) + len(counts))))
+                table = np.array(list(counts.values()), "f8")
+                parts.append(np.log10((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table))))
+        self.logs = np.concatenate(parts)
+
+    def parts(self, word: str) -> list[int]:
+        """Rows of the longest known n-gram at each place of an unknown word."""
+        framed, known, found = f" {word} ", self.grams.get, []
         for at in range(len(framed) - 1):
-            for n in range(min(LONGEST, len(framed) - at), 0, -1):
-                if (known := self.grams.get(framed[at:at + n])) is not None:
-                    found.append(known + BACKOFF * (LONGEST - n))
+            for end in range(min(at + LONGEST, len(framed)), at, -1):
+                if (row := known(framed[at:end])) is not None:
+                    found.append(row)
                     break
-        return np.mean(found, axis=0) if found else self.nothing
+        return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language of a whole text and its share of the probability."""
+        """The most likely language of a whole text and its share of the probability.
+
+        A known word counts with its log frequency, an unknown one with the mean over its n-grams.
+        """
         if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        total, seen = np.zeros(len(self.languages)), self.seen
-        if len(seen) > REMEMBERED_WORDS:
-            seen.clear()
-        scores = []
-        for word in text.lower().split():
-            if (score := seen.get(word)) is None:
-                bare = "".join(c if c.isalpha() else " " for c in word).split()
-                score = seen[word] = np.sum([self.word_scores(w) for w in bare], axis=0) if bare else self.nothing
-            scores.append(score)
-        total = np.sum(scores, axis=0)
+        known, rows, weights = self.words.get, [], []
+        for word in LETTERS.findall(text.lower()):
+            if (row := known(word)) is not None:
+                rows.append(row)
+                weights.append(1.0)
+            elif found := self.parts(word):
+                rows += found
+                weights += [1 / len(found)] * len(found)
+        total = np.array(weights) @ self.logs[np.array(rows, "i8")]
         share = 10.0 ** (total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(share[best] / share.sum())
