@@ -25,7 +25,7 @@ from rollcall.session import work_dir
 from rollcall.sources.sinks import keep_as_table
 
 #: Words whose ids a worker remembers. It only saves time: words beyond it are tokenized again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordIds(dict):
