@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,11 @@ class LanguageModel:
         """Rows of the longest known n-gram at each place of an unknown word."""
         framed, known, found = f" {word} ", self.grams.get, []
         for at in range(len(framed) - 1):
-            for end in range(min(at + LONGEST, len(framed)), at, -1):
-                if (row := known(framed[at:end])) is not None:
-                    found.append(row)
-                    break
+            gram = framed[at:at + LONGEST]
+            while gram and (row := known(gram)) is None:
+                gram = gram[:-1]
+            if gram:
+                found.append(row)
         return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -59,15 +61,16 @@ class LanguageModel:
         """
         if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        known, rows, weights = self.words.get, [], []
-        for word in LETTERS.findall(text.lower()):
-            if (row := known(word)) is not None:
-                rows.append(row)
-                weights.append(1.0)
-            elif found := self.parts(word):
-                rows += found
+        words = LETTERS.findall(text.lower())
+        rows = np.fromiter(map(self.words.get, words, repeat(-1)), "i8", len(words))
+        total = self.logs[rows[rows >= 0]].sum(axis=0)
+        guessed, weights = [], []
+        for at in np.flatnonzero(rows < 0).tolist():
+            if found := self.parts(words[at]):
+                guessed += found
                 weights += [1 / len(found)] * len(found)
-        total = np.array(weights) @ self.logs[np.array(rows, "i8")]
+        if guessed:
+            total = total + np.array(weights) @ self.logs[guessed]
         share = 10.0 ** (total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(share[best] / share.sum())
