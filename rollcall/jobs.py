@@ -25,7 +25,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.plans import audits, coverage, dashboards, delivery, forms, migration, staging
+from rollcall.plans import (audits, chapters, coverage, dashboards, delivery, forms, migration,
+                            partners, staging)
 from rollcall.plans.entities import Ops
 from rollcall.session import create_session, work_dir
 from rollcall.sources import export_csv, keep_as_table, scan_source, table_path, write_snapshot
@@ -39,6 +40,10 @@ FRESHNESS_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 RANK_START, RANK_END = dt.date(2025, 7, 15), dt.date(2026, 4, 30)
 # Default year label of the volunteers-in-school roster.
 YEAR_LABEL = "2025-2026"
+# Default programme year of new recruits, and the one before it.
+RECRUIT_YEARS = "2026-2027", "2025-2026"
+# Default first day of the donations report, and the sum a fundraiser should reach.
+DONATIONS_SINCE, MILESTONE = dt.date(2025, 4, 1), 500
 
 
 def _ops(spark, root, ops: Ops | None = None) -> Ops:
@@ -432,6 +437,94 @@ def migrate_school_years(spark, root, ops: Ops | None = None):
     return migration.migrate_school_years(_ops(spark, root, ops))
 
 
+# -- partner relations, chapters and donations ----------------------------------------
+
+def crm_entities(spark, root, ops: Ops | None = None):
+    """Latest CRM cities, states, partners, contacts, agreements and MOUs."""
+    return partners.crm_entities(_ops(spark, root, ops))
+
+
+def active_partners(spark, root, ops: Ops | None = None):
+    """Live partners with a converted agreement and their organiser."""
+    return partners.active_partners(_ops(spark, root, ops))
+
+
+def partner_mou_status(spark, root, ops: Ops | None = None):
+    """Live partners with their newest agreement and MOU."""
+    return partners.partner_mou_status(_ops(spark, root, ops))
+
+
+def partner_master(spark, root, ops: Ops | None = None):
+    """Live partners with organiser, contact, meeting, MOU, agreement and last change."""
+    return partners.partner_master(_ops(spark, root, ops))
+
+
+def agreement_funnel(spark, root, ops: Ops | None = None):
+    """Live agreements with the days until they were dropped."""
+    return partners.agreement_funnel(_ops(spark, root, ops))
+
+
+def meeting_follow_ups(spark, root, ops: Ops | None = None):
+    """Partner meetings and their follow-ups."""
+    return partners.meeting_follow_ups(_ops(spark, root, ops))
+
+
+def school_reconciliation(spark, root, ops: Ops | None = None):
+    """Converted CRM partners against live ops schools."""
+    return partners.school_reconciliation(_ops(spark, root, ops))
+
+
+def policy_status(spark, root, ops: Ops | None = None):
+    """Whether each user's latest application accepts both policies."""
+    return partners.policy_status(_ops(spark, root, ops))
+
+
+def event_attendance(spark, root, ops: Ops | None = None):
+    """Applications to events and whether the person came."""
+    return partners.event_attendance(_ops(spark, root, ops))
+
+
+def paid_donations(spark, root, since=DONATIONS_SINCE, ops: Ops | None = None):
+    """Paid donations since a date, one per subscription."""
+    return partners.paid_donations(_ops(spark, root, ops), since)
+
+
+def fundraising_summary(spark, root, milestone=MILESTONE, ops: Ops | None = None):
+    """What each fundraiser has raised."""
+    return partners.fundraising_summary(_ops(spark, root, ops), milestone)
+
+
+def validated_mapping(spark, root, ops: Ops | None = None):
+    """Every row of the chapter sheet with the checks it fails."""
+    return chapters.validated_mapping(_ops(spark, root, ops))
+
+
+def chapter_feeds(spark, root, ops: Ops | None = None):
+    """One active sheet row per chapter that the CRM knows."""
+    return chapters.chapter_feeds(_ops(spark, root, ops))
+
+
+def chapter_mapping_dimension(spark, root, ops: Ops | None = None):
+    """Live schools with their best sheet row and city lead."""
+    return chapters.chapter_mapping_dimension(_ops(spark, root, ops))
+
+
+def migrate_removals(spark, root, ops: Ops | None = None):
+    """Child removals for the new application."""
+    return migration.migrate_removals(_ops(spark, root, ops))
+
+
+def migrate_school_volunteers(spark, root, years=RECRUIT_YEARS, ops: Ops | None = None):
+    """Recruits for the new application, with recovered schools and school-years."""
+    return migration.migrate_school_volunteers(_ops(spark, root, ops), *years)
+
+
+def roster_attendance(spark, root, ops: Ops | None = None):
+    """Every held session by every child placed on its class, marked or not."""
+    ops = _ops(spark, root, ops)
+    return delivery.roster_attendance(ops, child_attendance_by_date(spark, root, ops))
+
+
 JOBS = {name: fn for name, fn in list(globals().items())
         if callable(fn) and getattr(fn, "__module__", None) == __name__
         and not name.startswith("_") and name != "main"}

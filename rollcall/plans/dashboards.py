@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import week_start
 from rollcall.functions.dates import as_date
 from rollcall.functions.numbers import BANDS
-from rollcall.operators import rank_top_k, unpivot_metrics
+from rollcall.operators import dedup_latest, rank_top_k, unpivot_metrics
 from rollcall.operators.calendar import range_days
 from rollcall.plans import delivery as d
 from rollcall.plans import forms
@@ -198,10 +198,14 @@ def weekly_attendance_counts(subs: DataFrame) -> DataFrame:
 
 
 def late_submissions(subs: DataFrame, min_days: int = 7) -> DataFrame:
-    """Submissions entered ``min_days`` or more after their session start."""
+    """Submissions entered ``min_days`` or more after their session start, one row per document id.
+
+    An id used by a child and a volunteer document gives the row that was updated last.
+    """
     delay = F.datediff(F.to_date("entry_updated"), F.to_date("session_start"))
-    return subs.select("form_id", "collection", "school_id", delay.alias("delay_days")) \
-        .where(F.col("delay_days") >= min_days)
+    late = subs.select("form_id", "collection", "school_id", delay.alias("delay_days"),
+                       "entry_updated").where(F.col("delay_days") >= min_days)
+    return dedup_latest(late, ["form_id"], ["entry_updated", "collection"]).drop("entry_updated")
 
 
 def resubmitted_entries(child_subs: DataFrame) -> DataFrame:

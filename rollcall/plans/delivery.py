@@ -222,13 +222,19 @@ def child_attendance_by_date(ops: Ops, child_subs: DataFrame) -> DataFrame:
                       "academic_year_id", "attended")
 
 
-def _held_per_class(vol_by_date: DataFrame) -> DataFrame:
-    """Per class: distinct session dates with a volunteer submission, original and substitute."""
-    d = F.col("session_day")
-    return vol_by_date.groupBy("scheduled_class_id").agg(
-        F.count_distinct(d).alias("happened"),
-        F.count_distinct(F.when(is_false("is_substitute"), d)).alias("original"),
-        F.count_distinct(F.when(is_true("is_substitute"), d)).alias("substitute"))
+def _held_per_school(vol_by_date: DataFrame) -> DataFrame:
+    """Per school and year: classes' session dates with a volunteer submission, original and substitute.
+
+    Grouped by session first, so a school with very many submissions is counted in many tasks.
+    """
+    keys = ["school_id", "academic_year_id"]
+    dated = vol_by_date.where(F.col("scheduled_class_id").isNotNull() & F.col("session_day").isNotNull())
+    sessions = dated.groupBy(*keys, "scheduled_class_id", "session_day").agg(
+        F.bool_or(is_false("is_substitute")).alias("_original"),
+        F.bool_or(is_true("is_substitute")).alias("_substitute"))
+    return sessions.groupBy(*keys).agg(
+        F.count("*").alias("happened"), F.count_if("_original").alias("original"),
+        F.count_if("_substitute").alias("substitute"))
 
 
 def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
@@ -238,7 +244,8 @@ def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
 
     Planned sessions are counted arithmetically (no row expansion) from
     sessions start to the class end, or to the effective end when the class
-    has none. Every school-year of ``school_year_status`` appears; counts
+    has none. Held sessions are those of every class, staffed or not, in the
+    school of the submission. Every school-year of ``school_year_status`` appears; counts
     are 0 when nothing matches and percentages NULL when their base is 0.
     ``base`` and ``cancelled`` are the class base and the cancellations
     when the caller has already built them.
@@ -248,15 +255,13 @@ def sessions_summary(ops: Ops, vol_by_date: DataFrame, as_of,
     class_end = F.coalesce(F.col("class_end_day"), _effective_end(as_of))
     base = base.withColumn("planned", count_recurrences(F.col("sessions_start"), class_end,
                                                         F.col("dow")))
-    held = _held_per_class(vol_by_date)
     canc = cancelled.select("scheduled_class_id", "academic_year_id", "cancelled")
-    per_class = (base.join(held, "scheduled_class_id", "left")
-                 .join(canc, ["scheduled_class_id", "academic_year_id"], "left"))
+    per_class = base.join(canc, ["scheduled_class_id", "academic_year_id"], "left")
     sums = per_class.groupBy("school_id", "academic_year_id").agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c)
-          for c in ("planned", "happened", "original", "substitute", "cancelled")])
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ("planned", "cancelled")])
     spine = ops.school_year_status.select("school_id", "academic_year_id")
-    out = spine.join(sums, ["school_id", "academic_year_id"], "left")
+    out = (spine.join(sums, ["school_id", "academic_year_id"], "left")
+           .join(_held_per_school(vol_by_date), ["school_id", "academic_year_id"], "left"))
     for c in ("planned", "happened", "original", "substitute", "cancelled"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     absent = F.greatest(F.col("planned") - F.col("happened") - F.col("cancelled"), F.lit(0))
@@ -378,3 +383,17 @@ def volunteer_session_marks(ops: Ops, volunteer_subs: DataFrame, as_of,
     return out.select("form_id", "volunteer_id", "school_id", "scheduled_class_id", "mark_day",
                       "status", "session_day", "days_to_session", "is_cancelled",
                       F.col("session_day").isNotNull().alias("matched"))
+
+
+def roster_attendance(ops: Ops, child_by_date: DataFrame) -> DataFrame:
+    """Every held session by every child placed on its class, marked or not.
+
+    A session was held on each date with a mark of any child. ``attended`` is NULL for a child whom nobody
+    marked, and true if any of the child's marks of that date is.
+    """
+    keys = ["scheduled_class_id", "session_day"]
+    marks = child_by_date.where(F.col("session_day").isNotNull()).groupBy(*keys, "child_id").agg(
+        F.count("*").alias("_marks"), F.bool_or("attended").alias("attended"))
+    placed = child_allocations(ops).select("scheduled_class_id", "child_id", "school_id", "academic_year_id").distinct()
+    out = marks.select(*keys).distinct().join(placed, "scheduled_class_id").join(marks, [*keys, "child_id"], "left")
+    return out.select(*keys, "child_id", "school_id", "academic_year_id", F.col("_marks").isNotNull().alias("is_marked"), "attended")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollcall.sources.schemas import OPS_SCHEMAS
+from rollcall.sources.schemas import FEED_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,8 +24,8 @@ def scan_source(spark: SparkSession, path: str, schema: StructType | None = None
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw ops feed with its declared schema."""
-    return scan_source(spark, table_path(root, name), OPS_SCHEMAS[name])
+    """Read one raw feed with its declared schema."""
+    return scan_source(spark, table_path(root, name), FEED_SCHEMAS[name])
 
 
 def stage_table(df: DataFrame, columns: list[tuple[str, str, str]],

@@ -7,10 +7,11 @@ instants are UTC ``timestamp``; ``_airbyte_extracted_at`` is the load time.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DecimalType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
+                               LongType, StringType, StructField, StructType, TimestampType)
 
 S, L, B, T, I = StringType(), LongType(), BooleanType(), TimestampType(), IntegerType()
+D, N = DateType(), DoubleType()
 
 
 def _schema(*fields) -> StructType:
@@ -84,6 +85,41 @@ BUSINESS_KEYS: dict[str, str] = {
     "children": "child_id",
     "enrolments": "child_class_section_id",
     "holidays": "school_holiday_id",
+    "removals": "child_removal_log_id",
+    "recruits": "school_volunteer_id",
 }
 
 RAW_TABLES = list(OPS_SCHEMAS)
+
+# Feeds beside the ops application: partner relations, the chapters' hand-kept sheet, and the logs
+# of children who left and of volunteers recruited for a school.
+FEED_SCHEMAS: dict[str, StructType] = OPS_SCHEMAS | {
+    "crm_records": _schema(
+        ("entity", S), ("record_id", L), ("partner_id", L), ("is_removed", B), ("state_name", S),
+        ("state_id", L), ("city_name", S), ("partner_name", S), ("city_id", L), ("pincode", I),
+        ("interested", B), ("lead_source", S), ("school_type", S), ("partner_affiliation_type", S),
+        ("address_line_1", S), ("total_child_count", I), ("low_income_resource", B), ("classes", S),
+        ("created_by", L), ("conversion_stage", S), ("agreement_drop_date", D),
+        ("non_conversion_reason", S), ("potential_child_count", I), ("expected_conversion_day", I),
+        ("co_id", L), ("mou_url", S), ("mou_status", S), ("mou_sign_date", D), ("mou_start_date", D),
+        ("mou_end_date", D), ("confirmed_child_count", I), ("poc_name", S), ("poc_email", S),
+        ("poc_contact", S), ("poc_designation", S), ("poc_id", L), ("user_id", L),
+        ("meeting_date", D), ("follow_up_meeting_date", D), ("follow_up_meeting_scheduled", B),
+        ("opportunity_id", L), ("opportunity_type", S), ("opportunity_sub_type", S),
+        ("application_status", S), ("code_of_conduct", S), ("child_protection", S),
+        ("applied_at", T), ("attendance_marked_at", T), ("gateway_subscription_id", S),
+        ("fundraiser_id", L), ("donor_name", S), ("donor_email", S), ("campaign_name", S),
+        ("payment_status", S), ("donation_type", S), ("donation_amount", N), ("tip_amount", N),
+        ("payment_date", T), ("created_at", T), ("updated_at", T), ("_airbyte_extracted_at", T)),
+    "chapter_sheet": _schema(
+        *[(name, S) for name in ("row_id", "city_name", "state", "co_id", "chapter_id", "chapter_name",
+                                 "worknode_id", "cho_id", "engine", "chapter_status",
+                                 "sourcing_campaign_code", "fundraiser_id", "fundraiser_name")],
+        ("_airbyte_extracted_at", T)),
+    "removals": _schema(
+        ("_id", S), ("child_removal_log_id", L), ("child_id", S), ("school_id", S), ("co_id", S),
+        ("removal_reason", S), ("other_details", S), ("is_active", B), ("is_removed", B), *_AUDIT),
+    "recruits": _schema(
+        ("_id", S), ("school_volunteer_id", L), ("school_id", S), ("volunteer_id", S),
+        ("worknode_id", L), ("academic_year", S), ("is_active", B), ("is_removed", B), *_AUDIT),
+}
