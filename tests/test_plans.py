@@ -158,7 +158,7 @@ def test_latest_version_pick_combines_before_the_shuffle(spark):
     plan = _plan(dedup_latest(df, ["k"], ["v"]))
     # A partial aggregate below the exchange: a key with most of the rows is reduced per
     # partition before it is shuffled, and no window gathers it in one task.
-    assert "partial_max_by" in plan
+    assert "partial_max(" in plan
     assert "Window" not in plan
 
 
