@@ -1,23 +1,21 @@
-"""Score texts with a backoff language model compiled into an automaton.
+"""Score texts with a backoff language model that is held in Spark tables.
 
-A state stands for the last words of a text as far as the model knows their continuations. An arc per
-known continuation carries its log-probability and the next state. A failure arc leads to the state
-with one word less and carries the backoff weight. A text is scored in one pass from left to right.
+The model has every word of the training texts and every longer word sequence that occurs at least
+``least`` times there, whatever the size of the corpus. A word's log-probability is that of the longest
+known sequence that ends in it, or else the backoff weight of the words before it plus the log-probability
+after one word less.
 
-The model keeps every word and word sequence that makes up at least ``share`` of the training tokens.
-There can be at most ``1 / share`` of each length, whatever the size of the corpus, so the automaton
-fits into every worker. Rarer words are left to a join with the full table of counts, which
-has all words of the corpus and never leaves Spark.
+Written as a difference to the shorter sequence, each known sequence adds one fixed number wherever it
+occurs, and unknown ones add nothing. So a text's score is a sum over its sequences, found by one join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +24,9 @@ from rollcall.sources.sinks import keep_as_table
 
 #: The token after each text's last word. No word is empty.
 END = b""
-#: Taken from the count of each kept sequence and left to the sequences that were not kept.
+#: Taken from the count of each known sequence and left to the sequences that are not known.
 DISCOUNT = 0.5
-#: Entries that a worker gathers before it hands them on.
+#: Tokens that a worker gathers before it hands on their sequences.
 GATHERED = 1_000_000
 
 
@@ -37,212 +35,122 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def texts(batch: pa.RecordBatch) -> list[bytes | None]:
-    return batch.column("text").cast(pa.binary()).to_pylist()
+def sequences(rows: DataFrame, order: int, by_row: bool) -> DataFrame:
+    """All word sequences of up to ``order`` words in (row, text), joined by blanks.
 
+    Returns (size, words, n), or with ``by_row`` (words, rows, times): the rows that have the sequence and how
+    often. A sequence comes once for about every ``GATHERED`` tokens, so even the most common one has few rows.
+    """
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """(token, n) over all rows' ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+    def listed(found: list[bytes], owners: list[int], sizes: list[int]) -> Iterator[pa.RecordBatch]:
+        coded = pa.array(found, pa.binary()).dictionary_encode()
+        single, ids = coded.dictionary, coded.indices.to_numpy().astype("i8")
+        text, names, place = np.repeat(np.arange(len(sizes)), sizes), single, ids
+        for size in range(1, order + 1):
+            if size > 1:
+                if len(ids) < size:
+                    return
+                keys, place = np.unique(place[:-1] * len(single) + ids[size - 1:], return_inverse=True)
+                begin, last = np.divmod(keys, len(single))
+                names = pc.binary_join_element_wise(names.take(pa.array(begin)), single.take(pa.array(last)), b" ")
+            # No sequence crosses from one text into the next.
+            inside = np.flatnonzero(text[:len(place)] == text[size - 1:])
+            if not by_row:
+                n = np.bincount(place[inside], minlength=len(names))
+                seen = np.flatnonzero(n)
+                yield pa.RecordBatch.from_pydict({"size": np.full(len(seen), size, "i4"), "words": names.take(pa.array(seen)), "n": n[seen]})
+                continue
+            pairs, times = np.unique(place[inside] * len(sizes) + text[inside], return_counts=True)
+            sequence, row = np.divmod(pairs, len(sizes))
+            first = np.flatnonzero(np.diff(sequence, prepend=-1))
+            ends = pa.array(np.append(first, len(pairs)), pa.int32())
+            yield pa.RecordBatch.from_pydict({
+                "words": names.take(pa.array(sequence[first])),
+                "rows": pa.ListArray.from_arrays(ends, pa.array(np.array(owners, "i8")[row])),
+                "times": pa.ListArray.from_arrays(ends, pa.array(times.astype("i8")))})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, owners, sizes = [], [], []
         for batch in batches:
-            for text in texts(batch):
-                found.update(tokens(text))
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+                words = tokens(text)
+                found += words
+                owners.append(row)
+                sizes.append(len(words))
                 if len(found) > GATHERED:
-                    yield pa.RecordBatch.from_pydict({"token": list(found), "n": list(found.values())})
-                    found = Counter()
+                    yield from listed(found, owners, sizes)
+                    found, owners, sizes = [], [], []
         if found:
-            yield pa.RecordBatch.from_pydict({"token": list(found), "n": list(found.values())})
-
-    return docs.select("text").mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
-
-class Sequences:
-    """Kept words and word sequences; a longer one is its beginning's place and its last word's id."""
-
-    def __init__(self, words: dict[bytes, int]):
-        self.words = {word: i for i, word in enumerate(words)}
-        self.size = len(words)
-        self.counts = [np.array(list(words.values()), "f8")]
-        self.keys: list[np.ndarray] = []
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.keys.append(keys[order])
-        self.counts.append(counts[order].astype("f8"))
-
-    def longer(self, ids: np.ndarray) -> np.ndarray:
-        """Keys of the sequences one word longer than the kept ones, where both of their parts are kept."""
-        place = ids
-        for known in self.keys:
-            key = np.where((place[:-1] >= 0) & (ids[1:] >= 0), place[:-1] * self.size + ids[1:], -1)
-            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-            place = np.append(-1, np.where(known[at] == key, at, -1) if len(known) else np.full(len(key), -1))
-        return (place[:-1] * self.size + ids[1:])[(place[:-1] >= 0) & (place[1:] >= 0)]
+            yield from listed(found, owners, sizes)
 
+    return rows.select("row", "text").mapInArrow(
+        gather, "words binary, rows array<long>, times array<long>" if by_row else "size int, words binary, n long")
 
-def encode(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
-    """Each row's tokens as ids (binary, 4 bytes each), and its rare tokens, whose id is ``len(words)``.
 
-    Takes (doc, text, train) and returns (row, doc, train, n_tokens, ids, rare, times); ``row`` numbers the rows.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    kinds = {"row": pa.int64(), "doc": None, "train": None, "n_tokens": pa.int64(), "ids": pa.binary(),
-             "rare": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, find, unknown = TaskContext.get().partitionId() << 40, shared.value.get, len(shared.value)
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch, out = whole.slice(begin, 1000), []
-                for text in texts(batch):
-                    found = tokens(text)
-                    ids = [find(t, unknown) for t in found]
-                    rare = Counter([t for t, i in zip(found, ids) if i == unknown])
-                    out.append((row, None, None, len(ids), np.array(ids, "i4").tobytes(), list(rare), list(rare.values())))
-                    row += 1
-                columns = dict(zip(kinds, zip(*out))) | {c: batch.column(c) for c in ("doc", "train")}
-                yield pa.RecordBatch.from_arrays(
-                    [x if kinds[c] is None else pa.array(x, kinds[c]) for c, x in columns.items()], names=list(kinds))
-
-    kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(look_up, f"row long, doc {kind}, train boolean, n_tokens long, ids binary, "
-                                    "rare array<binary>, times array<long>")
-
-
-def count_longer(encoded: DataFrame, kept: Sequences, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the sequences one word longer that occur at least ``least`` times."""
-    shared = encoded.sparkSession.sparkContext.broadcast(kept)
-    border = np.array([-1], "i4").tobytes()  # no sequence crosses from one text into the next
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, parts, size = shared.value, [], 0
-
-        def counted() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(parts), "i4").astype("i8")
-            ids[ids == known.size] = -1
-            keys, n = np.unique(known.longer(ids), return_counts=True)
-            return pa.RecordBatch.from_pydict({"key": keys, "n": n})
-
-        for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                parts += ids, border
-                size += len(ids)
-                if size > 16 * GATHERED:
-                    yield counted()
-                    parts, size = [], 0
-        if parts:
-            yield counted()
-
-    found = (encoded.select("ids").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toPandas())
-    return found["key"].to_numpy("i8"), found["n"].to_numpy("i8")
+def model(spark: SparkSession, counts: DataFrame, order: int, tokens_and_words: int, folder: str) -> DataFrame:
+    """What each known sequence adds to a text's ``base`` and ``score`` and to its ``known`` words, per occurrence.
 
-
-class Automaton:
-    """States with arcs for the known continuations and one failure arc each.
-
-    State 0 knows nothing of what came before. ``start`` has the log10 probability of each kept word on
-    its own; a rare word, with the id after the last one, adds only the backoff weights here.
+    ``counts`` has (size, words, n) of the known sequences.
     """
-
-    def __init__(self, kept: Sequences, train_tokens: int, distinct: int):
-        size, longest = kept.size, len(kept.counts)
-        self.span = size + 1  # an arc is named by its state times the span plus its word
-        self.start = np.append(np.log10((kept.counts[0] + 1) / (train_tokens + distinct + 1)), 0.0)
-        arcs = {w: (p, w + 1 if longest > 1 else 0) for w, p in enumerate(self.start.tolist())}
-        arcs[size] = 0.0, 0
-        first = np.cumsum([1, *map(len, kept.counts)]).tolist()  # state of the first sequence of each length
-        states = first[longest - 1]
-        self.fail, self.weight = np.zeros(states, "i8"), np.zeros(states)
-        for n, keys in enumerate(kept.keys, 1):
-            begin, word = np.divmod(keys, size)
-            logs = np.log10((kept.counts[n] - DISCOUNT) / kept.counts[n - 1][begin])
-            given, lower = np.zeros(len(kept.counts[n - 1])), np.zeros(len(kept.counts[n - 1]))
-            back = self.fail[first[n - 1] + begin].tolist()
-            for i, (b, w, p, shorter) in enumerate(zip(begin.tolist(), word.tolist(), logs.tolist(), back)):
-                shorter_p, target = arcs[shorter * self.span + w]
-                if n + 1 < longest:
-                    self.fail[first[n] + i] = target
-                    target = first[n] + i
-                arcs[(first[n - 1] + b) * self.span + w] = p, target
-                given[b] += 10**p
-                lower[b] += 10**shorter_p
-            self.weight[first[n - 1]:first[n]] = np.log10(np.maximum(1 - given, 1e-12) / np.maximum(1 - lower, 1e-12))
-        arcs[2**62] = 0.0, 0  # so that every search in the sorted arcs finds a place
-        self.arcs = np.array(sorted(arcs), "i8")
-        self.logs, self.targets = (np.array(x) for x in zip(*map(arcs.get, self.arcs.tolist())))
-
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each text, without the rare words' own part.
-
-        All texts are read in step, one word of each at a time, the longest first so that those still
-        being read stay together.
-        """
-        sizes = np.array([len(t) for t in texts])
-        order = np.argsort(-sizes, kind="stable")
-        words, begin = np.concatenate(texts), (np.cumsum(sizes) - sizes)[order]
-        reading = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left").tolist()
-        total, state = np.zeros(len(texts)), np.zeros(len(texts), "i8")
-        for at, n in enumerate(reading):
-            word, here = words[begin[:n] + at], state[:n]
-            arc = np.searchsorted(self.arcs, here * self.span + word)
-            lost = np.flatnonzero(self.arcs[arc] != here * self.span + word)
-            while len(lost):
-                total[lost] += self.weight[here[lost]]
-                here[lost] = self.fail[here[lost]]
-                key = here[lost] * self.span + word[lost]
-                arc[lost] = np.searchsorted(self.arcs, key)
-                lost = lost[self.arcs[arc[lost]] != key]
-            total[:n] += self.logs[arc]
-            state[:n] = self.targets[arc]
-        out = np.empty(len(texts))
-        out[order] = total
-        return out
-
-
-def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: int = 3, share: float = 1e-6,
+    alone = F.log10((F.col("n") + 1) / F.lit(float(tokens_and_words + 1)))
+    known = counts.where("size = 1").select("words", "n", alone.alias("log"))
+    parts = [known.select("words", F.col("log").alias("base"), F.col("log").alias("score"), F.lit(1).alias("known"))]
+
+    def part(rows: DataFrame, words: str, score: str) -> DataFrame:
+        return rows.select(F.col(words).alias("words"), F.lit(0.0).alias("base"), F.col(score).alias("score"), F.lit(0).alias("known"))
+
+    for size in range(2, order + 1):
+        text = F.col("words").cast("string")
+        longer = counts.where(F.col("size") == size).select(
+            "words", "n", F.substring_index(text, " ", size - 1).cast("binary").alias("before"),
+            F.substring_index(text, " ", 1 - size).cast("binary").alias("rest"))
+        longer = longer.join(known.select(F.col("words").alias("rest"), F.col("log").alias("shorter")), "rest").drop("rest")
+        longer = keep_as_table(spark, longer, f"{folder}/longer{size}")
+        left = 1 - F.col("given") / F.col("n_before")
+        before = (longer.groupBy("before").agg((F.sum("n") - DISCOUNT * F.count("*")).alias("given"),
+                                               F.sum(F.pow(F.lit(10.0), "shorter")).alias("lower"))
+                  .join(known.select(F.col("words").alias("before"), F.col("n").alias("n_before")), "before")
+                  .select("before", "n_before", F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(1 - F.col("lower"), F.lit(1e-12)))
+                          .alias("weight")))
+        before = keep_as_table(spark, before, f"{folder}/before{size}")
+        known = longer.join(before, "before").withColumn("log", F.log10((F.col("n") - DISCOUNT) / F.col("n_before")))
+        known = known.select("words", "n", "log", (F.col("log") - F.col("shorter") - F.col("weight")).alias("more"))
+        known = keep_as_table(spark, known, f"{folder}/known{size}")
+        parts += part(known, "words", "more"), part(before, "before", "weight")
+    union = parts[0]
+    for other in parts[1:]:
+        union = union.unionAll(other)
+    return union.groupBy("words").agg(*[F.sum(c).alias(c) for c in ("base", "score", "known")])
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: int = 3, least: int = 2,
                 key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row's whole text with a model of the rows where ``training`` holds.
 
     Returns (key, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``). ``base_score``
     takes each token alone, with add-one smoothing over all training tokens. ``score`` also uses the words
-    before it, up to ``order`` - 1 of them.
+    before it, up to ``order`` - 1 of them, in sequences that occur at least ``least`` times in training.
 
     A null or empty text is its end alone. Rows with a null or repeated key are scored each on their own. A
     null condition counts as false. Without training rows every token has the probability 1, that of the one
     unknown token. Other columns are ignored. An empty table gives an empty one.
     """
     folder = work_dir(spark, "scoring")
-    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
-    counts = keep_as_table(spark, count_tokens(rows.where("train")), f"{folder}/counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(share * total, 1 + DISCOUNT)
-    frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "token").toPandas()
-    kept = Sequences(dict(zip(map(bytes, frequent["token"]), frequent["n"])))
-    encoded = keep_as_table(spark, encode(rows, kept.words), f"{folder}/encoded")
-    for _ in range(1, order):
-        kept.add(*count_longer(encoded.where("train"), kept, least))
-    shared = spark.sparkContext.broadcast(Automaton(kept, total, distinct))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            if batch.num_rows:
-                ids = [np.frombuffer(x, "i4") for x in batch.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "base": [float(model.start[x].sum()) for x in ids],
-                                                  "score": model.score(ids)})
-
-    scored = encoded.select("row", "ids").mapInArrow(score, "row long, base double, score double")
-    rare = (encoded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
-            .select("row", F.col("r.rare").alias("token"), F.col("r.times").alias("times"))
-            .join(counts, "token", "left"))
-    alone = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    rare = rare.groupBy("row").agg(F.sum(F.col("times") * alone).alias("more"),
-                                   F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("new"))
-    more = F.coalesce("more", F.lit(0.0))
-    return (encoded.select("row", "doc", "n_tokens").join(scored, "row").join(rare, "row", "left")
-            .select(F.col("doc").alias(key), "n_tokens", (F.col("n_tokens") - F.coalesce("new", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-                    (F.col("score") + more).alias("score")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"),
+                       F.coalesce(training, F.lit(False)).alias("train"))
+    rows = rows.withColumn("n_tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x09-\x0D\x20]+")).cast("long") + 1)
+    rows = keep_as_table(spark, rows, f"{folder}/rows")
+    counts = sequences(rows.where("train"), order, by_row=False).groupBy("size", "words").agg(F.sum("n").alias("n"))
+    counts = keep_as_table(spark, counts.where((F.col("size") == 1) | (F.col("n") >= least)), f"{folder}/counts")
+    total, distinct = counts.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    found = (sequences(rows, order, by_row=True).join(model(spark, counts, order, total + distinct, folder), "words")
+             .select("base", "score", "known", F.explode(F.arrays_zip("rows", "times")).alias("r")))
+    found = found.groupBy(F.col("r.rows").alias("row")).agg(
+        *[F.sum(F.col("r.times") * F.col(c)).alias(c) for c in ("base", "score", "known")])
+    known = F.coalesce("known", F.lit(0))
+    new = (F.col("n_tokens") - known) * F.lit(-float(np.log10(total + distinct + 1)))
+    return (rows.drop("text").join(found, "row", "left")
+            .select(F.col("doc").alias(key), "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    (F.coalesce("base", F.lit(0.0)) + new).alias("base_score"),
+                    (F.coalesce("score", F.lit(0.0)) + new).alias("score")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import jobs, scoring
 
 
-def brute(docs, training, order=3, share=1e-6):
+def brute(docs, training, order=3, least=2):
     """(n_tokens, n_known, train_tokens, base_score, score) by key."""
     texts = {k: tuple((t or "").encode().lower().split()) + (b"",) for k, t in docs.items()}
     grams = [Counter() for _ in range(order + 1)]
@@ -18,7 +18,6 @@ def brute(docs, training, order=3, share=1e-6):
         for n in range(1, order + 1):
             grams[n].update(texts[k][i:i + n] for i in range(len(texts[k]) - n + 1))
     total, distinct = grams[1].total(), len(grams[1])
-    least = max(share * total, 1.5)
     kept = [None, {g for g, c in grams[1].items() if c >= least}]
     for n in range(2, order + 1):
         kept.append({g for g, c in grams[n].items() if c >= least and g[:-1] in kept[-1] and g[1:] in kept[-1]})
@@ -50,13 +49,13 @@ def brute(docs, training, order=3, share=1e-6):
     return out
 
 
-@pytest.mark.parametrize("order, share", [(1, 1e-6), (2, 0.01), (3, 1e-6), (3, 0.004), (4, 0.001)])
-def test_scores_match_brute_force(spark, small_dir, order, share):
+@pytest.mark.parametrize("order, least", [(1, 2), (2, 40), (3, 2), (3, 16), (4, 4)])
+def test_scores_match_brute_force(spark, small_dir, order, least):
     docs = {r.doc_id: r.text for r in jobs.read(spark, small_dir, "documents").where("doc_id < 60").collect()}
     docs |= {1000: None, 1001: "", 1002: "Wholly new words", 1003: "the the The the"}
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string").withColumn("n", F.lit(1))
-    want = brute(docs, [k for k in docs if k % 3], order, share)
-    got = {r.doc_id: tuple(r)[1:] for r in scoring.score_texts(spark, df, F.col("doc_id") % 3 > 0, order, share).collect()}
+    want = brute(docs, [k for k in docs if k % 3], order, least)
+    got = {r.doc_id: tuple(r)[1:] for r in scoring.score_texts(spark, df, F.col("doc_id") % 3 > 0, order, least).collect()}
     assert got.keys() == want.keys()
     for k, values in want.items():
         assert got[k] == pytest.approx(values, rel=1e-9), k
@@ -69,6 +68,14 @@ def test_held_out_documents_are_likelier_than_word_by_word(spark, small_dir):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_a_sequence_seen_twice_counts_in_a_large_corpus(spark):
+    # Three million words of one kind around one sentence that comes twice.
+    docs = {i: "stone " * 30_000 for i in range(100)} | {100: "amber owls sing", 101: "amber owls sing"}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scoring.score_texts(spark, df, F.lit(True)).where("doc_id >= 100").collect()}
+    assert got == pytest.approx({k: v[4] for k, v in brute(docs, docs).items() if k >= 100}, rel=1e-9)
+
+
 def test_odd_rows_and_empty_table(spark, odd_docs):
     rows = scoring.score_texts(spark, odd_docs, F.col("source") == "b").collect()
     assert len(rows) == odd_docs.count() and all(r.score <= 0 and r.n_tokens > 0 for r in rows)
