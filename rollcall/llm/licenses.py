@@ -87,8 +87,9 @@ NAMES = {
 STATEMENTS = [
     ("spdx", "spdx license identifier NAME", 1.0),
     ("licensed", "(dual )?licensed (to you )?under( the)?( terms of the)? NAME( licen[cs]e)?", 0.95),
-    ("under", "(released|distributed|published|available|provided|redistributed|covered)( by| under)( the)?"
-              "( terms of the)? NAME( licen[cs]e)?", 0.9),
+    *[(f"{verb} {link}", f"{verb} {link}( the)?( terms of the)? NAME( licen[cs]e)?", 0.9)
+      for verb in ("released", "distributed", "published", "available", "provided", "redistributed", "covered")
+      for link in ("under", "by")],
     ("licen", "(see|read|accept|subject to|according to|governed by)( the)? NAME licen[cs]e", 0.8),
     ("licen", "licen[cs]e( is)?( the)? NAME", 0.7),
     ("licen", "NAME licen[cs]e", 0.6),
@@ -115,9 +116,14 @@ def detections(words: Column, rules: list[Rule]) -> Column:
     ``words`` has one blank before each word and one at the end. A place takes the blank before it, so that
     the next place can follow at once.
     """
-    table = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(f" {r.pattern}(?= )").alias("pattern"), F.lit(r.confidence).alias("confidence"))
-                      for i, r in enumerate(rules)])
+    def literal(i: int, r: Rule) -> Column:
+        return F.struct(F.lit(i).alias("rule"), F.lit(r.label).alias("label"), F.lit(f" {r.pattern}(?= )").alias("pattern"),
+                        F.lit(r.confidence).alias("confidence"))
+
+    # Each keyword is looked for once, however many rules share it.
+    table = F.array(*[F.struct(F.lit(word).alias("keyword"),
+                               F.array(*[literal(i, r) for i, r in enumerate(rules) if r.keyword == word]).alias("rules"))
+                      for word in sorted({r.keyword for r in rules})])
 
     def places(rule: Column) -> Column:
         gaps = F.transform(F.split(words, rule["pattern"]), blanks)
@@ -125,7 +131,7 @@ def detections(words: Column, rules: list[Rule]) -> Column:
         return F.struct(rule["rule"].alias("rule"), rule["label"].alias("label"), rule["confidence"].alias("confidence"),
                         F.arrays_zip(gaps.alias("gap"), widths.alias("width")).alias("places"))
 
-    tried = F.filter(table, lambda rule: F.contains(words, rule["keyword"]))
+    tried = F.flatten(F.transform(F.filter(table, lambda group: F.contains(words, group["keyword"])), lambda group: group["rules"]))
     return F.filter(F.transform(tried, places), lambda found: F.size(found["places"]) > 1)
 
 

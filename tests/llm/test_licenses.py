@@ -39,12 +39,18 @@ def test_overlaps_and_repeats(spark):
     assert got[4].n_base == 2 and got[4].last_word == 4 and got[6].labels == "gpl-3"
 
 
+def test_covered_by_a_licence(spark):
+    df = spark.createDataFrame([(1, "This program is covered by the GPL v3.")], "doc_id long, text string")
+    row = licenses.scan(spark, df).first()
+    assert (row.labels, row.score) == ("gpl-3", 0.9)
+
+
 def test_rules():
     assert len(licenses.RULES) > 200
     for rule in licenses.RULES:
         re.compile(rule.pattern)
         # What is looked for first must be part of every match.
-        assert re.sub(r"\([^)]*\)\??|\?|\[[^]]*\]", "\n", rule.pattern).count(rule.keyword) or rule.keyword in ("licensed", "under")
+        assert re.sub(r"\([^)]*\)\??|\?|\[[^]]*\]", "\n", rule.pattern).count(rule.keyword)
 
 
 def test_odd_rows_and_empty_table(spark, odd_docs):
