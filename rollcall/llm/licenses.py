@@ -1,8 +1,8 @@
 """Find licence statements in texts with a table of signature rules.
 
 A text is reduced to its words. Rules are tried only where their keyword occurs. Each rule is a regular
-expression over the words; it gives places, a label and a confidence. Where places overlap, one inside
-another gives way to the longer one, and of two that overlap in part the less certain gives way.
+expression over the words; it gives places, a label and a confidence. A place inside another gives way to
+the longer one. Places that overlap only in part all count, since each may name a licence of its own.
 """
 
 from __future__ import annotations
@@ -168,12 +168,9 @@ def scan(spark: SparkSession, docs: DataFrame, rules: list[Rule] | None = None,
     order = Window.partitionBy("row").orderBy("start", F.desc("end"), F.desc("confidence"), "rule")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     places = places.withColumn("inside", F.coalesce(reached >= F.col("end"), F.lit(False)))
-    outer = Window.partitionBy("row", "inside").orderBy("start", F.desc("end"), F.desc("confidence"), "rule")
-    beaten = (((F.lag("end").over(outer) > F.col("start")) & (F.lag("confidence").over(outer) >= F.col("confidence")))
-              | ((F.lead("start").over(outer) < F.col("end")) & (F.lead("confidence").over(outer) > F.col("confidence"))))
-    kept = ~F.col("inside") & ~F.coalesce(F.col("beaten"), F.lit(False))
+    kept = ~F.col("inside")
     base = F.col("rule") < phrases
-    found = places.withColumn("beaten", beaten).groupBy("row").agg(
+    found = places.groupBy("row").agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"),
         F.sort_array(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),

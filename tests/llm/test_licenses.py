@@ -45,6 +45,11 @@ def test_covered_by_a_licence(spark):
     assert (row.labels, row.score) == ("gpl-3", 0.9)
 
 
+def test_places_that_overlap_in_part_keep_their_labels(spark):
+    df = spark.createDataFrame([(1, "MIT License, GPL 2 License"), (2, "License: MIT License, ISC License")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan(spark, df).collect()} == {1: "gpl-2,mit", 2: "isc,mit"}
+
+
 def test_rules():
     assert len(licenses.RULES) > 200
     for rule in licenses.RULES:
