@@ -9,6 +9,7 @@ border leaves a piece on either side; only the last sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,9 @@ from rollcall.sources.sinks import keep_as_table
 
 #: Words whose ids a worker remembers. It only saves time: words beyond it are tokenized again.
 REMEMBERED_WORDS = 400_000
+#: Python takes these for white space, but tokenizers keep them.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
 
 
 class WordIds(dict):
@@ -74,7 +78,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        words = WORD.findall(text) if any(x in text for x in SEPARATORS) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -49,5 +49,14 @@ def test_odd_rows_and_empty_table(spark, odd_docs):
     assert packing.pack(spark, odd_docs.where(F.lit(False)), jobs.tokenizer_file(), 2).count() == 0
 
 
+def test_control_characters_and_white_space_match_whole_texts():
+    # Made-up texts with every control character and every kind of white space, within and between words.
+    with open(jobs.tokenizer_file(), encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    for x in [chr(i) for i in range(0x3001) if i < 0xA1 or chr(i).isspace()]:
+        for text in (f"one{x}two", f"one {x} two", f"{x}one.{x}{x}\x1ctwo{x}"):
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
