@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import jobs, language, lines, mixing, packing, simhash
 from rollcall.session import work_dir
+from rollcall.sources.sinks import keep_as_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -31,10 +32,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    found = simhash.near_duplicates(spark, docs, shingle=4, distance=4)
-    first = found.where(F.col("doc_id") == F.col("component")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group of near copies, that with the smallest id. One without an id comes last.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS)
+    rows = keep_as_table(spark, rows, f"{work_dir(spark, 'numbered')}/rows")
+    found = simhash.near_duplicates(spark, rows, shingle=4, distance=4, key="row").select("row", "component")
+    order = F.struct(F.col("doc_id").isNull().alias("keyless"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(found, "row").groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
