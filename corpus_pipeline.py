@@ -18,8 +18,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a recognisable language; drop null texts and texts without a letter."""
-    found = language.identify(docs.select(COLUMNS), language.learn(spark, docs))
+    """Keep documents in a recognisable language; drop null texts and texts without a letter.
+
+    If no document has a language label, no language can be told from another, and all other texts stay.
+    """
+    model = language.learn(spark, docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language.identify(docs.select(COLUMNS), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(COLUMNS)
 
 
