@@ -3,7 +3,7 @@
 The index of lines is a set of sorted runs of line hashes on levels. Each batch of documents adds a run
 of its own; when a level has ``fanout`` runs, they are merged into one run of the next level. A run
 holds, per line, the number of documents with it and the largest document key, and both can be merged
-in any order. A batch is then cleaned by merging its lines with the runs.
+in any order. Once all batches are in, the lines of all documents are joined with the index once.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from rollcall.operators.joins import (join_latest, join_nearest_date, join_norma
                                       join_onto_spine, join_parent, join_with_fallback,
                                       normalized_key, resolve_key)
 from rollcall.operators.shape import (inline_values, project_contract, recode, require_fields,
-                                      split_rows, union_all)
+                                      split_rows, union_all, union_spine)
 from rollcall.operators.quality import (check_accepted_values, check_freshness,
                                         check_has_child, check_key_collisions,
                                         check_not_null, check_range, check_relationships,
@@ -19,6 +19,7 @@ __all__ = [
     "agg_string", "count_distinct_if", "majority_vote", "pivot_values", "with_group_size",
     "join_nearest_date", "join_normalized", "join_parent", "join_with_fallback", "normalized_key",
     "inline_values", "project_contract", "recode", "require_fields", "split_rows", "union_all",
+    "union_spine",
     "blackout_dates", "expand_recurrences", "range_days",
     "VERSION_ORDER", "dedup_latest", "flag_single_latest", "join_latest", "join_onto_spine",
     "resolve_key", "check_accepted_values", "check_freshness", "check_has_child",

@@ -68,6 +68,11 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+def union_spine(dfs: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Every combination of ``keys`` that any of the tables has, once; NULL is a value like others."""
+    return union_all(*[df.select(*keys) for df in dfs]).distinct()
+
+
 def split_rows(df: DataFrame, column: str, sep: str = ",", out: str | None = None) -> DataFrame:
     """One row per item of a delimited text list, items trimmed; other columns repeat.
     NULL or empty text gives no row."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import ts_multi_format
 from rollcall.operators import (inline_values, join_normalized, join_parent, join_with_fallback,
-                                project_contract, recode, require_fields, split_rows, union_all)
+                                project_contract, recode, require_fields, split_rows, union_all,
+                                union_spine)
 
 
 def test_project_contract_orders_casts_and_fills(spark):
@@ -47,6 +48,13 @@ def test_union_all_pads_missing_columns(spark):
     assert [tuple(r) for r in rows] == [(1, "x", None), (2, None, 3.0)]
 
 
+def test_union_spine_has_each_key_once(spark):
+    a = spark.createDataFrame([(1, "x", 5), (1, "x", 6), (None, "y", 7)], "id int, term string, n int")
+    b = spark.createDataFrame([("x", 1), ("z", 2), ("y", None)], "term string, id int")
+    rows = union_spine([a, b], ["id", "term"]).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "x"), (2, "z"), (None, "y")]
+
+
 def test_split_rows_trims_and_skips_empty(spark):
     df = spark.createDataFrame([(1, "a, b ,c"), (2, ""), (3, None), (4, "solo")], "id int, roles string")
     rows = [(r.id, r.roles) for r in split_rows(df, "roles").collect()]
