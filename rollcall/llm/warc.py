@@ -96,44 +96,74 @@ def _plain(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, payload, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``."""
-    unzip, parts, here = zlib.decompressobj(31), [], at
-    try:
-        while not unzip.eof and here < len(data):
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``at``. If it is damaged, what comes before that, and the reason."""
+    unzip, parts, here, damage = zlib.decompressobj(31), [], at, None
+    while not unzip.eof and here < len(data):
+        before = unzip.copy()
+        try:
             parts.append(unzip.decompress(data[here:here + 65_536]))
-            here += 65_536
-    except zlib.error as e:
-        raise Damaged("the compressed data are damaged") from e
+        except zlib.error:
+            damage = "the compressed data are damaged"
+            break
+        here += 65_536
+    if damage:
+        try:  # byte by byte, so that nothing before the damage is lost
+            while True:
+                parts.append(before.decompress(data[here:here + 1]))
+                here += 1
+        except zlib.error:
+            return b"".join(parts), here, damage
     if not unzip.eof:
-        raise Damaged("the compressed data end early")
-    return b"".join(parts), min(here, len(data)) - len(unzip.unused_data)
+        return b"".join(parts), len(data), "the compressed data end early"
+    return b"".join(parts), min(here, len(data)) - len(unzip.unused_data), None
+
+
+def _unpacked(content: bytes, start: int, end: int) -> tuple[list[Record], str | None]:
+    """All whole records in a gzip member's content, and why the first other bytes are none."""
+    found, inner, damage = [], 0, None
+    while inner < len(content):
+        try:
+            headers, payload, inner = _plain(content, inner)
+            found.append(Record(start, end, headers, payload))
+        except Damaged as e:
+            damage = damage or str(e)
+            following = VERSION.search(content, inner + 1)
+            inner = following.start() if following else len(content)
+    return found, damage
 
 
 def salvage(data: bytes) -> Iterator[Record | Gap]:
-    """All whole records of an archive in order, and a gap for each run of bytes between them."""
+    """All whole records of an archive in order, and a gap for each run of bytes between them.
+
+    A gzip member that is damaged in part gives its whole records, and a gap that starts where it does.
+    """
     at, gap = 0, None
     while at < len(data):
         try:
             if data[at:at + 2] == b"\x1f\x8b":
-                content, end = _member(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    headers, payload, inner = _plain(content, inner)
-                    found.append(Record(at, end, headers, payload))
+                content, end, broken = _member(data, at)
+                found, damage = _unpacked(content, at, end)
+                damage = broken or damage
             else:
                 headers, payload, end = _plain(data, at)
-                found = [Record(at, end, headers, payload)]
+                found, broken, damage = [Record(at, end, headers, payload)], None, None
         except Damaged as e:
-            gap = gap or (at, str(e))
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap:
+            found, broken, damage = [], str(e), str(e)
+        if gap and (found or not damage):
             yield Gap(gap[0], at, gap[1])
             gap = None
         yield from found
-        at = end
+        if damage:
+            gap = gap or (at, damage)
+        if broken or damage and not found:
+            following = START.search(data, at + 1)
+            at = following.start() if following else len(data)
+        else:
+            at = end
+            if gap:
+                yield Gap(gap[0], at, gap[1])
+                gap = None
     if gap:
         yield Gap(gap[0], len(data), gap[1])
 

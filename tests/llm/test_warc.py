@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,22 @@ def test_damaged_file_and_odd_rows(spark, tmp_path, records):
     assert warc.read_archives(spark, str(tmp_path / "odd")).where("damage is null").count() == 4
     warc.write_archives(spark, odd.where(F.lit(False)), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_whole_records_of_a_damaged_member_stay():
+    # Pages made up for the test; their random text does not compress well, so damage hits few of them.
+    draw = random.Random(5)
+    pages = [draw.randbytes(3000).hex().encode() for _ in range(60)]
+    records = [warc.record("response", f"urn:page:{i}", "1970-01-01T00:00:00Z", "http://a.example/", x, None) for i, x in enumerate(pages)]
+    packed, last = gzip.compress(b"".join(records)), gzip.compress(records[0])
+
+    def payloads(data):
+        return [x.payload for x in warc.salvage(data) if isinstance(x, warc.Record)]
+
+    assert payloads(packed) == pages
+    spoilt = records[7].replace(pages[7], pages[7][::-1])
+    assert payloads(gzip.compress(b"".join([*records[:7], spoilt, *records[8:]])) + last) == [*pages[:7], *pages[8:], pages[0]]
+    cut = payloads(packed[:len(packed) // 2])
+    assert 25 < len(cut) < 31 and cut == pages[:len(cut)]
+    assert payloads(packed[:-8] + bytes(8) + last) == [*pages, pages[0]]
+    assert [type(x) for x in warc.salvage(packed[:len(packed) // 2])][-1] is warc.Gap
