@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import (exact_search, graph_search, language, licenses, lines, mixing, packing, scoring,
+from rollcall.llm import (exact_search, graph_search, language, licenses, lines, mixing, packing, pieces, scoring,
                           simhash, warc)
 from rollcall.session import work_dir
 from rollcall.sources.ops import table_path
@@ -117,3 +117,13 @@ def nearest_integer_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = read(spark, root, "embeddings").select("vec_id", scaled.alias("embedding"))
     found = exact_search.search(spark, rows, F.col("id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of pieces, a digest of their ids and one of the text decoded from them."""
+    vocabulary = pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    encoded = pieces.encode(read(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    decoded = pieces.decode(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
