@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import (exact_search, graph_search, language, licenses, lines, mixing, packing, pieces, scoring,
-                          simhash, warc)
+from rollcall.llm import (exact_search, graph_search, language, licenses, lines, mixing, packing, phrases, pieces,
+                          ranking, scoring, simhash, warc)
 from rollcall.session import work_dir
 from rollcall.sources.ops import table_path
 
@@ -119,6 +119,16 @@ def nearest_integer_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("score", F.col("score").cast("long"))
 
 
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each text of the benchmark, by the terms that they share."""
+    return ranking.rank_documents(spark, read(spark, root, "documents"), read(spark, root, "benchmark"), k=10)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stay together most."""
+    return phrases.collocations(spark, read(spark, root, "documents"))
+
+
 def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of pieces, a digest of their ids and one of the text decoded from them."""
     vocabulary = pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
