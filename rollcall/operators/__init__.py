@@ -1,21 +1,23 @@
 """Domain-free DataFrame operators."""
 
-from rollcall.operators.aggregates import (agg_string, count_distinct_if, majority_vote,
-                                           pivot_values, with_group_size)
+from rollcall.operators.aggregates import (agg_map, agg_string, count_distinct_if, last_two,
+                                           majority_vote, pivot_values, with_group_size)
 from rollcall.operators.calendar import blackout_dates, expand_recurrences, range_days
 from rollcall.operators.dedup import VERSION_ORDER, dedup_latest, flag_single_latest
 from rollcall.operators.joins import (join_latest, join_nearest_date, join_normalized,
                                       join_onto_spine, join_parent, join_with_fallback,
                                       normalized_key, resolve_key)
+from rollcall.operators.matching import first_rule, join_as_of, join_contains, join_not_in
 from rollcall.operators.shape import (inline_values, project_contract, recode, require_fields,
                                       split_rows, union_all, union_spine)
 from rollcall.operators.quality import (check_accepted_values, check_freshness,
                                         check_has_child, check_key_collisions,
                                         check_not_null, check_range, check_relationships,
-                                        check_unique, issue_list, validate_rows)
+                                        check_unique, count_violations, issue_list, validate_rows)
 from rollcall.operators.reshape import rank_top_k, unpivot_metrics
 
 __all__ = [
+    "agg_map", "count_violations", "first_rule", "join_as_of", "join_contains", "join_not_in", "last_two",
     "agg_string", "count_distinct_if", "majority_vote", "pivot_values", "with_group_size",
     "join_nearest_date", "join_normalized", "join_parent", "join_with_fallback", "normalized_key",
     "inline_values", "project_contract", "recode", "require_fields", "split_rows", "union_all",

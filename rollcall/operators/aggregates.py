@@ -63,3 +63,31 @@ def pivot_values(df: DataFrame, keys: list[str], category: str, measure: str,
     """
     wide = df.groupBy(*keys).pivot(category, values).agg(F.max(measure))
     return wide.select(*keys, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])
+
+
+def last_two(df: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Per key the ``columns`` of its newest row, and those of the row before as ``previous_*``.
+
+    ``order`` must tell rows of a key apart; rows equal in it count once. Two grouped maxima, the second over
+    the rows below the first, so a key's rows are combined in each task and never sorted or gathered whole.
+    """
+    state = F.struct(*order, *[F.col(c).alias(f"_{c}") for c in columns])
+    rows = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.struct(*order).alias("_at"), state.alias("_state"))
+    newest = rows.groupBy("_key").agg(F.max("_state").alias("_newest"))
+    below = rows.join(newest.select("_key", F.struct(*[F.col(f"_newest.{c}") for c in order]).alias("_top")), "_key").where("_at < _top")
+    before = below.groupBy("_key").agg(F.max("_state").alias("_before"))
+    return newest.join(before, "_key", "left").select(
+        F.col("_key").alias(key), *[F.col(f"_newest._{c}").alias(c) for c in columns],
+        *[F.col(f"_before._{c}").alias(f"previous_{c}") for c in columns])
+
+
+def agg_map(df: DataFrame, keys: list[str], name: str, value: str, order: list[str], out: str = "answers") -> DataFrame:
+    """Fold rows of names and values into one map per ``keys``.
+
+    A name that repeats keeps the value of its newest row by ``order``, then the greatest; an older value stands
+    in for a missing one. NULL names are left out, and a name without any value isn't in the map.
+    """
+    given = df.where(F.col(name).isNotNull() & F.col(value).isNotNull())
+    single = given.groupBy(*keys, name).agg(F.max(F.struct(*order, F.col(value).alias("_value"))).alias("_newest"))
+    return single.groupBy(*keys).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(name), F.col("_newest._value"))))).alias(out))

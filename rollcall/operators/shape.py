@@ -68,9 +68,17 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def union_spine(dfs: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Every combination of ``keys`` that any of the tables has, once; NULL is a value like others."""
-    return union_all(*[df.select(*keys) for df in dfs]).distinct()
+def union_spine(dfs: list[DataFrame], keys: list[str], flags: list[str] | None = None,
+                measures: list[Column] = ()) -> DataFrame:
+    """Every combination of ``keys`` that any of the tables has, once; NULL is a value like others.
+
+    With ``flags``, a name for each table, also whether that table has it, and ``measures`` over the rows of all
+    tables. Both come from one grouped pass instead of a join for each table.
+    """
+    if flags is None:
+        return union_all(*[df.select(*keys) for df in dfs]).distinct()
+    rows = union_all(*[df.withColumn("_table", F.lit(i)) for i, df in enumerate(dfs)])
+    return rows.groupBy(*keys).agg(*[F.bool_or(F.col("_table") == i).alias(flag) for i, flag in enumerate(flags)], *measures)
 
 
 def split_rows(df: DataFrame, column: str, sep: str = ",", out: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -26,6 +26,17 @@ def keep_as_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(write_snapshot(df, path))
 
 
+def write_sorted(df: DataFrame, path: str, order: list[Column], files: int) -> str:
+    """Write ``df`` in one order across all its files: read by name, one after another, they give sorted rows.
+
+    ``order`` holds sort columns, each with its direction and place of NULLs, such as ``F.desc_nulls_last(c)``.
+    Rows are dealt out by ranges of the order, so no task sorts the whole table. Rows equal in all of ``order``
+    share a file; end it with a key to spread a very common value.
+    """
+    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    return path
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Deliver a report as CSV files with a header row (overwrite)."""
     df.write.mode("overwrite").option("header", True).csv(path)
