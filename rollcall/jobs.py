@@ -25,11 +25,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.plans import (audits, chapters, coverage, dashboards, delivery, forms, migration,
-                            partners, staging)
+from rollcall.plans import (audits, chapters, coverage, dashboards, delivery, donations, forms, migration,
+                            partners, people, sessions, staging)
 from rollcall.plans.entities import Ops
 from rollcall.session import create_session, work_dir
-from rollcall.sources import export_csv, keep_as_table, scan_source, table_path, write_snapshot
+from rollcall.sources import export_csv, keep_as_table, scan_source, table_path, write_snapshot, write_sorted
 from rollcall.streaming import forms_ingest
 
 # Default run date of the reports (no job reads the clock).
@@ -522,7 +522,76 @@ def migrate_school_volunteers(spark, root, years=RECRUIT_YEARS, ops: Ops | None
 def roster_attendance(spark, root, ops: Ops | None = None):
     """Every held session by every child placed on its class, marked or not."""
     ops = _ops(spark, root, ops)
-    return delivery.roster_attendance(ops, child_attendance_by_date(spark, root, ops))
+    return delivery.roster_attendance(ops, child_attendance_by_date(spark, root, ops), volunteer_submissions(spark, root, ops))
+
+
+def class_sessions(spark, root, ops: Ops | None = None):
+    """Held sessions with their class as it was on the day, slot, mentor, stand-in and city."""
+    ops = _ops(spark, root, ops)
+    return sessions.class_sessions(ops, volunteer_attendance_by_date(spark, root, ops), child_attendance_by_date(spark, root, ops))
+
+
+def enrollment_reconciliation(spark, root, ops: Ops | None = None):
+    """Children placed on each class against the children marked in it."""
+    ops = _ops(spark, root, ops)
+    return sessions.enrollment_reconciliation(ops, child_submissions(spark, root, ops))
+
+
+def donation_attribution(spark, root, ops: Ops | None = None):
+    """Every donation, credited once to a track and chapter, with the rule that decided."""
+    return donations.donation_attribution(_ops(spark, root, ops))
+
+
+def chapter_name_matches(spark, root, ops: Ops | None = None):
+    """Chapters of the mapping sheet and the partners whose names contain theirs."""
+    return donations.chapter_name_matches(_ops(spark, root, ops))
+
+
+def donation_feed(spark, root, ops: Ops | None = None):
+    """All payments for the donations application, latest first; files are in order, too."""
+    feed = donations.donation_feed(_ops(spark, root, ops))
+    order = [F.desc_nulls_last("payment_date"), F.asc("donation_id")]
+    return scan_source(spark, write_sorted(feed, os.path.join(work_dir(spark, "donations"), "feed"), order))
+
+
+def mou_renewals(spark, root, ops: Ops | None = None):
+    """Partners classed by their last two MOUs."""
+    return partners.mou_renewals(_ops(spark, root, ops))
+
+
+def column_checks(spark, root, ops: Ops | None = None):
+    """Rows of every feed that break a rule of one of its columns."""
+    return audits.column_checks(_ops(spark, root, ops))
+
+
+def student_roster(spark, root, ops: Ops | None = None):
+    """Live children with school, section, class and subjects."""
+    return people.student_roster(_ops(spark, root, ops))
+
+
+def school_volunteer_roster(spark, root, ops: Ops | None = None):
+    """Live recruits with the attributes of their school and user."""
+    return people.school_volunteer_roster(_ops(spark, root, ops))
+
+
+def school_volunteer_counts(spark, root, ops: Ops | None = None):
+    """Per school: recruits and volunteers assigned to a class."""
+    return people.school_volunteer_counts(_ops(spark, root, ops))
+
+
+def sourcing_dashboard(spark, root, ops: Ops | None = None):
+    """Volunteers, targets and signed policies per school chapter."""
+    return people.sourcing_dashboard(_ops(spark, root, ops))
+
+
+def applicant_profiles(spark, root, ops: Ops | None = None):
+    """Every application with its person, manager and work node."""
+    return people.applicant_profiles(_ops(spark, root, ops))
+
+
+def fellow_applicants(spark, root, ops: Ops | None = None):
+    """Fellowship applications with the applicant's history and chapter."""
+    return people.fellow_applicants(_ops(spark, root, ops))
 
 
 JOBS = {name: fn for name, fn in list(globals().items())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import weekday_number
 from rollcall.operators import (check_freshness as freshness_of, check_has_child,
-                                check_key_collisions, check_relationships, validate_rows)
+                                check_key_collisions, check_relationships, count_violations, validate_rows)
 from rollcall.plans.entities import Ops, live
-from rollcall.sources import RAW_TABLES
+from rollcall.sources import BUSINESS_KEYS, RAW_TABLES
 
 # Tables whose business ids are audited for collisions, with the id column.
 COLLISION_KEYS = [
@@ -35,6 +35,28 @@ PARENT_REFERENCES = [
     ("school_years", "school_id", "schools"),
 ]
 
+#: What each feed's columns must keep, beside its key and times, which are never missing.
+WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+CRM_ENTITIES = ["applications", "cities", "donations", "meetings", "mous", "partner_agreements", "partner_cos", "partners", "poc_partners", "pocs", "states"]
+COLUMN_RULES = {
+    "academic_years": {"not_null": ["label", "is_active"]},
+    "schools": {"not_null": ["partner_name", "city", "is_removed"], "ranges": {"confirmed_child_count": (0, 5000)}},
+    "school_years": {"not_null": ["school_id", "academic_year_id", "is_active"]},
+    "sections": {"not_null": ["school_id", "school_academic_year_id", "is_removed"]},
+    "slots": {"not_null": ["school_id", "start_time", "end_time"], "accepted": {"day_of_week": WEEKDAYS}},
+    "scheduled_classes": {"not_null": ["slot_id", "class_section_id", "subject_name"]},
+    "stints": {"not_null": ["slot_class_section_id", "volunteer_id"]},
+    "volunteers": {"not_null": ["user_display_name", "user_role", "city"], "ranges": {"contact_number": (1_000_000_000, None)}},
+    "children": {"not_null": ["first_name", "last_name", "school_id"], "accepted": {"gender": ["Male", "Female", "Other"]}, "ranges": {"age": (3, 20)}},
+    "enrolments": {"not_null": ["child_id", "class_section_id"]},
+    "holidays": {"not_null": ["school_id", "start_date", "end_date"]},
+    "attendance_forms": {"accepted": {"collection": ["childAttendance", "volunteerAttendance"]}},
+    "crm_records": {"accepted": {"entity": CRM_ENTITIES}, "ranges": {"donation_amount": (0, None), "tip_amount": (0, None), "confirmed_child_count": (0, 5000)}},
+    "chapter_sheet": {"not_null": ["chapter_id", "engine", "chapter_status"], "unique": ["row_id"], "accepted": {"engine": ["E1", "E2"]}},
+    "removals": {"not_null": ["child_id", "removal_reason"]},
+    "recruits": {"not_null": ["school_id", "volunteer_id", "academic_year"]},
+}
+
 FRESHNESS_WARN_HOURS = 12
 FRESHNESS_FAIL_HOURS = 24
 
@@ -102,3 +124,15 @@ def validate_slots(ops: Ops) -> DataFrame:
         ("duplicate name", F.col("_same") > 1),
     ]
     return validate_rows(s, rules).select("slot_id", "issues", "n_issues", "is_valid")
+
+
+def column_checks(ops: Ops) -> DataFrame:
+    """Count, for every feed, the rows that break a rule of one of its columns. Each feed is read once."""
+    times = ["created_date", "modified_date"]
+    parts = []
+    for table, rules in COLUMN_RULES.items():
+        rows = ops.raw(table)
+        key = [BUSINESS_KEYS[table]] if table in BUSINESS_KEYS else []
+        required = [*key, *[c for c in times if c in rows.columns], "_airbyte_extracted_at", *rules.get("not_null", [])]
+        parts.append(count_violations(rows, table, **{**rules, "not_null": required}))
+    return _union(parts)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import clean_text
-from rollcall.operators import dedup_latest, validate_rows, with_group_size
-from rollcall.plans.entities import Ops, live
+from rollcall.operators import dedup_latest, union_all, validate_rows, with_group_size
+from rollcall.plans.entities import Ops
 
 CELLS = ["city_name", "state", "co_id", "chapter_id", "chapter_name", "worknode_id", "cho_id", "engine",
          "chapter_status", "sourcing_campaign_code", "fundraiser_id", "fundraiser_name"]
@@ -41,17 +41,21 @@ def validated_mapping(ops: Ops) -> DataFrame:
 
 
 def chapter_feeds(ops: Ops) -> DataFrame:
-    """One active row per chapter that the CRM knows: the one with the lowest fundraiser number, as text."""
-    rows = sheet(ops).where(F.lower("chapter_status") == "active").select(
-        F.col("chapter_id").try_cast("long").alias("chapter_id"), "chapter_name", "city_name", "state", "worknode_id",
-        "cho_id", F.col("fundraiser_id").try_cast("long").alias("fundraiser_id"), "row_id")
-    partners = ops.raw("crm_records").where(F.col("entity") == "partners").select(F.col("record_id").alias("chapter_id"))
-    top = dedup_latest(rows.join(partners, "chapter_id", "left_semi"), ["chapter_id"], [-F.col("fundraiser_id"), "row_id"])
-    return top.withColumn("fundraiser_id", F.col("fundraiser_id").cast("string")).drop("row_id")
+    """The two feeds of the sheet, told apart by ``feed``.
+
+    ``mapping`` has every row whose chapter the CRM knows. ``chapters`` has one active row for each chapter with a
+    fundraiser, that with the lowest fundraiser id compared as text, so that ``10`` comes before ``9``.
+    """
+    rows = sheet(ops).where(F.col("chapter_id").isNotNull())
+    partners = ops.raw("crm_records").where(F.col("entity") == "partners").select(F.col("record_id").alias("_partner")).distinct()
+    known = rows.join(partners, rows["chapter_id"].try_cast("long") == partners["_partner"], "left_semi")
+    active = rows.where((F.lower("chapter_status") == "active") & F.col("fundraiser_id").isNotNull())
+    first = active.groupBy("chapter_id").agg(F.min(F.struct("fundraiser_id", "row_id", F.struct("*").alias("row"))).alias("_first")).select("_first.row.*")
+    return union_all(known.withColumn("feed", F.lit("mapping")), first.withColumn("feed", F.lit("chapters"))).select("feed", "row_id", *CELLS)
 
 
 def chapter_mapping_dimension(ops: Ops) -> DataFrame:
-    """Every live school with its best sheet row and the newest active city lead of its city.
+    """Every school, removed ones too, with its best sheet row and the newest active city lead of its city.
 
     An active row beats others, then the one with the lowest fundraiser number.
     """
@@ -63,6 +67,6 @@ def chapter_mapping_dimension(ops: Ops) -> DataFrame:
     leads = ops.latest("volunteers").where((F.col("user_role") == "ROLE_CODE.CHO") & F.col("is_active")).select(
         clean_text("city").alias("_city"), F.col("user_id_number").alias("lead_id"), "created_date")
     leads = dedup_latest(leads.where(F.col("_city").isNotNull()), ["_city"], ["created_date", "lead_id"]).drop("created_date")
-    schools = ops.latest_schools.where(live()).select("school_id", "name", "city")
+    schools = ops.latest_schools.select("school_id", "name", "city", "is_removed")
     out = schools.join(best, schools["school_id"] == best["_chapter"], "left")
     return out.join(leads, out["city"] == leads["_city"], "left").drop("_chapter", "_city")

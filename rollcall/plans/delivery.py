@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import (consistency_band, count_recurrences, safe_pct,
                                 snap_to_weekday, utc_day, weekday_number, year_bounds)
 from rollcall.functions.dates import as_date
-from rollcall.operators import (agg_string, blackout_dates, dedup_latest, expand_recurrences,
+from rollcall.operators import (agg_map, agg_string, blackout_dates, dedup_latest, expand_recurrences,
                                 join_nearest_date)
 from rollcall.plans.entities import Ops, live
 
@@ -385,15 +385,26 @@ def volunteer_session_marks(ops: Ops, volunteer_subs: DataFrame, as_of,
                       F.col("session_day").isNotNull().alias("matched"))
 
 
-def roster_attendance(ops: Ops, child_by_date: DataFrame) -> DataFrame:
-    """Every held session by every child placed on its class, marked or not.
+#: Questions of the volunteer's form that the roster shows: the overall one and the first of each group.
+ROSTER_QUESTIONS = ["q5", "q1_1", "q2_1", "q3_1", "q4_1"]
+
+
+def roster_attendance(ops: Ops, child_by_date: DataFrame, volunteer_subs: DataFrame) -> DataFrame:
+    """Every held session by every child placed on its class, marked or not, with the volunteers' feedback.
 
     A session was held on each date with a mark of any child. ``attended`` is NULL for a child whom nobody
-    marked, and true if any of the child's marks of that date is.
+    marked, and true if any of the child's marks of that date is. The answers are those of the session's
+    volunteer forms, each question's from the form changed last that answers it.
     """
     keys = ["scheduled_class_id", "session_day"]
     marks = child_by_date.where(F.col("session_day").isNotNull()).groupBy(*keys, "child_id").agg(
         F.count("*").alias("_marks"), F.bool_or("attended").alias("attended"))
     placed = child_allocations(ops).select("scheduled_class_id", "child_id", "school_id", "academic_year_id").distinct()
-    out = marks.select(*keys).distinct().join(placed, "scheduled_class_id").join(marks, [*keys, "child_id"], "left")
-    return out.select(*keys, "child_id", "school_id", "academic_year_id", F.col("_marks").isNotNull().alias("is_marked"), "attended")
+    asked = F.map_filter("answers", lambda question, _: question.isin(ROSTER_QUESTIONS))
+    answers = _snap(volunteer_subs.select("form_id", "scheduled_class_id", "entry_updated", asked.alias("answers")), ops)
+    answers = answers.where(F.col("session_day").isNotNull()).select(*keys, "entry_updated", "form_id", F.explode("answers").alias("question", "answer"))
+    answers = agg_map(answers, keys, "question", "answer", ["entry_updated", "form_id"])
+    sessions = marks.select(*keys).distinct().join(answers, keys, "left")
+    out = sessions.join(placed, "scheduled_class_id").join(marks, [*keys, "child_id"], "left")
+    return out.select(*keys, "child_id", "school_id", "academic_year_id", F.col("_marks").isNotNull().alias("is_marked"), "attended",
+                      *[F.try_element_at("answers", F.lit(q)).alias(f"answer_{q}") for q in ROSTER_QUESTIONS])

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import clean_text, safe_pct, strip_ws, utc_day
-from rollcall.operators import dedup_latest, join_latest
+from rollcall.operators import dedup_latest, join_latest, last_two, union_spine
+from rollcall.plans.coverage import LIFECYCLE_ACTIVE, LIFECYCLE_DROPPED, LIFECYCLE_NOT_CONVERTED
 from rollcall.plans.entities import Ops, live
 from rollcall.plans.migration import removal_reason
 
@@ -43,9 +44,9 @@ def with_agreement(ops: Ops, partners: DataFrame) -> DataFrame:
 
 
 def with_organiser(ops: Ops, partners: DataFrame) -> DataFrame:
-    """Attach the newest organiser's user number and name."""
-    organisers = crm_latest(ops, "partner_cos", "partner_id", "co_id")
-    out = join_latest(partners, organisers, "partner_id", "partner_id", NEWEST, ["co_id"])
+    """Attach the organiser whose record changed last: user number, name and ``organiser_changed``."""
+    organisers = crm_latest(ops, "partner_cos", "partner_id", "co_id").withColumn("organiser_changed", F.col("updated_at"))
+    out = join_latest(partners, organisers, "partner_id", "partner_id", ["organiser_changed", *NEWEST], ["co_id", "organiser_changed"])
     users = ops.latest("volunteers").select(F.col("user_id_number").alias("_user"), strip_ws("user_display_name").alias("co_name"))
     return out.join(users, out["co_id"] == users["_user"], "left").drop("_user")
 
@@ -83,7 +84,7 @@ def partner_master(ops: Ops) -> DataFrame:
     """Live, named partners with organiser, contact, last meeting, active MOU, agreement and last change.
 
     A contact is the newest link between a contact person and the partner. ``changed_at`` is the latest
-    change of the partner, its agreement, its MOU or its contact link.
+    change of the partner, its agreement, its MOU, its organiser, its contact link or one of its meetings.
     """
     out = with_organiser(ops, with_agreement(ops, live_partners(ops).where(F.col("partner_name").isNotNull())))
     mous = crm_latest(ops, "mous", "partner_id", "mou_status", "mou_end_date").where(F.col("mou_status") == "active")
@@ -93,9 +94,9 @@ def partner_master(ops: Ops) -> DataFrame:
     people = crm_latest(ops, "pocs", "poc_name").select(F.col("record_id").alias("_poc"), clean_text("poc_name").alias("contact_name"))
     out = out.join(people, out["c_poc_id"] == people["_poc"], "left")
     meetings = crm_latest(ops, "meetings", "partner_id", "meeting_date").groupBy(F.col("partner_id").alias("_partner")).agg(
-        F.max("meeting_date").alias("last_meeting"))
+        F.max("meeting_date").alias("last_meeting"), F.max("updated_at").alias("_met"))
     out = out.join(meetings, out["partner_id"] == meetings["_partner"], "left")
-    changed = F.greatest("updated_at", "agreement_changed", "m_updated_at", "c_updated_at")
+    changed = F.greatest("updated_at", "agreement_changed", "m_updated_at", "c_updated_at", "organiser_changed", "_met")
     return out.select("partner_id", "partner_name", "agreement_stage", "co_id", "co_name", "contact_name", "last_meeting",
                       F.col("m_mou_end_date").alias("mou_end_date"), changed.alias("changed_at"))
 
@@ -124,28 +125,59 @@ def meeting_follow_ups(ops: Ops) -> DataFrame:
                         planned.alias("has_follow_up"), F.when(gap >= 0, gap).alias("gap_days"))
 
 
+def mou_renewals(ops: Ops) -> DataFrame:
+    """Live partners by their last two MOUs: renewed, active, not renewed or formerly active.
+
+    An active MOU after another one that was in force is a renewal, an expired one after such is a partner that
+    renewed once and then stopped. Partners whose last MOU is neither active nor expired are left out.
+    """
+    mous = crm_latest(ops, "mous", "partner_id", "mou_status", "mou_start_date", "mou_end_date")
+    last = last_two(mous, "partner_id", NEWEST, ["mou_status", "mou_start_date", "mou_end_date"])
+    before = F.coalesce(F.col("previous_mou_status").isin("active", "expired"), F.lit(False))
+    kind = (F.when((F.col("mou_status") == "active") & before, "renewed").when(F.col("mou_status") == "active", "active")
+            .when((F.col("mou_status") == "expired") & before, "not renewed").when(F.col("mou_status") == "expired", "formerly active"))
+    return live_partners(ops).select("partner_id", "partner_name").join(last.withColumn("renewal", kind), "partner_id").where(
+        F.col("renewal").isNotNull()).select("partner_id", "partner_name", "renewal", "mou_start_date", "mou_end_date",
+                                             "previous_mou_status", "previous_mou_end_date")
+
+
+def agreement_lifecycle(ops: Ops, partners: DataFrame) -> DataFrame:
+    """Attach ``lifecycle``: converted now, dropped after a conversion, or never converted.
+
+    The newest live agreement tells what holds now, and any version of any agreement whether the partner ever was converted.
+    """
+    history = ops.raw("crm_records").where((F.col("entity") == "partner_agreements") & (F.col("conversion_stage") == "converted"))
+    ever = history.select(F.col("partner_id").alias("_ever")).distinct()
+    out = with_agreement(ops, partners)
+    out = out.join(ever, out["partner_id"] == ever["_ever"], "left")
+    return out.withColumn("lifecycle", F.when(F.col("converted"), LIFECYCLE_ACTIVE).when(F.col("_ever").isNotNull(), LIFECYCLE_DROPPED)
+                          .otherwise(LIFECYCLE_NOT_CONVERTED)).drop("_ever")
+
+
 def school_reconciliation(ops: Ops) -> DataFrame:
-    """Converted partners of the CRM against live schools of the ops application, whichever side they are on.
+    """Live partners of the CRM against live schools of the ops application, whichever side they are on.
 
-    ``presence`` is both, crm or ops. Active children are compared with the number in the newest active
-    MOU. ``removals`` counts the standing entries of the removal log by reason.
+    ``presence`` is both, crm or ops. ``lifecycle`` comes from the partner's agreements; a school that the CRM
+    doesn't know was never converted. Active children are compared with the number in the newest active MOU.
+    ``removals`` counts the standing entries of the removal log by reason.
     """
-    crm = with_agreement(ops, live_partners(ops)).where("converted")
+    crm = agreement_lifecycle(ops, live_partners(ops))
     mous = crm_latest(ops, "mous", "partner_id", "mou_status", "confirmed_child_count").where(F.col("mou_status") == "active")
     crm = join_latest(crm, mous, "partner_id", "partner_id", NEWEST, ["confirmed_child_count"])
-    crm = crm.select(F.col("partner_id").alias("crm_id"), "partner_name", F.col("confirmed_child_count").alias("contracted"))
+    crm = crm.select(F.col("partner_id").alias("crm_id"), "partner_name", "lifecycle", F.col("confirmed_child_count").alias("contracted"))
     schools = ops.latest_schools.where(live()).select("school_id", "name")
     both = crm.join(schools, crm["crm_id"] == schools["school_id"], "full")
     both = both.select(F.coalesce("school_id", "crm_id").alias("school_id"), F.coalesce("name", "partner_name").alias("name"),
                        F.when(F.col("crm_id").isNull(), "ops").when(F.col("school_id").isNull(), "crm")
-                       .otherwise("both").alias("presence"), "contracted")
+                       .otherwise("both").alias("presence"),
+                       F.coalesce("lifecycle", F.lit(LIFECYCLE_NOT_CONVERTED)).alias("lifecycle"), "contracted")
     children = ops.latest_children.where(live() & F.col("is_active")).groupBy("school_id").agg(F.count("*").alias("children"))
     gone = ops.resolve(ops.latest("removals").where(live()), "school_id", "schools", "r_school")
     gone = gone.groupBy(F.col("r_school").alias("school_id"), removal_reason("removal_reason").alias("reason")).agg(F.count("*").alias("n"))
     gone = gone.groupBy("school_id").agg(F.array_join(F.sort_array(F.collect_list(F.concat_ws(": ", "reason", "n"))), "; ").alias("removals"))
     out = both.join(children, "school_id", "left").join(gone, "school_id", "left")
     out = out.withColumn("children", F.coalesce("children", F.lit(0)))
-    return out.select("school_id", "name", "presence", "contracted", "children",
+    return out.select("school_id", "name", "presence", "lifecycle", "contracted", "children",
                       safe_pct("children", "contracted", 2).alias("fulfilment_pct"), "removals")
 
 
@@ -194,9 +226,15 @@ def paid_donations(ops: Ops, since) -> DataFrame:
 
 
 def fundraising_summary(ops: Ops, milestone: int) -> DataFrame:
-    """Per fundraiser: first donation, number and sum of paid donations, and whether they reach ``milestone``."""
-    sums = payments(ops).where(F.col("fundraiser_id").isNotNull()).groupBy("fundraiser_id").agg(
-        F.min("payment_date").alias("first_donation"), F.count("*").alias("donations"), F.sum("total").alias("raised"))
-    users = ops.latest("volunteers").select(F.col("user_id_number").alias("_user"), strip_ws("user_display_name").alias("name"))
-    return sums.join(users, sums["fundraiser_id"] == users["_user"], "left").select(
-        "fundraiser_id", "name", "first_donation", "donations", "raised", (F.col("raised") >= milestone).alias("reached"))
+    """Every live recruit and every fundraiser: first donation, number and sum of paid donations, and whether it
+    reaches ``milestone``. Those who raised nothing have 0."""
+    people = ops.latest("volunteers").select(F.col("user_id_number").alias("_user"), strip_ws("user_display_name").alias("name"))
+    users = ops.latest("volunteers", "_id").select(F.col("_id").alias("_uid"), F.col("user_id_number").alias("user_id"))
+    recruits = ops.latest("recruits").where(live()).select("volunteer_id")
+    recruits = recruits.join(users, recruits["volunteer_id"] == users["_uid"]).select("user_id")
+    paid = payments(ops).where(F.col("fundraiser_id").isNotNull()).select(F.col("fundraiser_id").alias("user_id"), "payment_date", "total")
+    sums = union_spine([recruits, paid], ["user_id"], ["is_recruit", "is_fundraiser"], [
+        F.min("payment_date").alias("first_donation"), F.count("total").alias("donations"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("raised")])
+    return sums.join(people, sums["user_id"] == people["_user"], "left").select(
+        "user_id", "name", "is_recruit", "first_donation", "donations", "raised", (F.col("raised") >= milestone).alias("reached"))

@@ -3,7 +3,7 @@
   QUALIFY row_number() OVER (PARTITION BY partner_id ORDER BY created_at DESC, record_id DESC) = 1),
 organiser AS (
   SELECT * FROM {{crm:partner_cos:partner_id, co_id}}
-  QUALIFY row_number() OVER (PARTITION BY partner_id ORDER BY created_at DESC, record_id DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY partner_id ORDER BY updated_at DESC, created_at DESC, record_id DESC) = 1)
 SELECT p.record_id AS partner_id, nullif(trim(p.partner_name), '') AS partner_name, p.city_id, o.co_id, trim(u.user_display_name) AS co_name
 FROM {{crm:partners:partner_name, city_id, is_removed}} p
 JOIN agreement a ON p.record_id = a.partner_id AND a.conversion_stage = 'converted'

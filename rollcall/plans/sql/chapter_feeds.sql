@@ -1,9 +1,9 @@
 , cells AS (
-  SELECT TRY_CAST(trim(chapter_id) AS BIGINT) AS chapter_id, nullif(trim(chapter_name), '') AS chapter_name, nullif(trim(city_name), '') AS city_name,
-    nullif(trim(state), '') AS state, nullif(trim(worknode_id), '') AS worknode_id, nullif(trim(cho_id), '') AS cho_id,
-    TRY_CAST(trim(fundraiser_id) AS BIGINT) AS fundraiser, row_id
-  FROM chapter_sheet WHERE lower(trim(chapter_status)) = 'active')
-SELECT chapter_id, chapter_name, city_name, state, worknode_id, cho_id, CAST(fundraiser AS VARCHAR) AS fundraiser_id
-FROM cells WHERE chapter_id IN (SELECT record_id FROM crm_records WHERE entity = 'partners')
-QUALIFY row_number() OVER (PARTITION BY chapter_id ORDER BY fundraiser NULLS LAST, row_id DESC, chapter_name DESC NULLS LAST,
-  city_name DESC NULLS LAST, state DESC NULLS LAST, worknode_id DESC NULLS LAST, cho_id DESC NULLS LAST) = 1
+  SELECT row_id, COLUMNS(lambda c: c NOT IN ('row_id', '_airbyte_extracted_at')) FROM (
+    SELECT row_id, nullif(trim(COLUMNS(lambda c: c NOT IN ('row_id', '_airbyte_extracted_at'))), '') FROM chapter_sheet)),
+named AS (SELECT * FROM cells WHERE chapter_id IS NOT NULL)
+SELECT 'mapping' AS feed, * FROM named WHERE TRY_CAST(chapter_id AS BIGINT) IN (SELECT record_id FROM crm_records WHERE entity = 'partners')
+UNION ALL BY NAME
+SELECT 'chapters' AS feed, * FROM (
+  SELECT * FROM named WHERE lower(chapter_status) = 'active' AND fundraiser_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY chapter_id ORDER BY fundraiser_id, row_id) = 1)

@@ -26,14 +26,15 @@ def keep_as_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(write_snapshot(df, path))
 
 
-def write_sorted(df: DataFrame, path: str, order: list[Column], files: int) -> str:
+def write_sorted(df: DataFrame, path: str, order: list[Column], files: int | None = None) -> str:
     """Write ``df`` in one order across all its files: read by name, one after another, they give sorted rows.
 
     ``order`` holds sort columns, each with its direction and place of NULLs, such as ``F.desc_nulls_last(c)``.
     Rows are dealt out by ranges of the order, so no task sorts the whole table. Rows equal in all of ``order``
-    share a file; end it with a key to spread a very common value.
+    share a file; end it with a key to spread a very common value. Without ``files``, the session's number of
+    shuffle partitions holds.
     """
-    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return path
 
 
