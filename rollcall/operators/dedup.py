@@ -8,7 +8,7 @@ per input partition before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order of versions in the raw ops feeds: newest modification, then newest load, then greatest id.
@@ -46,6 +46,21 @@ def dedup_latest(df: DataFrame, keys: list, order: list | None = None,
     return keyed.agg(best.alias("_best")).select("_best.*")
 
 
+def latest_version(df: DataFrame, keys: list[str], order: list | None = None) -> DataFrame:
+    """One row per key, from the row with the greatest ``order`` values, reading only the columns used later.
+
+    ``dedup_latest`` compares whole rows, so it has to read them whole. Here only ``order`` is compared, and Spark
+    leaves out every column that the rest of a query doesn't need. Of rows that tie in ``order``, each column
+    takes its greatest value, so that a value beats a missing one; maps, which can't be compared, take any.
+    Each task keeps its newest rows of a key before the shuffle. NULL sorts lowest, and a NULL key forms a group.
+    """
+    order = VERSION_ORDER if order is None else order
+    newest = Window.partitionBy(*keys).orderBy(*[_expr(o).desc_nulls_last() for o in order])
+    top = df.withColumn("_place", F.rank().over(newest)).where("_place = 1")
+    kept = [(f.name, F.first if "map<" in f.dataType.simpleString() else F.max) for f in df.schema if f.name not in keys]
+    return top.groupBy(*keys).agg(*[pick(f"`{c}`").alias(c) for c, pick in kept]).select(*[f"`{c}`" for c in df.columns])
+
+
 def flag_single_latest(df: DataFrame, order: list, flag: str) -> DataFrame:
     """Mark exactly one row of the whole table (greatest ``order``) with ``flag`` = true.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import strip_prefix, strip_ws, utc_day
-from rollcall.operators import dedup_latest, resolve_key
+from rollcall.operators import dedup_latest, latest_version, resolve_key
 from rollcall.sources import BUSINESS_KEYS, keep_as_table, read_raw
 
 
@@ -59,7 +59,7 @@ class Ops:
         key = by or BUSINESS_KEYS[name]
         if (name, key) not in self._latest:
             self._latest[(name, key)] = self._keep(f"latest_{name}_by_{key}",
-                                                   dedup_latest(self.raw(name), [key]))
+                                                   latest_version(self.raw(name), [key]))
         return self._latest[(name, key)]
 
     def uid_map(self, name: str) -> DataFrame:
@@ -139,12 +139,20 @@ class Ops:
             "school_id", "academic_year_id", "year_label", "is_active")
 
     # -- schedule ---------------------------------------------------------------
+    @cached_property
+    def _year_of_school_year(self) -> DataFrame:
+        """Opaque id of each school-year with its business id and academic year, looked up together."""
+        rows = self.latest("school_years").select(
+            F.col("_id").alias("_sy_uid"), F.col("school_academic_year_id").alias("r_sy_id"), "academic_year_id",
+            "modified_date", "_airbyte_extracted_at")
+        top = dedup_latest(rows, ["_sy_uid"], ["modified_date", "_airbyte_extracted_at", "r_sy_id"])
+        return self.resolve(top.select("_sy_uid", "r_sy_id", "academic_year_id"), "academic_year_id", "academic_years",
+                            "r_year_id").drop("academic_year_id")
+
     def _attach_school_year(self, df: DataFrame) -> DataFrame:
         """Resolve ``school_academic_year_id`` to the school-year id and its academic year."""
-        df = self.resolve(df, "school_academic_year_id", "school_years", "r_sy_id")
-        sy = self.school_years.select(F.col("school_year_id").alias("_sy_id"),
-                                      F.col("academic_year_id").alias("r_year_id"))
-        return df.join(sy, df["r_sy_id"] == sy["_sy_id"], "left").drop("_sy_id")
+        years = self._year_of_school_year
+        return df.join(years, df["school_academic_year_id"] == years["_sy_uid"], "left").drop("_sy_uid")
 
     @cached_property
     def sections(self) -> DataFrame:

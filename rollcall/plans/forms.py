@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rollcall.functions import blank_to_null, text_flag
-from rollcall.operators import dedup_latest, issue_list
+from rollcall.operators import issue_list, latest_version
 
 CHILD = "childAttendance"
 VOLUNTEER = "volunteerAttendance"
@@ -109,7 +109,7 @@ def parse_forms(raw: DataFrame) -> DataFrame:
 
 def _one_per_id(df: DataFrame) -> DataFrame:
     """Collapse verbatim repeats of a document id (latest load wins, ties by content)."""
-    return dedup_latest(df, ["form_id"], ["_airbyte_extracted_at"]).drop("_airbyte_extracted_at")
+    return latest_version(df, ["form_id"], ["_airbyte_extracted_at"]).drop("_airbyte_extracted_at")
 
 
 CHILD_COLUMNS = ["form_id", "child_id", "school_id", "volunteer_id", "scheduled_class_id",

@@ -162,6 +162,30 @@ def test_latest_version_pick_combines_before_the_shuffle(spark):
     assert "Window" not in plan
 
 
+def test_latest_version_reads_only_used_columns_and_combines_before_the_shuffle(spark, small_dir):
+    """A count needs keys and flags: no names, birthdays or feedback are read or shuffled."""
+    plan = _plan(jobs.school_child_counts(spark, small_dir))
+    assert plan.index("WindowGroupLimit") and "dob" not in plan and "first_name" not in plan and "partner_name" not in plan
+    summary = _plan(jobs.sessions_summary(spark, small_dir))
+    assert all(c not in summary for c in ("_feedback#", "answers#", "section_name#", "user_display_name", "contact_number"))
+
+
+@pytest.mark.parametrize("name, unused", [
+    ("class_operations", "section_name"), ("school_staffing", "first_name"), ("recruitment_targets", "slot_name"), ("volunteers_in_school", "user_display_name"),
+    ("assignment_tenure", "academic_year:"), ("child_section_bridge", "last_name"), ("school_coverage", "class_name"), ("cancellations", "holiday_description"),
+    ("volunteer_consistency", "subject_name"), ("child_allocations", "gender")])
+def test_scans_leave_out_unused_columns(spark, small_dir, name, unused):
+    reads = [line for line in _plan(jobs.JOBS[name](spark, small_dir)).splitlines() if line.startswith("ReadSchema")]
+    assert reads and not any(unused in line for line in reads)
+
+
+def test_latest_version_fills_ties_with_values(spark):
+    from rollcall.operators import latest_version
+    rows = spark.createDataFrame([(1, 1, "old", None), (1, 2, None, True), (1, 2, "b", None), (None, 5, "c", False), (None, None, "d", None)],
+                                 "k int, t int, a string, flag boolean")
+    assert sorted(map(str, map(tuple, latest_version(rows, ["k"], ["t"]).collect()))) == sorted(map(str, [(1, 2, "b", True), (None, 5, "c", False)]))
+
+
 def test_staging_rerun_rewrites_the_same_tables(spark, small_dir, tmp_path):
     out = str(tmp_path / "staged")
     first = sorted(jobs.stage_ops_entities(spark, small_dir, out).collect())
