@@ -43,8 +43,15 @@ def build_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFr
     A row is a shard: its documents (``docs``), their distinct ``terms`` in order, where each term's postings
     ``ends``, and the postings' ``strata``, frequencies ``tf`` and ``places`` in ``docs`` as 32-bit numbers.
     """
-    sizes = docs.select(F.regexp_count("text", F.lit(TERM)).cast("long").alias("n")).where("n > 0")
-    n_docs, n_terms = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    docs = docs.where("text is not null").select("doc", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = [len(x.translate(READ_AS).split()) for x in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_pydict({"docs": [sum(map(bool, n))], "terms": [sum(n)]})
+
+    n_docs, n_terms = docs.mapInArrow(count, "docs long, terms long").agg(
+        F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
 
     def shard(keys: list[int], found: list[np.ndarray], numbers: dict[bytes, int]) -> pa.RecordBatch:
         lengths = np.array([len(x) for x in found], "i8")
@@ -85,7 +92,7 @@ def build_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFr
             yield shard(keys, found, numbers)
 
     schema = "docs array<long>, terms array<binary>, ends binary, strata binary, tf binary, places binary"
-    index = docs.where("text is not null").select("doc", "text").mapInArrow(gather, schema)
+    index = docs.mapInArrow(gather, schema)
     return keep_as_table(spark, index, path), n_docs, n_terms
 
 
