@@ -301,6 +301,11 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, most: in
     spelled = (left.select("ids", F.posexplode("ids").alias("place", "id")).join(words.select("id", "lang", "word"), "id")
                .groupBy("ids").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
                .select("ids", "lang", F.array_join(F.transform("words", lambda x: x["word"].cast("string")), " ").alias("phrase")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.col("phrase").cast("binary"))
-    ranked = left.join(spelled, "ids").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    def best(rows: DataFrame, *groups: str) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), F.col("phrase").cast("binary"))
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    # First within parts of a language, so that no task gets all of its phrases.
+    ranked = best(best(left.join(spelled, "ids").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64))), "lang", "part"), "lang")
     return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
