@@ -21,12 +21,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.plans import (audits, chapters, coverage, dashboards, delivery, donations, forms, migration,
-                            partners, people, sessions, staging)
+                            partners, people, preflight, sessions, staging)
 from rollcall.plans.entities import Ops
 from rollcall.session import create_session, work_dir
 from rollcall.sources import export_csv, keep_as_table, scan_source, table_path, write_snapshot, write_sorted
@@ -564,6 +565,18 @@ def column_checks(spark, root, ops: Ops | None = None):
     return audits.column_checks(_ops(spark, root, ops))
 
 
+def migration_preflight(spark, root, out_dir: str | None = None, ops: Ops | None = None):
+    """Check the migration feeds as the new application would; count the rows that break each rule.
+
+    The feeds are written once and read back for all checks. Rejected rows are set aside under
+    ``<out_dir>/rejected``, with their feed, rule and column.
+    """
+    out_dir = out_dir or work_dir(spark, "preflight")
+    feeds = {name: keep_as_table(spark, df, os.path.join(out_dir, name)) for name, df in preflight.build_feeds(_ops(spark, root, ops)).items()}
+    rejected = reduce(DataFrame.unionAll, [preflight.rejected_rows(feeds, name) for name in feeds])
+    return preflight.count_rejected(keep_as_table(spark, rejected, os.path.join(out_dir, "rejected")), feeds)
+
+
 def student_roster(spark, root, ops: Ops | None = None):
     """Live children with school, section, class and subjects."""
     return people.student_roster(_ops(spark, root, ops))
