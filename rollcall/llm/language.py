@@ -7,7 +7,6 @@ into character n-grams, longest first; each place falls back to shorter n-grams
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -76,14 +75,13 @@ class LanguageModel:
         return self.languages[best], float(share[best] / share.sum())
 
 
-def learn(spark: SparkSession, labelled: DataFrame, max_docs: int = 8_000, min_count: int = 2,
-          max_words: int = 200_000, max_grams: int = 100_000, key: str = "doc_id", text: str = "text",
-          lang: str = "lang") -> LanguageModel:
+def learn(spark: SparkSession, labelled: DataFrame, max_docs: int = 8_000, min_count: int = 2, key: str = "doc_id",
+          text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit a model on about ``max_docs`` labelled texts, shared evenly among the languages.
 
     Languages with fewer texts than their share are used whole. The texts are picked by the hash of their
-    key, so the model is the same on every run. ``max_words`` and ``max_grams`` keep the most frequent
-    entries and bound the model's size. Rows without a language or text teach nothing.
+    key, so the model is the same on every run. All their words and n-grams that occur ``min_count`` times are
+    learnt, so ``max_docs`` alone bounds the model. Rows without a language or text teach nothing.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
@@ -102,13 +100,12 @@ def learn(spark: SparkSession, labelled: DataFrame, max_docs: int = 8_000, min_c
         F.sequence(F.lit(1), F.greatest(F.length(framed) - n + 1, F.lit(1))), lambda at: F.substring(framed, at, n))))
     grams = words.select("lang", F.explode(grams).alias("piece"), "n").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
 
-    def table(counted: DataFrame, most: int) -> dict[str, np.ndarray]:
+    def table(counted: DataFrame) -> dict[str, np.ndarray]:
         each = [F.sum(F.when(F.col("lang") == c, F.col("n")).otherwise(0)).alias(f"n{i}") for i, c in enumerate(languages)]
-        top = (counted.groupBy("piece").agg(F.sum("n").alias("n"), *each).where(F.col("n") >= min_count)
-               .orderBy(F.desc("n"), "piece").limit(most))
-        return {r[0]: np.array(r[2:], "f8") for r in top.collect()}
+        known = counted.groupBy("piece").agg(F.sum("n").alias("n"), *each).where(F.col("n") >= min_count).orderBy("piece")
+        return {r[0]: np.array(r[2:], "f8") for r in known.collect()}
 
-    return LanguageModel(languages, table(words, max_words), table(grams, max_grams))
+    return LanguageModel(languages, table(words), table(grams))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -119,13 +116,13 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch.column(text)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[*batch.schema.names, "lang_pred", "score"])
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                                          names=["lang_pred", "score"])
 
+    # Only the text goes to Python, and only the result comes back.
     docs = docs.drop("lang_pred", "score")
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(predict, f"{kept}, lang_pred string, score double")
+    return docs.withColumn("_language", predict(F.col(text))).select(
+        *[f"`{c}`" for c in docs.columns], "_language.lang_pred", "_language.score")

@@ -1,5 +1,7 @@
 """Held-out accuracy of the language model, and texts without a language."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs, language
@@ -31,3 +33,34 @@ def test_odd_rows_and_empty_table(spark, odd_docs):
     empty = odd_docs.where(F.lit(False))
     assert language.identify(odd_docs, language.learn(spark, empty)).where("lang_pred <> 'und'").count() == 0
     assert language.identify(empty, language.learn(spark, odd_docs)).count() == 0
+
+
+def test_scores_match_a_brute_force_model(spark):
+    """Every word and n-gram seen twice counts, however rare it is among the others."""
+    texts = [("the stone river the", "en"), ("the green stone", "en"), ("der stein fluss der", "de"), ("der stein gar", "de")] * 2
+    docs = spark.createDataFrame([(i, t, c) for i, (t, c) in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.learn(spark, docs, max_docs=1000)
+
+    def counted(pieces):
+        found = {}
+        for lang, piece in pieces:
+            found.setdefault(piece, {"de": 0, "en": 0})[lang] += 1
+        return {piece: n for piece, n in found.items() if sum(n.values()) >= 2}
+
+    def log(table, piece, lang):
+        return math.log10((table[piece][lang] + 0.5) / (sum(n[lang] for n in table.values()) + 0.5 * len(table)))
+    words = counted((c, w) for t, c in texts for w in t.split())
+    grams = {n: counted((c, f" {w} "[i:i + n]) for t, c in texts for w in t.split() for i in range(len(w) + 3 - n)) for n in range(1, 5)}
+
+    def brute(text):
+        total = {"de": 0.0, "en": 0.0}
+        for word in text.split():
+            places = [next((g for n in range(4, 0, -1) if (g := f" {word} "[i:i + n]) in grams[len(g)]), None) for i in range(len(word) + 1)]
+            places = [g for g in places if g]
+            for c in total:
+                total[c] += log(words, word, c) if word in words else sum(log(grams[len(g)], g, c) for g in places) / len(places)
+        best = max(total, key=total.get)
+        return best, 10 ** total[best] / sum(10 ** x for x in total.values())
+    for text in ("the river", "stein stone", "greens steinen", "gar gar the"):
+        lang, score = model.predict(text)
+        assert lang == brute(text)[0] and math.isclose(score, brute(text)[1], rel_tol=1e-9), text
