@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from rollcall.session import work_dir
 from rollcall.sources.sinks import keep_as_table
@@ -66,14 +64,15 @@ class LineRuns:
         return self._merged(paths).where(F.col("n_docs") >= min_docs).select("line", "last_doc")
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, drop: pd.Series) -> pd.Series:
-    def kept(whole, places):
-        if whole is None or places is None:
-            return whole
-        gone = set(places.tolist())
-        return "\n".join([line for i, line in enumerate(whole.split("\n")) if i not in gone])
-    return pd.Series([kept(t, d) for t, d in zip(text, drop)], dtype=object)
+def without_lines(text: Column, drop: Column) -> Column:
+    """The text without the lines at the places in ``drop``, which are sorted and count from 0.
+
+    What lies between two dropped lines is taken as one slice, so the work grows with the text alone.
+    """
+    starts = F.concat(F.array(F.lit(0)), F.transform(drop, lambda at: at + 1))
+    # The outer transform splits the text once for all slices.
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.flatten(F.zip_with(
+        starts, F.concat(drop, F.array(F.size(lines))), lambda start, end: F.slice(lines, start + 1, end - start))), "\n"))[0]
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
@@ -111,8 +110,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, min_cha
               .agg(F.sort_array(F.collect_set("place")).alias("_drop")))
     places = keep_as_table(spark, places, f"{folder}/places")
     joined = docs.join(places, (F.col(key) == F.col("_doc")) & (F.xxhash64(whole) == F.col("_version")), "left")
-    # Only texts that lose lines go through Python.
-    cleaned = _without(F.when(F.col("_drop").isNotNull(), F.col(text)), F.col("_drop"))
+    cleaned = without_lines(whole, F.col("_drop"))
     return (joined.withColumn("n_lines", F.size(F.split(whole, "\n")).cast("long"))
             .withColumn("n_dropped", F.coalesce(F.array_size("_drop"), F.lit(0)).cast("long"))
             .withColumn(text, F.when(F.col("_drop").isNull(), whole).otherwise(cleaned))
