@@ -1,21 +1,23 @@
-"""Score texts with a backoff language model that is held in Spark tables.
+"""Score texts with a backoff automaton of all word sequences of a corpus.
 
-The model has every word of the training texts and every longer word sequence that occurs at least
-``least`` times there, whatever the size of the corpus. A word's log-probability is that of the longest
-known sequence that ends in it, or else the backoff weight of the words before it plus the log-probability
-after one word less.
+Texts are numbered in blocks of about ``BLOCK_BYTES``. Each block lists its word sequences with their counts
+in training. The counts are summed over all blocks, and each block learns how often its sequences occur
+elsewhere. So a block can build the part of the model that its own texts can reach, with exact counts, and no
+task or driver ever holds the whole model. Nothing is dropped: the model grows with the corpus.
 
-Written as a difference to the shorter sequence, each known sequence adds one fixed number wherever it
-occurs, and unknown ones add nothing. So a text's score is a sum over its sequences, found by one join.
+The automaton's states are word sequences. Reading a word follows the state's arc for it. Where there is none,
+the failure arc leads to the sequence without its first word, at the price of that arc's weight.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,10 @@ from rollcall.sources.sinks import keep_as_table
 
 #: The token after each text's last word. No word is empty.
 END = b""
-#: Taken from the count of each known sequence and left to the sequences that are not known.
-DISCOUNT = 0.5
-#: Tokens that a worker gathers before it hands on their sequences.
-GATHERED = 1_000_000
+#: Text that a block gathers. A longer text is a block of its own.
+BLOCK_BYTES = 4_000_000
+#: Counts of sequences that are summed in one group.
+GROUP_COUNTS = 4_000_000
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -35,122 +37,222 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def sequences(rows: DataFrame, order: int, by_row: bool) -> DataFrame:
-    """All word sequences of up to ``order`` words in (row, text), joined by blanks.
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in their smallest type, compressed."""
+    out = io.BytesIO()
+    np.save(out, values.astype(np.min_scalar_type(int(values.max(initial=0)))))
+    return len(out.getvalue()).to_bytes(8, "little") + pa.compress(out.getvalue(), "zstd", asbytes=True)
 
-    Returns (size, words, n), or with ``by_row`` (words, rows, times): the rows that have the sequence and how
-    often. A sequence comes once for about every ``GATHERED`` tokens, so even the most common one has few rows.
+
+def unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.load(io.BytesIO(pa.decompress(data[8:], size, "zstd", asbytes=True)))
+
+
+class Sequences:
+    """The distinct word sequences of one block.
+
+    ``place[s]`` has, for each token, the number of the sequence of ``s + 1`` words that starts there, or -1 where
+    it would cross into the next text. ``keys`` and ``counts`` hold a 64-bit hash and the count in training texts
+    of each sequence, single words first; ``first[s]`` is the number of the first sequence of ``s + 1`` words.
+    The lowest bit of a key is 1 for single words alone.
     """
 
-    def listed(found: list[bytes], owners: list[int], sizes: list[int]) -> Iterator[pa.RecordBatch]:
-        coded = pa.array(found, pa.binary()).dictionary_encode()
-        single, ids = coded.dictionary, coded.indices.to_numpy().astype("i8")
-        text, names, place = np.repeat(np.arange(len(sizes)), sizes), single, ids
-        for size in range(1, order + 1):
-            if size > 1:
-                if len(ids) < size:
-                    return
-                keys, place = np.unique(place[:-1] * len(single) + ids[size - 1:], return_inverse=True)
-                begin, last = np.divmod(keys, len(single))
-                names = pc.binary_join_element_wise(names.take(pa.array(begin)), single.take(pa.array(last)), b" ")
-            # No sequence crosses from one text into the next.
-            inside = np.flatnonzero(text[:len(place)] == text[size - 1:])
-            if not by_row:
-                n = np.bincount(place[inside], minlength=len(names))
-                seen = np.flatnonzero(n)
-                yield pa.RecordBatch.from_pydict({"size": np.full(len(seen), size, "i4"), "words": names.take(pa.array(seen)), "n": n[seen]})
-                continue
-            pairs, times = np.unique(place[inside] * len(sizes) + text[inside], return_counts=True)
-            sequence, row = np.divmod(pairs, len(sizes))
-            first = np.flatnonzero(np.diff(sequence, prepend=-1))
-            ends = pa.array(np.append(first, len(pairs)), pa.int32())
-            yield pa.RecordBatch.from_pydict({
-                "words": names.take(pa.array(sequence[first])),
-                "rows": pa.ListArray.from_arrays(ends, pa.array(np.array(owners, "i8")[row])),
-                "times": pa.ListArray.from_arrays(ends, pa.array(times.astype("i8")))})
+    def __init__(self, ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, train: np.ndarray, order: int):
+        ids = ids.astype("i8")
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        learnt = train[text]
+        self.place, self.first = [ids], [0, len(hashes)]
+        keys, counts = [hashes | np.uint64(1)], [np.bincount(ids[learnt], minlength=len(hashes))]
+        for size in range(2, order + 1):
+            start = np.flatnonzero(text[:1 - size] == text[size - 1:])
+            codes = (self.place[-1][start] - self.first[-2]) * len(hashes) + ids[start + size - 1]
+            codes, found = np.unique(codes, return_inverse=True)
+            before, last = np.divmod(codes, len(hashes))
+            mixed = keys[-1][before] * np.uint64(0x9E3779B97F4A7C15) + hashes[last]
+            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            keys.append((mixed ^ mixed >> np.uint64(32)) & ~np.uint64(1))
+            counts.append(np.bincount(found[learnt[start]], minlength=len(codes)))
+            place = np.full(len(ids), -1)
+            place[start] = found + self.first[-1]
+            self.place.append(place)
+            self.first.append(self.first[-1] + len(codes))
+        self.keys, self.counts = np.concatenate(keys), np.concatenate(counts)
+
+    def shares(self, groups: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Numbers of the sequences that are summed in each group."""
+        group = (self.keys >> np.uint64(1)) % np.uint64(groups)
+        order = np.argsort(group, kind="stable")
+        begin = np.flatnonzero(np.diff(group[order].astype("i8"), prepend=-1))
+        for numbers in np.split(order, begin[1:]):
+            yield int(group[numbers[0]]), numbers
+
+
+def blocks(rows: DataFrame, kind: str) -> DataFrame:
+    """Rows of (doc, text, train) as blocks of numbered words.
+
+    A block has its texts' keys, numbers of tokens and training flags, all tokens as numbers of words, and each
+    word's hash.
+    """
+    def encode(docs: list, texts: list, train: list) -> pa.RecordBatch:
+        words = [tokens(t) for t in texts]
+        coded = pa.array([w for text in words for w in text], pa.binary()).dictionary_encode()
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], "u8")
+        sizes, train = np.array([len(w) for w in words]), np.array(train, bool)
+        return pa.RecordBatch.from_pydict({
+            "docs": pa.array([pa.concat_arrays(docs).to_pylist()], pa.list_(docs[0].type)), "sizes": [pack(sizes)], "train": [pack(train.astype("u1"))],
+            "ids": [pack(coded.indices.to_numpy())], "hashes": [hashes.tobytes()],
+            "n_tokens": [int(sizes.sum())], "n_train": [int(sizes[train].sum())]})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, owners, sizes = [], [], []
+        docs, texts, train, held = [], [], [], 0
         for batch in batches:
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                words = tokens(text)
-                found += words
-                owners.append(row)
-                sizes.append(len(words))
-                if len(found) > GATHERED:
-                    yield from listed(found, owners, sizes)
-                    found, owners, sizes = [], [], []
-        if found:
-            yield from listed(found, owners, sizes)
+            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                docs.append(batch.column("doc").slice(i, 1))
+                texts.append(text)
+                train.append(batch.column("train")[i].as_py())
+                held += len(text or b"")
+                if held >= BLOCK_BYTES:
+                    yield encode(docs, texts, train)
+                    docs, texts, train, held = [], [], [], 0
+        if docs:
+            yield encode(docs, texts, train)
+
+    made = rows.select("doc", "text", "train").mapInArrow(
+        gather, f"docs array<{kind}>, sizes binary, train binary, ids binary, hashes binary, n_tokens long, n_train long")
+    return made.select(F.monotonically_increasing_id().alias("block"), "*")
 
-    return rows.select("row", "text").mapInArrow(
-        gather, "words binary, rows array<long>, times array<long>" if by_row else "size int, words binary, n long")
 
+def sequences(block: dict, order: int) -> Sequences:
+    return Sequences(unpack(block["ids"]), np.frombuffer(block["hashes"], "u8"), unpack(block["sizes"]),
+                     unpack(block["train"]).astype(bool), order)
 
-def model(spark: SparkSession, counts: DataFrame, order: int, tokens_and_words: int, folder: str) -> DataFrame:
-    """What each known sequence adds to a text's ``base`` and ``score`` and to its ``known`` words, per occurrence.
 
-    ``counts`` has (size, words, n) of the known sequences.
+def counts_elsewhere(table: DataFrame, order: int, groups: int) -> DataFrame:
+    """Per block and group, what the other blocks add to the counts of its sequences, in the block's own order.
+
+    ``words`` is the number of distinct training words of the group, given once.
     """
-    alone = F.log10((F.col("n") + 1) / F.lit(float(tokens_and_words + 1)))
-    known = counts.where("size = 1").select("words", "n", alone.alias("log"))
-    parts = [known.select("words", F.col("log").alias("base"), F.col("log").alias("score"), F.lit(1).alias("known"))]
-
-    def part(rows: DataFrame, words: str, score: str) -> DataFrame:
-        return rows.select(F.col(words).alias("words"), F.lit(0.0).alias("base"), F.col(score).alias("score"), F.lit(0).alias("known"))
-
-    for size in range(2, order + 1):
-        text = F.col("words").cast("string")
-        longer = counts.where(F.col("size") == size).select(
-            "words", "n", F.substring_index(text, " ", size - 1).cast("binary").alias("before"),
-            F.substring_index(text, " ", 1 - size).cast("binary").alias("rest"))
-        longer = longer.join(known.select(F.col("words").alias("rest"), F.col("log").alias("shorter")), "rest").drop("rest")
-        longer = keep_as_table(spark, longer, f"{folder}/longer{size}")
-        left = 1 - F.col("given") / F.col("n_before")
-        before = (longer.groupBy("before").agg((F.sum("n") - DISCOUNT * F.count("*")).alias("given"),
-                                               F.sum(F.pow(F.lit(10.0), "shorter")).alias("lower"))
-                  .join(known.select(F.col("words").alias("before"), F.col("n").alias("n_before")), "before")
-                  .select("before", "n_before", F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(1 - F.col("lower"), F.lit(1e-12)))
-                          .alias("weight")))
-        before = keep_as_table(spark, before, f"{folder}/before{size}")
-        known = longer.join(before, "before").withColumn("log", F.log10((F.col("n") - DISCOUNT) / F.col("n_before")))
-        known = known.select("words", "n", "log", (F.col("log") - F.col("shorter") - F.col("weight")).alias("more"))
-        known = keep_as_table(spark, known, f"{folder}/known{size}")
-        parts += part(known, "words", "more"), part(before, "before", "weight")
-    union = parts[0]
-    for other in parts[1:]:
-        union = union.unionAll(other)
-    return union.groupBy("words").agg(*[F.sum(c).alias(c) for c in ("base", "score", "known")])
-
-
-def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: int = 3, least: int = 2,
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1).to_pylist()[0]
+                found = sequences(block, order)
+                for group, numbers in found.shares(groups):
+                    yield pa.RecordBatch.from_pydict({"group": [group], "block": [block["block"]], "keys": [found.keys[numbers].tobytes()],
+                                                      "counts": [pack(found.counts[numbers])]})
+
+    def total(parts: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, "u8") for k in parts["keys"].to_pylist()]
+        own = [unpack(c).astype("i8") for c in parts["counts"].to_pylist()]
+        distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
+        # Whole numbers as doubles are exact up to 2 ** 53.
+        sums = np.bincount(number, np.concatenate(own), len(distinct)).astype("i8")
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        others = [pack(sums[n] - c) for n, c in zip(np.split(number, cuts), own)]
+        words = np.count_nonzero((distinct & np.uint64(1) == 1) & (sums > 0))
+        return pa.table({"group": parts["group"], "block": parts["block"], "others": pa.array(others, pa.binary()),
+                         "words": pa.array([words] + [0] * (len(own) - 1), pa.int64())})
+
+    sent = table.select("block", "sizes", "train", "ids", "hashes").mapInArrow(send, "group long, block long, keys binary, counts binary")
+    return sent.groupBy("group").applyInArrow(total, "group long, block long, others binary, words long")
+
+
+class Automaton:
+    """The states, arcs and failure arcs that the texts of one block can reach.
+
+    A word that follows the sequence h has the probability (c(h word) + prior * p) / (c(h) + prior), where p is its
+    probability after h without its first word. Alone, it has (c + 1) / (N + V + 1). State -1 is the empty sequence.
+    """
+
+    def __init__(self, found: Sequences, counts: np.ndarray, tokens_and_words: int, prior: float):
+        order, first, single = len(found.place), found.first, found.first[1]
+        self.words = np.log10((counts[:single] + 1) / (tokens_and_words + 1))
+        weight = np.log10(prior / (counts + prior))
+        chance, shorter = np.empty(len(counts)), np.full(len(counts), -1)
+        chance[:single] = 10 ** self.words
+        self.arcs: dict[int, int] = {}
+        for size in range(1, order):
+            # Any place of a sequence tells the sequences that it is made of.
+            where = np.empty(first[size + 1] - first[size], "i8")
+            start = np.flatnonzero(found.place[size] >= 0)
+            where[found.place[size][start] - first[size]] = start
+            numbers = np.arange(first[size], first[size + 1])
+            before, rest = found.place[size - 1][where], found.place[size - 1][where + 1]
+            shorter[numbers] = rest
+            chance[numbers] = (counts[numbers] + prior * chance[rest]) / (counts[before] + prior)
+            known = counts[numbers] > 0
+            arcs = before * single + found.place[0][where + size]
+            self.arcs.update(zip(arcs[known].tolist(), numbers[known].tolist()))
+        # After the longest sequences, and after words that training lacks, the next state is a shorter one.
+        state = np.arange(len(counts))
+        if order > 1:
+            state[first[order - 1]:] = shorter[first[order - 1]:]
+        else:
+            state[:] = -1
+        state[:single][counts[:single] == 0] = -1
+        self.single, self.log, self.next = single, np.log10(chance).tolist(), state.tolist()
+        self.failure, self.weight = shorter.tolist(), weight.tolist()
+
+    def score(self, words: list[int]) -> float:
+        """Log-probability of a text: one walk from left to right."""
+        arcs, single, log, following, failure, weight = self.arcs, self.single, self.log, self.next, self.failure, self.weight
+        state, total = -1, 0.0
+        for word in words:
+            arc = word
+            while state >= 0:
+                arc = arcs.get(state * single + word, -1)
+                if arc >= 0:
+                    break
+                total += weight[state]
+                state, arc = failure[state], word
+            total += log[arc]
+            state = following[arc]
+        return total
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: int = 3, prior: float = 16.0,
                 key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row's whole text with a model of the rows where ``training`` holds.
 
     Returns (key, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``). ``base_score``
     takes each token alone, with add-one smoothing over all training tokens. ``score`` also uses the words
-    before it, up to ``order`` - 1 of them, in sequences that occur at least ``least`` times in training.
+    before it, up to ``order`` - 1 of them; ``prior`` is how many of their occurrences the estimate after one
+    word less weighs.
 
     A null or empty text is its end alone. Rows with a null or repeated key are scored each on their own. A
     null condition counts as false. Without training rows every token has the probability 1, that of the one
     unknown token. Other columns are ignored. An empty table gives an empty one.
+
+    Sequences are told apart by 63 bits of a hash: among a billion distinct ones, two are expected to share
+    theirs in one corpus of about twenty.
     """
     folder = work_dir(spark, "scoring")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"),
-                       F.coalesce(training, F.lit(False)).alias("train"))
-    rows = rows.withColumn("n_tokens", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x09-\x0D\x20]+")).cast("long") + 1)
-    rows = keep_as_table(spark, rows, f"{folder}/rows")
-    counts = sequences(rows.where("train"), order, by_row=False).groupBy("size", "words").agg(F.sum("n").alias("n"))
-    counts = keep_as_table(spark, counts.where((F.col("size") == 1) | (F.col("n") >= least)), f"{folder}/counts")
-    total, distinct = counts.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    found = (sequences(rows, order, by_row=True).join(model(spark, counts, order, total + distinct, folder), "words")
-             .select("base", "score", "known", F.explode(F.arrays_zip("rows", "times")).alias("r")))
-    found = found.groupBy(F.col("r.rows").alias("row")).agg(
-        *[F.sum(F.col("r.times") * F.col(c)).alias(c) for c in ("base", "score", "known")])
-    known = F.coalesce("known", F.lit(0))
-    new = (F.col("n_tokens") - known) * F.lit(-float(np.log10(total + distinct + 1)))
-    return (rows.drop("text").join(found, "row", "left")
-            .select(F.col("doc").alias(key), "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    (F.coalesce("base", F.lit(0.0)) + new).alias("base_score"),
-                    (F.coalesce("score", F.lit(0.0)) + new).alias("score")))
+    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
+    kind = rows.schema["doc"].dataType.simpleString()
+    table = keep_as_table(spark, blocks(rows, kind), f"{folder}/blocks")
+    every, total = table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_train")]).first()
+    groups = every * order // GROUP_COUNTS + 1
+    others = keep_as_table(spark, counts_elsewhere(table, order, groups), f"{folder}/others")
+    distinct = others.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        row = block.drop_columns(["docs"]).to_pylist()[0]
+        found, sizes = sequences(row, order), unpack(row["sizes"])
+        counts = found.counts.copy()
+        reply = dict(zip(replies["group"].to_pylist(), replies["others"].to_pylist()))
+        for group, numbers in found.shares(groups):
+            counts[numbers] += unpack(reply[group]).astype("i8")
+        automaton = Automaton(found, counts, total + distinct, prior)
+        ends = np.cumsum(sizes.astype("i8"))
+        begins = ends - sizes
+        ids = found.place[0]
+        return pa.table({
+            "doc": pc.list_flatten(block["docs"]), "n_tokens": ends - begins,
+            "n_known": np.add.reduceat((counts[ids] > 0).astype("i8"), begins),
+            "base_score": np.add.reduceat(automaton.words[ids], begins),
+            "score": [automaton.score(ids[a:b].tolist()) for a, b in zip(begins, ends)]})
+
+    scored = table.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(
+        score, f"doc {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("doc").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -4,63 +4,58 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs, scoring
 
 
-def brute(docs, training, order=3, least=2):
+def brute(docs, training, order=3, prior=16.0):
     """(n_tokens, n_known, train_tokens, base_score, score) by key."""
     texts = {k: tuple((t or "").encode().lower().split()) + (b"",) for k, t in docs.items()}
-    grams = [Counter() for _ in range(order + 1)]
+    seen = Counter()
     for k in training:
-        for n in range(1, order + 1):
-            grams[n].update(texts[k][i:i + n] for i in range(len(texts[k]) - n + 1))
-    total, distinct = grams[1].total(), len(grams[1])
-    kept = [None, {g for g, c in grams[1].items() if c >= least}]
-    for n in range(2, order + 1):
-        kept.append({g for g, c in grams[n].items() if c >= least and g[:-1] in kept[-1] and g[1:] in kept[-1]})
-    following = Counter()
-    followers = {}
-    for n in range(2, order + 1):
-        for g in kept[n]:
-            followers.setdefault(g[:-1], []).append(g[-1])
+        seen.update(texts[k][i:i + n] for n in range(1, order + 1) for i in range(len(texts[k]) - n + 1))
+    single = [c for g, c in seen.items() if len(g) == 1]
 
     def p(word, before):
         if not before:
-            return (grams[1][(word,)] + 1) / (total + distinct + 1)
-        gram = (*before, word)
-        if gram in kept[len(gram)]:
-            return (grams[len(gram)][gram] - 0.5) / grams[len(before)][before]
-        return weight(before) * p(word, before[1:])
-
-    def weight(before):
-        if before not in following:
-            known = followers.get(before, [])
-            following[before] = (1 - sum(p(w, before) for w in known)) / (1 - sum(p(w, before[1:]) for w in known))
-        return following[before]
+            return (seen[(word,)] + 1) / (sum(single) + len(single) + 1)
+        return (seen[(*before, word)] + prior * p(word, before[1:])) / (seen[before] + prior)
 
     out = {}
     for k, words in texts.items():
         logs = [math.log10(p(w, words[max(0, i - order + 1):i])) for i, w in enumerate(words)]
-        known = sum((w,) in grams[1] for w in words)
-        out[k] = (len(words), known, total, sum(math.log10(p(w, ())) for w in words), sum(logs))
+        known = sum(seen[(w,)] > 0 for w in words)
+        out[k] = (len(words), known, sum(single), sum(math.log10(p(w, ())) for w in words), sum(logs))
     return out
 
 
-@pytest.mark.parametrize("order, least", [(1, 2), (2, 40), (3, 2), (3, 16), (4, 4)])
-def test_scores_match_brute_force(spark, small_dir, order, least):
-    docs = {r.doc_id: r.text for r in jobs.read(spark, small_dir, "documents").where("doc_id < 60").collect()}
+@pytest.mark.parametrize("order, block, group", [(1, 4_000_000, 4_000_000), (2, 900, 4_000_000), (3, 20_000, 7_000), (4, 1, 50_000)])
+def test_scores_match_brute_force(spark, small_dir, monkeypatch, order, block, group):
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", block)
+    monkeypatch.setattr(scoring, "GROUP_COUNTS", group)
+    docs = {r.doc_id: r.text for r in jobs.read(spark, small_dir, "documents").where("doc_id < 40").collect()}
     docs |= {1000: None, 1001: "", 1002: "Wholly new words", 1003: "the the The the"}
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string").withColumn("n", F.lit(1))
-    want = brute(docs, [k for k in docs if k % 3], order, least)
-    got = {r.doc_id: tuple(r)[1:] for r in scoring.score_texts(spark, df, F.col("doc_id") % 3 > 0, order, least).collect()}
+    want = brute(docs, [k for k in docs if k % 3], order)
+    got = {r.doc_id: tuple(r)[1:] for r in scoring.score_texts(spark, df, F.col("doc_id") % 3 > 0, order).collect()}
     assert got.keys() == want.keys()
     for k, values in want.items():
         assert got[k] == pytest.approx(values, rel=1e-9), k
 
 
+def test_probabilities_after_any_words_sum_to_one():
+    # Word 3 ends texts, and word 4 occurs in the second text alone, which is not learnt from.
+    ids, sizes = np.array([0, 1, 2, 0, 1, 0, 2, 3, 4, 3]), np.array([8, 2])
+    found = scoring.Sequences(ids, np.arange(10, 60, 10).astype("u8"), sizes, np.array([True, False]), 3)
+    automaton = scoring.Automaton(found, found.counts, 8 + 4, 2.5)
+    for before in ([], [0], [0, 1], [2, 2], [4], [4, 0]):
+        known = automaton.score(before)
+        assert sum(10 ** (automaton.score([*before, word]) - known) for word in range(5)) == pytest.approx(1), before
+
+
 def test_held_out_documents_are_likelier_than_word_by_word(spark, small_dir):
     rows = jobs.document_likelihoods(spark, small_dir).collect()
     assert {r.doc_id: r.held_out for r in rows} == {r.doc_id: zlib.crc32(str(r.doc_id).encode()) % 7 == 2 for r in rows}
