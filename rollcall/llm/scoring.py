@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.session import work_dir
-from rollcall.sources.sinks import keep_as_table
+from rollcall.sources.sinks import keep_as_table, write_snapshot
 
 #: The token after each text's last word. No word is empty.
 END = b""
@@ -30,6 +30,10 @@ END = b""
 BLOCK_BYTES = 4_000_000
 #: Counts of sequences that are summed in one group.
 GROUP_COUNTS = 4_000_000
+#: The groups are summed in this many passes, so that only a part of all counts lies in shuffle files at a time.
+PASSES = 2
+#: Lets Spark delete a job's shuffle files as soon as it has written its table.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -128,8 +132,8 @@ def sequences(block: dict, order: int) -> Sequences:
                      unpack(block["train"]).astype(bool), order)
 
 
-def counts_elsewhere(table: DataFrame, order: int, groups: int) -> DataFrame:
-    """Per block and group, what the other blocks add to the counts of its sequences, in the block's own order.
+def counts_elsewhere(table: DataFrame, order: int, groups: int, nth: int) -> DataFrame:
+    """Per block and group of the ``nth`` pass, what other blocks add to the counts of its sequences, in the block's order.
 
     ``words`` is the number of distinct training words of the group, given once.
     """
@@ -139,6 +143,8 @@ def counts_elsewhere(table: DataFrame, order: int, groups: int) -> DataFrame:
                 block = batch.slice(i, 1).to_pylist()[0]
                 found = sequences(block, order)
                 for group, numbers in found.shares(groups):
+                    if group % PASSES != nth:
+                        continue
                     yield pa.RecordBatch.from_pydict({"group": [group], "block": [block["block"]], "keys": [found.keys[numbers].tobytes()],
                                                       "counts": [pack(found.counts[numbers])]})
 
@@ -233,7 +239,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, order: i
     table = keep_as_table(spark, blocks(rows, kind), f"{folder}/blocks")
     every, total = table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_train")]).first()
     groups = every * order // GROUP_COUNTS + 1
-    others = keep_as_table(spark, counts_elsewhere(table, order, groups), f"{folder}/others")
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        for nth in range(PASSES):
+            write_snapshot(counts_elsewhere(table, order, groups, nth), f"{folder}/others/nth={nth}")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    others = spark.read.parquet(f"{folder}/others").drop("nth")
     distinct = others.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
