@@ -12,6 +12,7 @@ the failure arc leads to the sequence without its first word, at the price of th
 from __future__ import annotations
 
 import io
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -197,8 +198,10 @@ class Automaton:
         else:
             state[:] = -1
         state[:single][counts[:single] == 0] = -1
-        self.single, self.log, self.next = single, np.log10(chance).tolist(), state.tolist()
-        self.failure, self.weight = shorter.tolist(), weight.tolist()
+        # Arrays take a quarter of the memory of lists, and the longest sequences are no states.
+        states = first[max(order - 1, 1)]
+        self.single, self.log, self.next = single, array("d", np.log10(chance).tobytes()), array("q", state.tobytes())
+        self.failure, self.weight = array("q", shorter[:states].tobytes()), array("d", weight[:states].tobytes())
 
     def score(self, words: list[int]) -> float:
         """Log-probability of a text: one walk from left to right."""
