@@ -95,9 +95,35 @@ STATEMENTS = [
     ("licen", "NAME licen[cs]e", 0.6),
 ]
 
+#: Labels whose names also mean an organisation or a program. After "by" they need the word licence.
+AMBIGUOUS = {"mit", "apache-1-1", "apache-2", "isc", "zlib", "bsl-1", "psf-2", "postgresql", "php-3", "ruby", "ncsa", "openssl", "vim"}
+
+#: Wording of the licences themselves: label, the part that is looked for first and the passage.
+GNU = "gnu{} general public license as published by the free software foundation( either)? version {}"
+WORDINGS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby granted", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3-clause", "neither the name", "neither the name of( [^ ]+){1,20} may be used to endorse or promote products derived from this software"),
+    ("zlib", "held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("gpl-2", "gnu general", GNU.format("", 2)), ("gpl-3", "gnu general", GNU.format("", 3)),
+    ("lgpl-2-1", "gnu lesser", GNU.format(" lesser", "2 1")), ("lgpl-3", "gnu lesser", GNU.format(" lesser", 3)),
+    ("agpl-3", "gnu affero", GNU.format(" affero", 3)),
+]
+
+
+def named(label: str, word: str, statement: str) -> str:
+    """A statement's pattern with the label's name in it."""
+    if word.endswith(" by") and label in AMBIGUOUS:
+        statement = statement.replace("( licen[cs]e)?", " licen[cs]e")
+    return statement.replace("NAME", NAMES[label])
+
+
 RULES = [Rule(label, phrase, phrase, 1.0) for phrase, label in PHRASES.items()]
-RULES += [Rule(label, word, statement.replace("NAME", name), confidence)
-          for label, name in NAMES.items() for word, statement, confidence in STATEMENTS]
+RULES += [Rule(label, word, passage, 1.0) for label, word, passage in WORDINGS]
+RULES += [Rule(label, word, named(label, word, statement), confidence) for label in NAMES for word, statement, confidence in STATEMENTS]
 RULES += [
     Rule("public-domain", "public domain", "(dedicated|released|placed)( in| into| to)( the)? public domain", 0.8),
     Rule("all-rights-reserved", "all rights", "all rights( are)? reserved", 0.6),
@@ -143,7 +169,7 @@ def scan(spark: SparkSession, docs: DataFrame, rules: list[Rule] | None = None,
     covers them. Returns (key, ``n_words``, ``n_base``, ``first_word``, ``last_word``, ``base_labels``) for the
     phrases, and ``labels`` and ``score`` for all statements that remain after overlaps are resolved, with
     ``places``: label, first and last word and confidence of each. Words count from 0; the score is the
-    highest confidence, 0 without a statement.
+    highest confidence of those that remain, 0 without a statement.
 
     A null text is an empty one: no words, empty labels, null places of phrases. Rows with a null or repeated
     key are scanned each on their own. Other columns are ignored. An empty table gives an empty one.
@@ -175,7 +201,7 @@ def scan(spark: SparkSession, docs: DataFrame, rules: list[Rule] | None = None,
         F.max(F.when(base, F.col("start"))).alias("last_word"),
         F.sort_array(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),
         F.sort_array(F.collect_set(F.when(base | kept, F.col("label")))).alias("labels"),
-        F.max("confidence").alias("score"),
+        F.max(F.when(base | kept, F.col("confidence"))).alias("score"),
         F.sort_array(F.collect_list(F.when(kept, F.struct("start", "end", "label", "confidence")))).alias("places"))
     return (rows.select("row", F.col("doc").alias(key), "n_words").join(found, "row", "left").drop("row")
             .withColumns({"n_base": F.coalesce("n_base", F.lit(0)), "score": F.coalesce("score", F.lit(0.0)),

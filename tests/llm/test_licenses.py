@@ -45,6 +45,27 @@ def test_covered_by_a_licence(spark):
     assert (row.labels, row.score) == ("gpl-3", 0.9)
 
 
+def test_organisations_and_programs_are_no_licences(spark):
+    texts = ["published by MIT Press", "software provided by Boost Mobile", "released by Ruby Central", "covered by the MIT licence"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan(spark, df).collect()} == {0: "", 1: "", 2: "", 3: "mit"}
+
+
+def test_wording_of_licences_without_their_names(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                        "products derived from this software without specific prior written permission.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "gpl-3": "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
+        "": "Permission is hereby granted to any person to enter the garden."}
+    df = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    rows = licenses.scan(spark, df).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(texts) and [r.score for r in rows] == [1.0] * 5 + [0.0]
+
+
 def test_places_that_overlap_in_part_keep_their_labels(spark):
     df = spark.createDataFrame([(1, "MIT License, GPL 2 License"), (2, "License: MIT License, ISC License")], "doc_id long, text string")
     assert {r.doc_id: r.labels for r in licenses.scan(spark, df).collect()} == {1: "gpl-2,mit", 2: "isc,mit"}
