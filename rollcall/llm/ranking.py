@@ -9,6 +9,7 @@ highest bound down and ends when no further stratum can reach its best documents
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rollcall.llm.lines import LOWER, UPPER
-from rollcall.session import work_dir
+from rollcall.session import small_batches, work_dir
 from rollcall.sources.sinks import keep_as_table
 
 #: Letters and digits of ASCII and all characters beyond it.
@@ -30,7 +31,9 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: UTF-8 bytes as terms have them: A-Z in lower case, all other ASCII bytes outside of terms as blanks.
 READ_AS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Terms that a task gathers in a shard of the index before it hands it on.
-GATHERED = 2_000_000
+GATHERED = 500_000
+#: Texts that are sent to a task's Python function at once.
+SENT = 500
 #: Bytes of the terms of the queries that are sent to the tasks at once.
 BLOCK_BYTES = 8_000_000
 #: Score scale, saturation and the share of the length in the normaliser (of 100).
@@ -50,8 +53,9 @@ def build_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFr
             n = [len(x.translate(READ_AS).split()) for x in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_pydict({"docs": [sum(map(bool, n))], "terms": [sum(n)]})
 
-    n_docs, n_terms = docs.mapInArrow(count, "docs long, terms long").agg(
-        F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
+    with small_batches(spark, SENT):
+        n_docs, n_terms = docs.mapInArrow(count, "docs long, terms long").agg(
+            F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
 
     def shard(keys: list[int], found: list[np.ndarray], numbers: dict[bytes, int]) -> pa.RecordBatch:
         lengths = np.array([len(x) for x in found], "i8")
@@ -73,9 +77,8 @@ def build_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFr
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def empty() -> tuple[list, list, defaultdict]:
-            numbers: defaultdict[bytes, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            return [], [], numbers
+            # The numbers come from a counter: a dictionary that asked itself would outlive its shard.
+            return [], [], defaultdict(itertools.count().__next__)
 
         (keys, found, numbers), held = empty(), 0
         for batch in batches:
@@ -92,8 +95,12 @@ def build_index(spark: SparkSession, docs: DataFrame, path: str) -> tuple[DataFr
             yield shard(keys, found, numbers)
 
     schema = "docs array<long>, terms array<binary>, ends binary, strata binary, tf binary, places binary"
-    index = docs.mapInArrow(gather, schema)
-    return keep_as_table(spark, index, path), n_docs, n_terms
+    # A row group for each shard, since writers and readers hold a whole one in memory; and no statistics, since
+    # a writer would keep the least and largest value of every row group, here the shards themselves, to the end.
+    options = {"parquet.block.row.count.limit": 1, "parquet.column.statistics.enabled": False}
+    with small_batches(spark, SENT):
+        docs.mapInArrow(gather, schema).write.mode("overwrite").options(**options).parquet(path)
+    return spark.read.parquet(path), n_docs, n_terms
 
 
 class Shard:
@@ -164,8 +171,11 @@ def rank_documents(spark: SparkSession, docs: DataFrame, queries: DataFrame, k:
     asked = queries.select(F.col(query).alias("query"), F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
     asked = keep_as_table(spark, asked.distinct(), f"{folder}/queries")
     blocks = 1 + (asked.agg(F.sum(F.octet_length("term") + 16)).first()[0] or 0) // BLOCK_BYTES
-    found = [_search_block(spark, index, n_docs, asked.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block), k)
-             for block in range(blocks)]
+    found = []
+    for block in range(blocks):
+        own = asked.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block)
+        with small_batches(spark, 1):  # a row is a shard
+            found.append(keep_as_table(spark, _search_block(spark, index, n_docs, own, k), f"{folder}/found-{block}"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
     ranked = reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias(query), "rank", F.col("doc").alias("doc_id"), "score")

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs, ranking
@@ -60,3 +61,15 @@ def test_ties_repeats_and_odd_queries(spark, odd_docs):
     assert result(ranking.rank_documents(spark, odd_docs, items, k=3)) == want and (None, 1) in want
     assert ranking.rank_documents(spark, odd_docs.where(F.lit(False)), items).count() == 0
     assert ranking.rank_documents(spark, odd_docs, items.where(F.lit(False))).count() == 0
+
+
+def test_memory_holds_one_shard_of_a_file_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "GATHERED", 100)
+    docs = spark.range(0, 400, numPartitions=1).selectExpr("id as doc", "concat('river stone ', id) as text")
+    index, n_docs, n_terms = ranking.build_index(spark, docs, str(tmp_path / "index"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert len(groups) == index.count() > 10 and set(groups) == {1}
+    columns = [f.row_group(i).column(c) for f in files for i in range(f.num_row_groups) for c in range(f.num_columns)]
+    assert not any(c.statistics and c.statistics.has_min_max for c in columns)
+    assert (n_docs, n_terms) == (400, 1200)
