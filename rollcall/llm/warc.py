@@ -8,6 +8,7 @@ starts and goes on there; the bytes in between are reported as a gap.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -52,6 +53,13 @@ def record(kind: str, record_id: str, date: str, url: str | None, payload: bytes
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def packed(made: bytes) -> bytes:
+    """A record as a gzip member of its own, as readers of archives expect it. The last byte is always zero."""
+    member = gzip.compress(made, 6, mtime=0)
+    # A member ends with the highest byte of its length, so one of 16 MB or more needs an empty one after it.
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
 class Record(NamedTuple):
     start: int
     end: int
@@ -170,7 +178,7 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
 
 def write_archives(spark: SparkSession, pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
                    key: str = "page_id", url: str = "url", content: str = "html") -> None:
-    """Write one record per row below the folder ``path``.
+    """Write one record per row below the folder ``path``, each compressed on its own.
 
     Of rows with equal content, the one with the largest key is stored whole and the others revisit it. A
     null content is an empty one. A null key sorts first; its record has no number. Rows that repeat both
@@ -194,18 +202,18 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, date: str =
                 out = []
                 for row in batch.slice(start, 500).to_pylist():
                     first = row["key"] == row["stored"]
-                    made = record("response" if first else "revisit", name(row["key"]), date, row["url"],
-                                  row["content"], None if first else name(row["stored"]))
+                    made = packed(record("response" if first else "revisit", name(row["key"]), date, row["url"],
+                                         row["content"], None if first else name(row["stored"])))
                     if size > ARCHIVE_BYTES:
                         archive, size = archive + 1, 0
                     size += len(made)
-                    # The writer adds the last line feed.
+                    # The writer adds the last byte.
                     out.append((made[:-1], f"{task:06d}-{archive:06d}"))
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.binary()), pa.array([x[1] for x in out])],
                                                  names=["record", "archive"])
 
     made = rows.mapInArrow(build, "record binary, archive string")
-    made.select(F.col("record").cast("string"), "archive").write.partitionBy("archive").option("lineSep", "\n").text(path)
+    made.select(F.col("record").cast("string"), "archive").write.partitionBy("archive").option("lineSep", "\0").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -42,6 +42,19 @@ def test_pages_round_trip(spark, small_dir, tmp_path):
     assert {r.headers["warc-target-uri"] for r in rows} >= {"http://a/0%20b%0D%0AX:%201"}
 
 
+def test_archives_are_compressed_by_record(spark, tmp_path):
+    # Made-up pages, one of them so large that its compressed record needs an end of its own.
+    pages = {1: "<p>river stone</p>" * 1000, 2: "<p>green window</p>" * 1000, 3: "x" * (17 << 20)}
+    df = spark.createDataFrame([(k, "http://a.example/", v) for k, v in pages.items()], "page_id long, url string, html string")
+    warc.write_archives(spark, df, str(tmp_path / "archives"))
+    files = [f.read_bytes() for f in (tmp_path / "archives").rglob("part-*")]
+    assert sum(map(len, files)) < sum(map(len, pages.values())) // 20
+    assert sum(gzip.decompress(f).count(b"WARC/1.1\r\n") for f in files) == 3
+    rows = warc.read_archives(spark, str(tmp_path / "archives")).collect()
+    assert {r.headers["warc-record-id"]: r.payload.decode() for r in rows} == {f"<urn:page:{k}>": v for k, v in pages.items()}
+    assert len({(r.archive, r.start) for r in rows}) == 3
+
+
 @pytest.fixture
 def records():
     return [warc.record("response", f"urn:page:{i}", DATE, f"http://a/{i}", f"<p>{i}</p>".encode() * 50) for i in range(5)]
